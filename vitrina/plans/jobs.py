@@ -9,10 +9,17 @@ session's shared checkpoint folder and return what they read back).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrina.functions.text import model_of, size_of
+from vitrina.operators import delivery as D
+from vitrina.operators import merchandise as M
+from vitrina.operators import order_docs as OD
 from vitrina.operators import orders as O
 from vitrina.operators import sales as S
+from vitrina.operators import stock as ST
 from vitrina.operators import traffic as T
+from vitrina.operators import ux as UX
 from vitrina.plans import operations as OPS
 from vitrina.sources.tables import Tables
 
@@ -186,3 +193,195 @@ def compare_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return T.top_campaigns(_traffic(spark, folder))
+
+
+# Stock ----------------------------------------------------------------------
+
+def _stock(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.parse_stock(Tables(spark, folder).stock_snapshots)
+
+
+def as_of_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = _stock(spark, folder)
+    return ST.as_of_snapshot(parsed, ST.month_end_cutoffs(parsed)).select(
+        "cutoff", "snapshot_date", "local", "tipo", "codigo_gp", "stock")
+
+
+def size_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.size_coverage(_stock(spark, folder))
+
+
+def model_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.model_stock(_stock(spark, folder))
+
+
+def sku_availability(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.sku_availability(_stock(spark, folder), Tables(spark, folder).products)
+
+
+def sellable_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.sellable_stock(_stock(spark, folder), Tables(spark, folder).store_locations)
+
+
+def location_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.location_coverage(_stock(spark, folder), Tables(spark, folder).store_locations)
+
+
+def prepare_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.prepare_locations(Tables(spark, folder).store_locations)
+
+
+def segment_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.segment_stock(_stock(spark, folder))
+
+
+def stock_without_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return M.stock_without_traffic(_stock(spark, folder), Tables(spark, folder).item_traffic)
+
+
+def clearance_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return M.clearance_candidates(_stock(spark, folder), Tables(spark, folder).pos_lines)
+
+
+def gender_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return M.gender_mix(Tables(spark, folder).pos_lines, _stock(spark, folder))
+
+
+def recent_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return M.recent_best_sellers(Tables(spark, folder).pos_lines, _stock(spark, folder))
+
+
+# Item funnel and products ---------------------------------------------------
+
+def item_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return M.item_funnel(Tables(spark, folder).item_traffic).drop("start_date", "end_date")
+
+
+def traffic_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return M.traffic_without_sales(t.item_traffic, t.pos_lines)
+
+
+def conversion_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return M.conversion_shifts(Tables(spark, folder).item_traffic)
+
+
+def best_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return M.best_sellers(O.current_order_rows(t.order_rows), t.item_traffic, t.products)
+
+
+def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return M.product_performance(t.pos_lines, _stock(spark, folder), t.item_traffic, t.products)
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return M.top_products(product_performance(spark, folder))
+
+
+def promotion_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return M.promotion_candidates(_stock(spark, folder), t.pos_lines, t.item_traffic)
+
+
+def leak_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return M.leak_causes(Tables(spark, folder).item_traffic, _stock(spark, folder))
+
+
+# UX and pages ---------------------------------------------------------------
+
+def _ux(spark: SparkSession, folder: str) -> DataFrame:
+    return UX.ux_measures(Tables(spark, folder).ux_metrics)
+
+
+def ux_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return _ux(spark, folder).drop("dimension1_name", "dimension1_value")
+
+
+def ux_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    return UX.ux_by_page(_ux(spark, folder))
+
+
+def ux_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    return UX.ux_by_device(_ux(spark, folder))
+
+
+def ux_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return UX.ux_by_channel(_ux(spark, folder))
+
+
+def ux_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return UX.ux_hotspots(_ux(spark, folder))
+
+
+def normalize_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    return UX.normalize_page_urls(Tables(spark, folder).ux_metrics)
+
+
+def classify_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return UX.classify_pages(Tables(spark, folder).pages).drop("path")
+
+
+# Delivery and complaints ----------------------------------------------------
+
+def courier_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    return D.courier_lead_times(Tables(spark, folder).lead_times)
+
+
+def courier_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return D.courier_gaps(Tables(spark, folder).lead_times)
+
+
+def clean_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    return D.clean_complaints(Tables(spark, folder).complaints)
+
+
+# Order documents ------------------------------------------------------------
+
+def order_docs_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.latest_docs(Tables(spark, folder).order_docs)
+
+
+def order_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.order_headers(Tables(spark, folder).order_docs)
+
+
+def payment_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.payment_evidence(Tables(spark, folder).order_docs)
+
+
+def attach_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return OD.attach_promotions(t.order_docs, t.promo_rules)
+
+
+def promo_rules_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.normalize_promo_rules(Tables(spark, folder).promo_rules)
+
+
+def allocate_order_shipping(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.allocate_order_shipping(Tables(spark, folder).order_docs)
+
+
+def warehouse_shipping_split(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.warehouse_shipping_split(Tables(spark, folder).order_docs).select(
+        "entity_id", "item_id", "sku", "source", "qty", "shipping_share")
+
+
+def explode_order_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.explode_order_rows(Tables(spark, folder).order_docs)
+
+
+def trim_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.trim_status_history(Tables(spark, folder).order_docs)
+
+
+def reconcile_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return OD.reconcile_volumes(t.order_rows, t.order_docs)
+
+
+def split_skus(spark: SparkSession, folder: str) -> DataFrame:
+    skus = Tables(spark, folder).products.select(F.trim("codigo_gp").alias("sku")).distinct()
+    return skus.select("sku", model_of("sku").alias("model"), size_of("sku").alias("size"))
