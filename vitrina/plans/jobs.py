@@ -20,7 +20,10 @@ from vitrina.operators import sales as S
 from vitrina.operators import stock as ST
 from vitrina.operators import traffic as T
 from vitrina.operators import ux as UX
+from vitrina.plans import loads as L
 from vitrina.plans import operations as OPS
+from vitrina.session import work_path
+from vitrina.sinks import tables as TB
 from vitrina.sources.tables import Tables
 
 
@@ -385,3 +388,68 @@ def reconcile_volumes(spark: SparkSession, folder: str) -> DataFrame:
 def split_skus(spark: SparkSession, folder: str) -> DataFrame:
     skus = Tables(spark, folder).products.select(F.trim("codigo_gp").alias("sku")).distinct()
     return skus.select("sku", model_of("sku").alias("model"), size_of("sku").alias("size"))
+
+
+# Loads ----------------------------------------------------------------------
+
+def order_rows_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "order_rows_load")
+    table = L.load_order_rows(Tables(spark, folder).order_rows, f"{root}/order_rows",
+                              f"{root}/load_runs", f"{root}/quarantine")
+    return table.select("id", "sku", "source_id", "order_id", "store_name", "order_status", "pago_confirmado",
+                        "created", "updated", "qty_ordered", "qty_confirmed", "row_total",
+                        "grand_total_purchased")
+
+
+def pos_lines_day_load(spark: SparkSession, folder: str) -> DataFrame:
+    table = L.load_pos_days(Tables(spark, folder).pos_lines, work_path(spark, "pos_lines"))
+    return table.select("sale_date", "sale_time", "documento", "marca", "local", "codigo_gp", "cantidad",
+                        "total_neto", "total_costo", "contribucion")
+
+
+def stock_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "stock")
+    table = L.load_stock_snapshots(Tables(spark, folder).stock_snapshots, f"{root}/stock",
+                                   f"{root}/quarantine")
+    return table.select("snapshot_date", "local", "tipo", "codigo_gp", "codcolor", "integrada", "stock",
+                        "fl", "total", "price")
+
+
+def products_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    table = L.refresh_products(Tables(spark, folder).products, work_path(spark, "products"))
+    return table.select("id", "mc", "codigo_gp", "sku_tipo", "marca", "name_web", "price_web",
+                        "special_price_web", "producto_vigente")
+
+
+def lead_times_window_replace(spark: SparkSession, folder: str) -> DataFrame:
+    table = L.load_lead_times(Tables(spark, folder).lead_times, work_path(spark, "lead_times"))
+    return table.select("order_id", "courier", "logistics_zone", "created_at", "delivery_at", "dias_lead",
+                        "dias_lead_limpio", "incluida_en_promedio")
+
+
+def complaints_insert_new(spark: SparkSession, folder: str) -> DataFrame:
+    inserted = L.insert_new_complaints(Tables(spark, folder).complaints, work_path(spark, "complaints"))
+    return inserted.select("entity_id", "id_complaintsbook", "order_id", "complaint_type", "product_amount",
+                           "created_at")
+
+
+def traffic_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    table = L.load_traffic(Tables(spark, folder).traffic_daily, work_path(spark, "traffic_daily"))
+    return table.select("property_id", "property_name", "date", "channel_group", "source", "medium",
+                        "campaign", "sessions", "engaged_sessions", "ecommerce_purchases", "purchase_revenue")
+
+
+def order_docs_report_load(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return L.load_order_report(t.order_docs, t.products, t.store_locations, t.promo_rules,
+                               work_path(spark, "order_report"))
+
+
+def order_export_file(spark: SparkSession, folder: str) -> DataFrame:
+    rows = order_export(spark, folder)
+    TB.export_table(rows, work_path(spark, "order_export"), ["site", "local_date", "id", "sku", "source_id"])
+    return rows
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return L.load_summary(Tables(spark, folder).traffic_daily)
