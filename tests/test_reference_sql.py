@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, rows_of_duck, rows_of_spark
 from conftest import data_dir
-from vitrina.operators import orders_sql
+from vitrina.operators import orders_sql, sales_sql
 from vitrina.plans import jobs, operations_sql
 
 CASES = {
@@ -25,6 +25,26 @@ CASES = {
     "top_coupons": (jobs.top_coupons, orders_sql.TOP_COUPONS_SQL),
     "order_export": (jobs.order_export, orders_sql.ORDER_EXPORT_SQL),
     "duplicate_order_keys": (jobs.duplicate_order_keys, orders_sql.DUPLICATE_ORDER_KEYS_SQL),
+    "pos_daily": (jobs.pos_daily, sales_sql.POS_DAILY_SQL),
+    "sales_daily": (jobs.sales_daily, sales_sql.SALES_DAILY_SQL),
+    "discount_bands": (jobs.discount_bands, sales_sql.DISCOUNT_BANDS_SQL),
+    "full_price_split": (jobs.full_price_split, sales_sql.FULL_PRICE_SPLIT_SQL),
+    "sales_performance": (jobs.sales_performance, sales_sql.SALES_PERFORMANCE_SQL),
+    "sales_matrix": (jobs.sales_matrix, sales_sql.SALES_MATRIX_SQL),
+    "brand_review": (jobs.brand_review, sales_sql.BRAND_REVIEW_SQL),
+    "weekly_sales_alerts": (jobs.weekly_sales_alerts, sales_sql.WEEKLY_SALES_ALERTS_SQL),
+    "date_coverage": (jobs.date_coverage, sales_sql.DATE_COVERAGE_SQL),
+    "as_of_snapshot": (jobs.as_of_snapshot, sales_sql.AS_OF_SNAPSHOT_SQL),
+    "size_coverage": (jobs.size_coverage, sales_sql.SIZE_COVERAGE_SQL),
+    "model_stock": (jobs.model_stock, sales_sql.MODEL_STOCK_SQL),
+    "prepare_locations": (jobs.prepare_locations, sales_sql.PREPARE_LOCATIONS_SQL),
+    "sellable_stock": (jobs.sellable_stock, sales_sql.SELLABLE_STOCK_SQL),
+    "location_coverage": (jobs.location_coverage, sales_sql.LOCATION_COVERAGE_SQL),
+    "segment_stock": (jobs.segment_stock, sales_sql.SEGMENT_STOCK_SQL),
+    "stock_without_traffic": (jobs.stock_without_traffic, sales_sql.STOCK_WITHOUT_TRAFFIC_SQL),
+    "clearance_candidates": (jobs.clearance_candidates, sales_sql.CLEARANCE_CANDIDATES_SQL),
+    "gender_mix": (jobs.gender_mix, sales_sql.GENDER_MIX_SQL),
+    "recent_best_sellers": (jobs.recent_best_sellers, sales_sql.RECENT_BEST_SELLERS_SQL),
 }
 
 

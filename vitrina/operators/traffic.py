@@ -223,3 +223,22 @@ def attribute(shares: DataFrame, pos: DataFrame, unattributed: str = "unattribut
                       F.lit(1.0).alias("revenue_share"), F.lit(None).cast("double").alias("session_share"),
                       "pos_net", F.round(F.col("pos_net").cast("double"), 4).alias("attributed_net")))
     return spread.unionByName(orphan)
+
+
+def attribute_sales(current: DataFrame, pos_site_day: DataFrame) -> DataFrame:
+    """Each site-day's e-commerce till net spread over channel groups by share of tracked revenue."""
+    shares = channel_revenue(current, F.col("date"))
+    pos = pos_site_day.select("site", F.col("date").alias("period"), "pos_net")
+    out = attribute(shares, pos)
+    return out.select("site", F.col("period").alias("date"), "channel_group", "revenue_share",
+                      "session_share", "pos_net", "attributed_net")
+
+
+def monthly_attribution(current: DataFrame, pos_site_day: DataFrame) -> DataFrame:
+    """Monthly till net per site spread over channel groups by share of the month's tracked revenue."""
+    shares = channel_revenue(current, month_start("date"))
+    pos = (pos_site_day.groupBy("site", F.trunc("date", "month").alias("period"))
+           .agg(F.sum("pos_net").alias("pos_net")))
+    out = attribute(shares, pos)
+    return out.select("site", F.col("period").alias("month"), "channel_group", "revenue_share", "pos_net",
+                      "attributed_net")

@@ -20,11 +20,14 @@ from vitrina.operators import sales as S
 from vitrina.operators import stock as ST
 from vitrina.operators import traffic as T
 from vitrina.operators import ux as UX
+from vitrina.operators import zones as Z
+from vitrina.plans import findings as FD
 from vitrina.plans import loads as L
 from vitrina.plans import operations as OPS
 from vitrina.session import work_path
 from vitrina.sinks import tables as TB
 from vitrina.sources.tables import Tables
+from vitrina.streaming import jobs as SJ
 
 
 def daily_operations(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,3 +456,85 @@ def order_export_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     return L.load_summary(Tables(spark, folder).traffic_daily)
+
+
+# Streams --------------------------------------------------------------------
+
+def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "stream_order_rows")
+    stream = SJ.file_stream(spark, folder, "order_rows", "order_rows.parquet")
+    SJ.stream_order_upsert(stream, f"{root}/order_rows", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/order_rows").select(
+        "id", "sku", "source_id", "order_status", "pago_confirmado", "updated", "row_total")
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "stream_daily_sales")
+    stream = SJ.file_stream(spark, folder, "pos_lines", "pos_lines.parquet")
+    SJ.stream_daily_sales(stream, f"{root}/sales", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/sales/totals").select("location", "sale_date", "rows", "units", "net")
+
+
+def stream_new_complaints(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "stream_complaints")
+    stream = SJ.file_stream(spark, folder, "complaints", "complaints.parquet")
+    SJ.stream_new_complaints(stream, f"{root}/complaints", f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/complaints").select("entity_id", "id_complaintsbook", "created_at")
+
+
+def sessionize(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.sessionize(Tables(spark, folder).events)
+
+
+# Attribution and zones -------------------------------------------------------
+
+def attribute_sales(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return T.attribute_sales(_traffic(spark, folder), S.pos_site_day(t.pos_lines, marketplaces=False))
+
+
+def monthly_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return T.monthly_attribution(_traffic(spark, folder), S.pos_site_day(t.pos_lines, marketplaces=False))
+
+
+def assign_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return Z.assign_zones(_orders(spark, folder)).select("id", "site", "region", "region_key", "zone")
+
+
+def zone_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return Z.zone_sales(_orders(spark, folder), Tables(spark, folder).pos_lines)
+
+
+# Findings, scorecards and digest --------------------------------------------
+
+def _metrics(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return FD.site_month_metrics(t.pos_lines, _orders(spark, folder), _traffic(spark, folder), t.item_traffic,
+                                 _stock(spark, folder))
+
+
+def scorecard_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.scorecard_findings(_metrics(spark, folder))
+
+
+def rank_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.rank_findings(FD.scorecard_findings(_metrics(spark, folder)))
+
+
+def monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.monthly_scorecard(_metrics(spark, folder))
+
+
+def publish_sections(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.publish_sections(monthly_scorecard(spark, folder), work_path(spark, "scorecards"))
+
+
+def daily_digest(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return FD.daily_digest(t.pos_lines, _orders(spark, folder), _traffic(spark, folder), t.item_traffic,
+                           _ux(spark, folder), t.lead_times, _stock(spark, folder))
+
+
+def refresh_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.refresh_windows(_traffic(spark, folder))
