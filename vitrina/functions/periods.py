@@ -16,6 +16,8 @@ def month_start(c: str | Column) -> Column:
 
 def as_of_or_latest(df: DataFrame, date_expr: Column, as_of: dt.date | str | None) -> Column:
     """The given as-of date, else the greatest date in ``df`` as a lazy scalar subquery."""
+    if isinstance(as_of, Column):
+        return as_of
     if as_of is not None:
         return F.lit(as_of).cast("date")
     return df.agg(F.max(date_expr)).scalar()

@@ -25,6 +25,7 @@ from vitrina.operators import stock as ST
 from vitrina.operators import traffic as T
 from vitrina.operators import ux as UX
 from vitrina.operators import zones as Z
+from vitrina.session import shared_root
 
 SEVERITY_RANK = {"high": 1, "medium": 2, "info": 3}
 CAPITAL_ZONE = "LIMA METROPOLITANA"
@@ -173,6 +174,12 @@ def site_month_metrics(pos: DataFrame, orders: DataFrame, current_traffic: DataF
     return out
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise a small table that several sections read, once, in the shared checkpoint folder."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _finding(area: str, rule: str, subject: Column | str, severity: Column | str,
              value: Column, baseline: Column | None = None) -> Column:
     subj = F.lit(subject) if isinstance(subject, str) else subject
@@ -241,6 +248,7 @@ def monthly_scorecard(metrics: DataFrame, profiles: dict | None = None) -> DataF
     finding (executives get the first three).
     """
     profiles = profiles or PROFILES
+    metrics = reuse(metrics)
     numeric = [F.struct(F.lit(section).alias("section"), F.lit(m).alias("item"),
                         F.col(m).cast("double").alias("value"))
                for section, cols in SECTION_METRICS.items() for m in cols]

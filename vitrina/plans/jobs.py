@@ -36,7 +36,9 @@ def daily_operations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operations_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return OPS.operations_funnel(daily_operations(spark, folder))
+    t = Tables(spark, folder)
+    last = OPS.latest_activity_date(t.traffic_daily, t.order_rows, t.pos_lines)
+    return OPS.operations_funnel(daily_operations(spark, folder), end=last)
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,8 +46,21 @@ def daily_operations(traffic: DataFrame, rows: DataFrame, pos: DataFrame,
         ratio(F.col("pos_net"), F.col("paid_sales").cast("double") / TAX_FACTOR, 6).alias("invoiced_ratio"))
 
 
+def latest_activity_date(traffic: DataFrame, rows: DataFrame, pos: DataFrame):
+    """Greatest day present in any source of daily operations, read from the date columns only.
+
+    Equals the greatest date of ``daily_operations`` without computing it, so a
+    report over its last days scans three narrow columns instead of running
+    the whole daily plan twice.
+    """
+    days = (traffic.select(F.col("date").alias("d"))
+            .unionByName(rows.select(F.to_date("created").alias("d")))
+            .unionByName(pos.filter(S.pos_site().isNotNull()).select(F.to_date("sale_time").alias("d"))))
+    return days.agg(F.max("d")).scalar()
+
+
 def operations_funnel(daily: DataFrame, start: dt.date | str | None = None,
-                      end: dt.date | str | None = None, days: int = 30) -> DataFrame:
+                      end=None, days: int = 30) -> DataFrame:
     """Re-sum daily operations per site over [start, end] with rates as percentages."""
     last = as_of_or_latest(daily, F.col("date"), end)
     first = F.lit(start).cast("date") if start else F.date_sub(last, days - 1)
