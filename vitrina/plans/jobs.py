@@ -540,3 +540,7 @@ def daily_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_windows(spark: SparkSession, folder: str) -> DataFrame:
     return FD.refresh_windows(_traffic(spark, folder))
+
+
+def traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    return SJ.traffic_report(Tables(spark, folder).events)

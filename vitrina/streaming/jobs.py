@@ -118,3 +118,24 @@ def stream_sessions(stream: DataFrame, gap_minutes: int = 30, lateness: str = "1
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("n_events"),
                  F.count(F.when(F.col("event_type") == "purchase", 1)).alias("n_purchases")))
+
+
+def traffic_report(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Daily traffic report built from raw events: sessions, users, events by type, purchases and revenue.
+
+    Sessions come from ``sessionize`` and are counted on the day they start;
+    conversion is the share of sessions with at least one purchase.
+    """
+    sessions = sessionize(events, gap_minutes)
+    per_session = sessions.groupBy(F.to_date("session_start").alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count(F.when(F.col("n_purchases") > 0, 1)).alias("converting_sessions"))
+    clean = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).dropDuplicates(["event_id"])
+    kinds = ["view", "click", "signup", "purchase", "error"]
+    per_event = clean.groupBy(F.to_date("ts").alias("date")).agg(
+        F.countDistinct("user_id").alias("users"),
+        *[F.count(F.when(F.col("event_type") == k, 1)).alias(f"{k}_events") for k in kinds],
+        F.sum(F.when(F.col("event_type") == "purchase", F.col("value"))).alias("revenue"))
+    out = per_event.join(per_session, "date", "left")
+    return out.withColumn("conversion", F.when(F.col("sessions") > 0,
+                                               F.col("converting_sessions") / F.col("sessions")))
