@@ -34,3 +34,14 @@ def first_distinct(df: DataFrame, order: list[Column], label: str, k: int,
     best = head.withColumn("_n", F.row_number().over(Window.partitionBy(label).orderBy(*order)))
     best = best.filter("_n = 1").drop("_n")
     return top_k(best, order, k, rank_col)
+
+
+def keep_latest(df: DataFrame, by: list[str], col: str) -> DataFrame:
+    """Rows whose ``col`` equals the greatest ``col`` of their group.
+
+    The maxima come from a partial aggregate (one small row per group) joined
+    back on equality, so no group's rows are ever gathered into one task the
+    way a window over the group would.
+    """
+    latest = df.groupBy(*by).agg(F.max(col).alias(col))
+    return df.join(latest, [*by, col], "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import change, ratio
 from vitrina.functions.periods import as_of_or_latest, month_start
-from vitrina.functions.ranking import first_distinct, top_k, top_k_per
+from vitrina.functions.ranking import first_distinct, keep_latest, top_k, top_k_per
 from vitrina.functions.text import clean, is_blank, model_of, upper_clean
 from vitrina.operators import sales as S
 from vitrina.operators import stock as ST
@@ -30,13 +30,10 @@ def latest_item_window(items: DataFrame) -> DataFrame:
     Adds ``site`` (property_name) and ``item`` (trimmed, upper-cased item id)
     and drops unset items.
     """
-    w = Window.partitionBy("property_id")
-    latest = items.withColumn("_end", F.max("end_date").over(w)).filter(F.col("end_date") == F.col("_end"))
-    latest = latest.withColumn("_ext", F.max("extracted_at").over(w)).filter(F.col("extracted_at") == F.col("_ext"))
+    latest = keep_latest(keep_latest(items, ["property_id"], "end_date"), ["property_id"], "extracted_at")
     return (latest.withColumn("site", F.col("property_name"))
             .withColumn("item", F.upper(F.trim("item_id")))
-            .filter(F.col("item") != NOT_SET_ITEM)
-            .drop("_end", "_ext"))
+            .filter(F.col("item") != NOT_SET_ITEM))
 
 
 def item_funnel(items: DataFrame, min_views: float = 50.0) -> DataFrame:
@@ -73,10 +70,8 @@ def traffic_without_sales(items: DataFrame, pos: DataFrame, min_views: float = 2
 def conversion_shifts(items: DataFrame, drop: float = -0.15, rise: float = 0.15) -> DataFrame:
     """Cart rate of each site's two latest months (latest window of each month) compared."""
     tagged = items.withColumn("month", month_start("end_date"))
-    w = Window.partitionBy("property_id", "month")
-    latest = tagged.withColumn("_end", F.max("end_date").over(w)).filter(F.col("end_date") == F.col("_end"))
-    latest = latest.withColumn("_ext", F.max("extracted_at").over(w)) \
-        .filter(F.col("extracted_at") == F.col("_ext"))
+    latest = keep_latest(keep_latest(tagged, ["property_id", "month"], "end_date"),
+                         ["property_id", "month"], "extracted_at")
     rates = latest.groupBy("property_id", "month").agg(
         F.max("property_name").alias("site"),
         (F.sum("items_added_to_cart") / F.sum("items_viewed")).alias("rate"))

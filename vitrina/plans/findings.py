@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import TAX_FACTOR, change, ratio
 from vitrina.functions.periods import as_of_or_latest, month_start
+from vitrina.functions.ranking import keep_latest
 from vitrina.functions.text import clean, upper_clean
 from vitrina.operators import delivery as D
 from vitrina.operators import merchandise as M
@@ -87,9 +88,8 @@ def product_metrics(pos: DataFrame, items: DataFrame) -> DataFrame:
     conc = ranked.groupBy("site", "month").agg(
         ratio(F.sum(F.when(F.col("_r") <= 3, F.col("u")).otherwise(0)), F.sum("u")).alias("top3_share"))
     tagged = items.withColumn("month", month_start("end_date"))
-    w = Window.partitionBy("property_id", "month")
-    latest = tagged.withColumn("_e", F.max("end_date").over(w)).filter(F.col("end_date") == F.col("_e")) \
-        .withColumn("_x", F.max("extracted_at").over(w)).filter(F.col("extracted_at") == F.col("_x"))
+    latest = keep_latest(keep_latest(tagged, ["property_id", "month"], "end_date"),
+                         ["property_id", "month"], "extracted_at")
     rates = latest.groupBy(F.col("property_name").alias("site"), "month").agg(
         ratio(F.sum("items_purchased"), F.sum("items_viewed")).alias("view_rate"))
     ly = rates.select("site", F.add_months("month", 12).alias("month"), F.col("view_rate").alias("view_rate_ly"))
