@@ -121,3 +121,55 @@ def test_duplicate_keys_null_equal(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("b", "x")], "k1 string, k2 string")
     got = Q.duplicate_keys(df, ["k1", "k2"]).collect()
     assert len(got) == 2 and all(r.n == 2 for r in got)
+
+
+def test_flatten_ux_payloads_shapes(spark):
+    from vitrina.operators import ux as UX
+    # Made-up saved payloads: a list, a lone object, an empty list and a scalar.
+    rows = [("shop", "url_device", 3, "Traffic", json.dumps([{"Url": "/a", "Device": "PC", "sessionsCount": "5"},
+                                                           {"Url": "/b", "Device": "PC", "sessionsCount": "7"}])),
+            ("shop", "device", 3, "Traffic", json.dumps({"Device": "Mobile", "sessionsCount": "9"})),
+            ("shop", "device", 3, "RageClickCount", "[]"),
+            ("shop", "device", 3, "Oddity", "42")]
+    df = spark.createDataFrame(rows, "project_name string, report_name string, num_of_days int, metricName string, "
+                                     "information string")
+    out = UX.flatten_ux_payloads(df).collect()
+    assert len(out) == 5
+    first = [r for r in out if r.dimension1_value == "/a"][0]
+    assert first.dimension2_value == "PC" and json.loads(first.measures_json) == {"sessionsCount": "5"}
+    assert len({r.row_hash for r in out}) == 5
+
+
+def test_traffic_responses_named_by_position(spark):
+    from vitrina.operators import traffic as T
+    rows = [("shop", [{"dimensionValues": [{"value": "20250101"}, {"value": "Direct"}],
+                       "metricValues": [{"value": "10"}, {"value": "oops"}]}])]
+    df = spark.createDataFrame(rows, "site string, rows array<struct<dimensionValues:array<struct<value:string>>,"
+                                     "metricValues:array<struct<value:string>>>>")
+    r = T.read_traffic_responses(df, ["date", "channel"], ["sessions", "revenue"]).first()
+    assert (r.date, r.channel, r.sessions, r.revenue) == ("20250101", "Direct", 10.0, None)
+
+
+def test_sanitize_and_conform(spark):
+    df = spark.createDataFrame([(" K1 ", "12", "abcdef", "x"), ("  ", "1", "ok", "y"), ("K3", "zz", "ok", "z")],
+                               "id string, qty string, name string, extra string")
+    out = {r.id: r for r in Q.sanitize(df, "id string, qty int, name string, missing string", ["id"],
+                                        {"name": 3}).collect()}
+    assert out["K1"].qty == 12 and out["K1"].name == "abc" and out["K1"].reject_reason is None
+    assert out[None].reject_reason == "blank id"
+    assert out["K3"].reject_reason == "bad qty"
+    conformed = Q.conform(df, "qty int, id string, nope date")
+    assert conformed.columns == ["qty", "id", "nope"]
+
+
+def test_method_labels(spark):
+    df = spark.createDataFrame([("tarjeta_visa", "urbano_express_next_day"), ("raro", "flatrate_flatrate")],
+                               "payment_method string, shipping_method string")
+    out = Q.label_methods(df, {"tarjeta_visa": "Visa"}, {"flatrate_flatrate": "Flat rate"}).collect()
+    assert [(r.payment_label, r.shipping_label) for r in out] == [("Visa", "Day"), ("raro", "Flat rate")]
+
+
+def test_distinct_targets_grid(spark):
+    from vitrina.operators import ux as UX
+    df = spark.createDataFrame([(" shop ", " /a "), ("shop", "/a"), ("shop", " ")], "site string, url string")
+    assert UX.distinct_targets(df).count() == 2

@@ -143,3 +143,50 @@ def parse_business_date(text: Column) -> Column:
     """An explicit date in day-first (dd-MM-yyyy, dd/MM/yyyy) or ISO form; NULL otherwise."""
     return F.coalesce(F.try_to_date(text, "dd-MM-yyyy"), F.try_to_date(text, "dd/MM/yyyy"),
                       F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Fit a batch to a target schema: extra columns dropped, missing ones NULL, bad values NULL, in order."""
+    target = df.sparkSession.createDataFrame([], schema).schema
+    have = set(df.columns)
+    cols = [(F.col(f.name).try_cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in target.fields]
+    return df.select(*cols)
+
+
+def sanitize(df: DataFrame, schema: str, keys: list[str], widths: dict[str, int] | None = None) -> DataFrame:
+    """Whitelist, trim and type a batch; blank text becomes NULL and text is cut to its width.
+
+    Rows with a blank key or a value that does not fit its type get a
+    ``reject_reason``; callers keep them aside instead of loading them.
+    """
+    widths = widths or {}
+    target = df.sparkSession.createDataFrame([], schema).schema
+    have = set(df.columns)
+    cols, problems = [], []
+    for f in target.fields:
+        if f.name not in have:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        raw = F.nullif(F.trim(F.col(f.name).cast("string")), F.lit(""))
+        typed = raw.try_cast(f.dataType)
+        if f.dataType.simpleString() == "string" and f.name in widths:
+            typed = F.substring(typed, 1, widths[f.name])
+        cols.append(typed.alias(f.name))
+        problems.append(F.when(raw.isNotNull() & typed.isNull(), F.lit(f"bad {f.name}")))
+    for k in keys:
+        problems.insert(0, F.when(F.nullif(F.trim(F.col(k).cast("string")), F.lit("")).isNull(), F.lit(f"blank {k}")))
+    return df.select(*cols, F.coalesce(*problems).alias("reject_reason"))
+
+
+def label_methods(orders: DataFrame, payment_labels: dict, shipping_labels: dict) -> DataFrame:
+    """Readable payment and shipping labels; unknown payment codes pass through and unknown
+    shipping codes use their last underscore segment in title case."""
+    pay = F.coalesce(F.try_element_at(F.create_map(*[x for k, v in payment_labels.items()
+                                                      for x in (F.lit(k), F.lit(v))]), F.col("payment_method")),
+                     F.col("payment_method"))
+    ship_code = F.col("shipping_method")
+    ship = F.coalesce(F.try_element_at(F.create_map(*[x for k, v in shipping_labels.items()
+                                                       for x in (F.lit(k), F.lit(v))]), ship_code),
+                      F.initcap(F.substring_index(ship_code, "_", -1)))
+    return orders.withColumn("payment_label", pay).withColumn("shipping_label", ship)

@@ -244,3 +244,11 @@ def resolve_site(pos: DataFrame, prefixes: dict | None = None,
     return pos.select("*", site.alias("site"), rule.alias("rule"),
                       site.isNotNull().alias("is_ecommerce"),
                       F.coalesce(site, loc).alias("final_store"))
+
+
+def sales_base(pos: DataFrame, prefixes: dict | None = None) -> DataFrame:
+    """Till lines with brand, model, month, site and an e-commerce flag: the base every sales report reads."""
+    site = pos_site(prefixes)
+    return pos.select("*", upper_clean("marca").alias("brand"), F.trim("codcolor").alias("model"),
+                      month_start("sale_time").alias("month"), F.to_date("sale_time").alias("sale_date"),
+                      site.alias("site"), site.isNotNull().alias("is_ecommerce"))

@@ -242,3 +242,43 @@ def monthly_attribution(current: DataFrame, pos_site_day: DataFrame) -> DataFram
     out = attribute(shares, pos)
     return out.select("site", F.col("period").alias("month"), "channel_group", "revenue_share", "pos_net",
                       "attributed_net")
+
+
+def read_traffic_responses(responses: DataFrame, dimensions: list[str], metrics: list[str]) -> DataFrame:
+    """Name the positional values of saved analytics responses from a report spec.
+
+    Each response row holds ``rows``: a list of (dimensionValues, metricValues)
+    with the values in the order the report asked for them.
+    """
+    r = responses.select("*", F.explode_outer("rows").alias("_row")).drop("rows")
+    named = [F.get(F.col("_row.dimensionValues"), i)["value"].alias(d) for i, d in enumerate(dimensions)]
+    values = [F.get(F.col("_row.metricValues"), i)["value"].try_cast("double").alias(m)
+              for i, m in enumerate(metrics)]
+    keep = [c for c in responses.columns if c != "rows"]
+    return r.select(*keep, *named, *values)
+
+
+def hashed_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Adds a SHA-256 key for long text keys (page paths, search terms) as ``<col>_hash``."""
+    for c in cols:
+        df = df.withColumn(f"{c}_hash", F.sha2(F.coalesce(F.col(c), F.lit("")), 256))
+    return df
+
+
+def trust_alerts(quality: DataFrame, traffic_by_site: DataFrame, min_sessions: float = 50000.0,
+                 direct_sessions: float = 0.40, direct_revenue: float = 0.35) -> DataFrame:
+    """Findings for well-trafficked sites whose Direct share suggests broken tracking.
+
+    ``quality`` is ``channel_quality`` output; ``traffic_by_site`` gives
+    (site, month, sessions).  Direct sessions over the limit are high; Direct
+    revenue over its limit is medium.
+    """
+    joined = quality.join(traffic_by_site, ["site", "month"]).filter(F.col("sessions") >= min_sessions)
+    hits = F.array_compact(F.array(
+        F.when(F.col("direct_session_share") >= direct_sessions,
+               F.struct(F.lit("direct_sessions").alias("rule_id"), F.lit("high").alias("severity"),
+                        F.col("direct_session_share").alias("value"))),
+        F.when(F.col("direct_revenue_share") >= direct_revenue,
+               F.struct(F.lit("direct_revenue").alias("rule_id"), F.lit("medium").alias("severity"),
+                        F.col("direct_revenue_share").alias("value")))))
+    return joined.select("site", "month", F.explode(hits).alias("f")).select("site", "month", "f.*")
