@@ -214,3 +214,36 @@ def test_order_totals_money_rule(spark):
     row = O.orders_from_rows(df).collect()[0]
     assert (row.n_lines, row.n_sources, row.units, row.item_sales) == (2, 2, D("4.00"), D("350.00"))
     assert row.site == "kestrel_pe" and row.shipping == D("10.01")
+
+
+def test_sessions_cross_bucket_edges(spark):
+    from vitrina.operators.sessions import sessionize
+    t = dt.datetime
+    rows = [(1, t(2025, 1, 1, 0, 50), 7, "view"), (2, t(2025, 1, 1, 1, 10), 7, "view"),
+            (3, t(2025, 1, 1, 1, 35), 7, "purchase"), (4, t(2025, 1, 1, 2, 5), 7, "view"),
+            (5, t(2025, 1, 1, 2, 36), 7, "view"), (5, t(2025, 1, 1, 2, 36), 7, "view"),
+            (6, t(2025, 1, 1, 9, 0), 7, "click"), (7, t(2025, 1, 1, 9, 0), None, "view"),
+            (8, t(2025, 1, 3, 9, 0), 8, "view"), (9, t(2025, 1, 3, 11, 59), 8, "view"),
+            (10, t(2025, 1, 3, 12, 29), 8, "view")]
+    df = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, event_type string")
+    got = sorted((r.user_id, r.session_no, r.session_start.hour, r.session_start.minute, r.n_events,
+                  r.n_purchases) for r in sessionize(df).collect())
+    # 01:35 -> 02:05 is exactly the gap and stays in one session; 02:05 -> 02:36 is longer.
+    assert got == [(7, 1, 0, 50, 4, 1), (7, 2, 2, 36, 1, 0), (7, 3, 9, 0, 1, 0),
+                   (8, 1, 9, 0, 1, 0), (8, 2, 11, 59, 2, 0)]
+
+
+def test_sessions_match_one_window_per_user(spark):
+    from pyspark.sql import Window
+    from vitrina.operators.sessions import clean_events, sessionize
+    events = spark.read.parquet(f"{data_dir()}/events.parquet")
+    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
+    prev = F.lag("ts").over(w)
+    brute = (clean_events(events)
+             .withColumn("_s", (prev.isNull() | (F.col("ts") > prev + F.expr("INTERVAL 30 MINUTES"))).cast("int"))
+             .withColumn("session_no", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+             .groupBy("user_id", "session_no").agg(F.min("ts").alias("session_start"),
+                                                   F.max("ts").alias("session_end"),
+                                                   F.count(F.lit(1)).alias("n_events")))
+    got = sessionize(events).select("user_id", "session_no", "session_start", "session_end", "n_events")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, brute.collect()))

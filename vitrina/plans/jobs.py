@@ -17,6 +17,7 @@ from vitrina.operators import merchandise as M
 from vitrina.operators import order_docs as OD
 from vitrina.operators import orders as O
 from vitrina.operators import sales as S
+from vitrina.operators import sessions as SE
 from vitrina.operators import stock as ST
 from vitrina.operators import traffic as T
 from vitrina.operators import ux as UX
@@ -485,7 +486,7 @@ def stream_new_complaints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessionize(spark: SparkSession, folder: str) -> DataFrame:
-    return SJ.sessionize(Tables(spark, folder).events)
+    return SE.sessionize(Tables(spark, folder).events)
 
 
 # Attribution and zones -------------------------------------------------------
@@ -543,4 +544,4 @@ def refresh_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_report(spark: SparkSession, folder: str) -> DataFrame:
-    return SJ.traffic_report(Tables(spark, folder).events)
+    return SE.traffic_report(Tables(spark, folder).events)

@@ -10,7 +10,7 @@ watermark bounds the open sessions kept in state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina import schemas
@@ -89,27 +89,8 @@ def stream_new_complaints(stream: DataFrame, target: str, checkpoint: str) -> No
     _run(stream, merge, checkpoint)
 
 
-def sessionize(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per user: a new session starts after more than ``gap_minutes`` without events.
-
-    Built on ``session_window``; Spark merges sessions within each input
-    partition before the shuffle, so a user with a huge event history ships
-    partial sessions, not events.  The window gap is one microsecond longer
-    than ``gap_minutes`` so that a gap of exactly the limit stays in one session.
-    """
-    gap = f"{gap_minutes} minutes 1 microsecond"
-    clean = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).dropDuplicates(["event_id"])
-    sessions = clean.groupBy("user_id", F.session_window("ts", gap).alias("s")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count(F.when(F.col("event_type") == "purchase", 1)).alias("n_purchases"))
-    numbered = sessions.withColumn("session_no", F.row_number().over(
-        Window.partitionBy("user_id").orderBy("session_start")).cast("int"))
-    return numbered.select("user_id", "session_no", "session_start", "session_end", "n_events", "n_purchases")
-
-
 def stream_sessions(stream: DataFrame, gap_minutes: int = 30, lateness: str = "1 hour") -> DataFrame:
-    """Streaming form of ``sessionize``: closed sessions are emitted once the watermark passes them."""
+    """Streaming sessions (see ``vitrina.operators.sessions``): closed sessions are emitted once the watermark passes them."""
     gap = f"{gap_minutes} minutes 1 microsecond"
     return (stream.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
             .withWatermark("ts", lateness)
@@ -118,24 +99,3 @@ def stream_sessions(stream: DataFrame, gap_minutes: int = 30, lateness: str = "1
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("n_events"),
                  F.count(F.when(F.col("event_type") == "purchase", 1)).alias("n_purchases")))
-
-
-def traffic_report(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Daily traffic report built from raw events: sessions, users, events by type, purchases and revenue.
-
-    Sessions come from ``sessionize`` and are counted on the day they start;
-    conversion is the share of sessions with at least one purchase.
-    """
-    sessions = sessionize(events, gap_minutes)
-    per_session = sessions.groupBy(F.to_date("session_start").alias("date")).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count(F.when(F.col("n_purchases") > 0, 1)).alias("converting_sessions"))
-    clean = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).dropDuplicates(["event_id"])
-    kinds = ["view", "click", "signup", "purchase", "error"]
-    per_event = clean.groupBy(F.to_date("ts").alias("date")).agg(
-        F.countDistinct("user_id").alias("users"),
-        *[F.count(F.when(F.col("event_type") == k, 1)).alias(f"{k}_events") for k in kinds],
-        F.sum(F.when(F.col("event_type") == "purchase", F.col("value"))).alias("revenue"))
-    out = per_event.join(per_session, "date", "left")
-    return out.withColumn("conversion", F.when(F.col("sessions") > 0,
-                                               F.col("converting_sessions") / F.col("sessions")))
