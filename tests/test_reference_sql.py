@@ -5,7 +5,7 @@ import pytest
 from compare import assert_same, rows_of_duck, rows_of_spark
 from conftest import data_dir
 from vitrina.operators import orders_sql, sales_sql, traffic_sql, ux_sql
-from vitrina.plans import jobs, operations_sql
+from vitrina.plans import findings_sql, jobs, operations_sql
 
 CASES = {
     "daily_operations": (jobs.daily_operations, operations_sql.DAILY_OPERATIONS_SQL),
@@ -86,6 +86,10 @@ CASES = {
     "order_rows_incremental_load": (jobs.order_rows_incremental_load, ux_sql.ORDER_ROWS_INCREMENTAL_LOAD_SQL),
     "stream_order_upsert": (jobs.stream_order_upsert, ux_sql.STREAM_ORDER_UPSERT_SQL),
     "stream_daily_sales": (jobs.stream_daily_sales, ux_sql.STREAM_DAILY_SALES_SQL),
+    "channel_mix": (jobs.channel_mix, traffic_sql.CHANNEL_MIX_SQL),
+    "product_funnel": (jobs.product_funnel, traffic_sql.PRODUCT_FUNNEL_SQL),
+    "segment_share": (jobs.segment_share, sales_sql.SEGMENT_SHARE_SQL),
+    "sales_trend": (jobs.sales_trend, findings_sql.SALES_TREND_SQL),
 }
 
 

@@ -236,8 +236,11 @@ def recent_best_sellers(pos: DataFrame, parsed_stock: DataFrame, as_of: dt.date
 
 
 def leak_causes(items: DataFrame, parsed_stock: DataFrame, min_views: float = 200.0,
-                max_gap: float = -0.02, pool: int = 12, k: int = 6, min_sizes: int = 3) -> DataFrame:
-    """The most viewed funnel leaks explained by stock and size-curve state.
+                max_gap: float = -0.02, k: int = 6, min_sizes: int = 3) -> DataFrame:
+    """The most viewed funnel leaks explained by stock and size-curve state, one row per item.
+
+    Each item keeps its most viewed site before the top ``k`` are taken, so an
+    item leaking on several sites never crowds the others out.
 
     No stock record: medium.  No e-commerce stock or a broken size curve:
     high.  Otherwise the product page itself is suspected: medium.
@@ -254,4 +257,49 @@ def leak_causes(items: DataFrame, parsed_stock: DataFrame, min_views: float = 20
     severity = F.when(cause.isin("no_ecommerce_stock", "broken_size_curve"), "high").otherwise("medium")
     tagged = joined.select("site", "item_id", "views", "gap", "ecom_units", "curve",
                            cause.alias("cause"), severity.alias("severity"))
-    return first_distinct(tagged, [F.desc("views"), F.asc("site"), F.asc("item_id")], "item_id", k, pool=pool)
+    return first_distinct(tagged, [F.desc("views"), F.asc("site"), F.asc("item_id")], "item_id", k)
+
+
+# Fashion e-commerce benchmarks, as a share of item views: add to cart and purchase.
+CART_BENCHMARK = 0.10
+PURCHASE_BENCHMARK = 0.025
+
+
+def monthly_item_windows(items: DataFrame, min_days: int = 28) -> DataFrame:
+    """Per property and month: the rows of the latest window of at least ``min_days`` ending in it.
+
+    Within that end date only the latest extraction is kept, so overlapping
+    windows and re-extractions are never summed.
+    """
+    long = items.filter(F.datediff("end_date", "start_date") + 1 >= min_days) \
+        .withColumn("month", month_start("end_date"))
+    return keep_latest(keep_latest(long, ["property_id", "month"], "end_date"),
+                       ["property_id", "month"], "extracted_at")
+
+
+def product_funnel(items: DataFrame, current_traffic: DataFrame) -> DataFrame:
+    """Item funnel per site and month against the same month a year before.
+
+    Measures: items viewed, added to cart and purchased, cart rate and
+    purchase rate (of views), and session conversion from traffic; each with
+    last year's value and the relative change.  The cart and purchase stages
+    are compared with the fashion benchmarks (gap = rate - benchmark).
+    """
+    windows = monthly_item_windows(items)
+    funnel = windows.groupBy(F.col("property_name").alias("site"), "month").agg(
+        F.sum("items_viewed").alias("items_viewed"), F.sum("items_added_to_cart").alias("items_added_to_cart"),
+        F.sum("items_purchased").alias("items_purchased"))
+    funnel = funnel.select("*", ratio("items_added_to_cart", "items_viewed").alias("cart_rate"),
+                           ratio("items_purchased", "items_viewed").alias("purchase_rate"))
+    sessions = current_traffic.groupBy(F.col("property_name").alias("site"), month_start("date").alias("month")) \
+        .agg(ratio(F.sum("ecommerce_purchases"), F.sum("sessions")).alias("session_cr"))
+    cur = funnel.join(sessions, ["site", "month"], "full")
+    measures = ["items_viewed", "items_added_to_cart", "items_purchased", "cart_rate", "purchase_rate",
+                "session_cr"]
+    ly = cur.select("site", F.add_months("month", 12).alias("month"), *[F.col(m).alias(f"{m}_ly") for m in measures])
+    joined = cur.join(ly, ["site", "month"], "left")
+    return joined.select(
+        "site", "month", *measures, *[f"{m}_ly" for m in measures],
+        *[change(m, f"{m}_ly", 4).alias(f"{m}_change") for m in measures],
+        (F.col("cart_rate") - CART_BENCHMARK).alias("cart_gap"),
+        (F.col("purchase_rate") - PURCHASE_BENCHMARK).alias("purchase_gap"))

@@ -252,3 +252,45 @@ def sales_base(pos: DataFrame, prefixes: dict | None = None) -> DataFrame:
     return pos.select("*", upper_clean("marca").alias("brand"), F.trim("codcolor").alias("model"),
                       month_start("sale_time").alias("month"), F.to_date("sale_time").alias("sale_date"),
                       site.alias("site"), site.isNotNull().alias("is_ecommerce"))
+
+
+# Product segments: name -> (till column, keywords searched in its trimmed upper-cased text).
+# A line can fall in several segments.
+DEFAULT_SALES_SEGMENTS = {
+    "core": ("coleccion", ["CORE"]),
+    "platform": ("descripcion", ["PLAT"]),
+}
+
+
+def segment_share(pos: DataFrame, segments: dict | None = None) -> DataFrame:
+    """Online net, units, share of the site-month's net and margin of each keyword segment.
+
+    One aggregation per site and month carries a conditional sum per segment,
+    so overlapping segments each see all their lines; the result is then
+    unpivoted to one row per site, month and segment.  Margin is contribution
+    over net.
+    """
+    segments = segments or DEFAULT_SALES_SEGMENTS
+    lines = online(pos).withColumn("site", pos_site()).filter(F.col("site").isNotNull())
+
+    def hit(column: str, words: list[str]) -> Column:
+        text = upper_clean(column)
+        return F.coalesce(F.exists(F.array(*[F.lit(w) for w in words]), lambda w: F.instr(text, w) > 0),
+                          F.lit(False))
+
+    sums = []
+    for i, (name, (column, words)) in enumerate(segments.items()):
+        match = hit(column, words)
+        sums += [F.sum(F.when(match, F.col("total_neto")).otherwise(0)).alias(f"_n{i}"),
+                 F.sum(F.when(match, F.col("cantidad")).otherwise(0)).alias(f"_u{i}"),
+                 F.sum(F.when(match, F.coalesce(F.col("contribucion"), F.lit(0))).otherwise(0)).alias(f"_c{i}")]
+    agg = lines.groupBy("site", month_start("sale_time").alias("month")).agg(
+        F.sum("total_neto").alias("site_net"), *sums)
+    rows = F.array(*[F.struct(F.lit(name).alias("segment"), F.col(f"_n{i}").alias("net"),
+                              F.col(f"_u{i}").alias("units"), F.col(f"_c{i}").alias("contribution"))
+                     for i, name in enumerate(segments)])
+    long = agg.select("site", "month", "site_net", F.explode(rows).alias("s")).select(
+        "site", "month", "s.segment", "s.net", "s.units", "site_net", "s.contribution")
+    return long.select("site", "month", "segment", "net", "units",
+                       ratio("net", "site_net", 4).alias("share"),
+                       ratio("contribution", "net", 4).alias("margin"))

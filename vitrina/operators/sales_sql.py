@@ -4,6 +4,8 @@ Discount bands use whole-cent integer arithmetic (round half away from
 zero) so both engines band a line identically.
 """
 
+from vitrina.plans.operations_sql import POS_SITE_EXPR
+
 BRANDED_CTE = """
 WITH b AS (
     SELECT *, upper(trim(marca)) AS brand FROM pos_lines
@@ -289,3 +291,25 @@ SELECT brand, CAST(rank AS INTEGER) AS rank, r.model, units, net,
        round(CAST(c AS DOUBLE) / nullif(CAST(net AS DOUBLE), 0), 4) AS margin, coalesce(snap.web_stock, 0) AS web_stock
 FROM r LEFT JOIN snap ON snap.model = r.model WHERE rank <= 10
 """
+
+SEGMENT_SHARE_SQL = f"""
+WITH l AS (
+    SELECT {POS_SITE_EXPR} AS site, CAST(date_trunc('month', sale_time) AS DATE) AS month,
+           total_neto, cantidad, coalesce(contribucion, 0) AS c,
+           coalesce(contains(upper(trim(coleccion)), 'CORE'), false) AS is_core,
+           coalesce(contains(upper(trim(descripcion)), 'PLAT'), false) AS is_platform
+    FROM pos_lines),
+a AS (SELECT site, month, sum(total_neto) AS site_net,
+             sum(CASE WHEN is_core THEN total_neto ELSE 0 END) AS core_net,
+             sum(CASE WHEN is_core THEN cantidad ELSE 0 END) AS core_units,
+             sum(CASE WHEN is_core THEN c ELSE 0 END) AS core_c,
+             sum(CASE WHEN is_platform THEN total_neto ELSE 0 END) AS platform_net,
+             sum(CASE WHEN is_platform THEN cantidad ELSE 0 END) AS platform_units,
+             sum(CASE WHEN is_platform THEN c ELSE 0 END) AS platform_c
+      FROM l WHERE site IS NOT NULL GROUP BY 1, 2)
+SELECT site, month, 'core' AS segment, core_net AS net, core_units AS units,
+       round(core_net / nullif(site_net, 0), 4) AS share, round(core_c / nullif(core_net, 0), 4) AS margin FROM a
+UNION ALL
+SELECT site, month, 'platform', platform_net, platform_units,
+       round(platform_net / nullif(site_net, 0), 4), round(platform_c / nullif(platform_net, 0), 4) FROM a
+"""

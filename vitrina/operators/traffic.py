@@ -282,3 +282,47 @@ def trust_alerts(quality: DataFrame, traffic_by_site: DataFrame, min_sessions: f
                F.struct(F.lit("direct_revenue").alias("rule_id"), F.lit("medium").alias("severity"),
                         F.col("direct_revenue_share").alias("value")))))
     return joined.select("site", "month", F.explode(hits).alias("f")).select("site", "month", "f.*")
+
+
+# Paid channel groups (trimmed, lower-cased) folded into three reporting buckets.
+PAID_BUCKETS = {
+    "paid social": "paid social",
+    "paid search": "paid search and cross-network",
+    "cross-network": "paid search and cross-network",
+    "display": "other paid",
+    "paid shopping": "other paid",
+    "paid video": "other paid",
+    "paid other": "other paid",
+}
+
+
+def channel_mix(current: DataFrame, owners: dict | None = None, paid: dict | None = None,
+                unmapped: str = UNMAPPED) -> DataFrame:
+    """Traffic mix per site and month, seen by owner, by channel group and by paid bucket.
+
+    Each traffic row is tagged once per view (its owner, its channel group,
+    and its paid bucket when it has one) and all views are summed in a single
+    aggregation.  Shares are of all the site-month's traffic, so the paid
+    buckets show what part of the whole they carry; conversion is purchases
+    over sessions.
+    """
+    group = F.lower(F.trim("channel_group"))
+    paid_bucket = map_text(group, paid or PAID_BUCKETS)
+    views = F.array_compact(F.array(
+        F.struct(F.lit("owner").alias("view"),
+                 map_text(group, owners or CHANNEL_OWNERS, F.lit(unmapped)).alias("label")),
+        F.struct(F.lit("channel").alias("view"), F.trim("channel_group").alias("label")),
+        F.when(paid_bucket.isNotNull(), F.struct(F.lit("paid").alias("view"), paid_bucket.alias("label")))))
+    tagged = current.select(F.col("property_name").alias("site"), month_start("date").alias("month"),
+                            "sessions", "ecommerce_purchases", "purchase_revenue",
+                            F.explode(views).alias("v"))
+    agg = tagged.groupBy("site", "month", "v.view", "v.label").agg(
+        F.sum("sessions").alias("sessions"), F.sum("purchase_revenue").alias("revenue"),
+        F.sum("ecommerce_purchases").alias("purchases"))
+    whole = Window.partitionBy("site", "month")
+    all_sessions = F.sum(F.when(F.col("view") == "owner", F.col("sessions"))).over(whole)
+    all_revenue = F.sum(F.when(F.col("view") == "owner", F.col("revenue"))).over(whole)
+    return agg.select("site", "month", "view", "label", "sessions", "revenue", "purchases",
+                      ratio(F.col("sessions"), all_sessions, 6).alias("session_share"),
+                      ratio(F.col("revenue"), all_revenue, 6).alias("revenue_share"),
+                      ratio("purchases", "sessions", 6).alias("conversion"))

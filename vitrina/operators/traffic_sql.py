@@ -240,3 +240,60 @@ c AS (SELECT st.model, sa.units, st.web_stock AS web_units,
 SELECT row_number() OVER (ORDER BY units DESC, model) AS rank, model, units, web_units, min_views
 FROM c WHERE web_units >= 30 AND units > 0 AND min_views < 200 ORDER BY rank LIMIT 3
 """
+
+CHANNEL_MIX_SQL = TRAFFIC + """,
+r AS (SELECT property_name AS site, CAST(date_trunc('month', date) AS DATE) AS month,
+             lower(trim(channel_group)) AS g, trim(channel_group) AS channel,
+             sessions, ecommerce_purchases, purchase_revenue FROM traffic),
+v AS (
+    SELECT site, month, 'owner' AS view,
+           CASE WHEN g IN ('paid search', 'paid social', 'paid shopping', 'cross-network', 'display') THEN 'media'
+                WHEN g = 'organic search' THEN 'seo' WHEN g = 'email' THEN 'crm'
+                WHEN g = 'organic social' THEN 'social' ELSE 'unmapped' END AS label,
+           sessions, ecommerce_purchases, purchase_revenue FROM r
+    UNION ALL
+    SELECT site, month, 'channel', channel, sessions, ecommerce_purchases, purchase_revenue FROM r
+    UNION ALL
+    SELECT site, month, 'paid',
+           CASE WHEN g = 'paid social' THEN 'paid social'
+                WHEN g IN ('paid search', 'cross-network') THEN 'paid search and cross-network'
+                ELSE 'other paid' END,
+           sessions, ecommerce_purchases, purchase_revenue FROM r
+    WHERE g IN ('paid social', 'paid search', 'cross-network', 'display', 'paid shopping', 'paid video', 'paid other')),
+a AS (SELECT site, month, view, label, sum(sessions) AS sessions, sum(purchase_revenue) AS revenue,
+             sum(ecommerce_purchases) AS purchases FROM v GROUP BY ALL)
+SELECT site, month, view, label, sessions, revenue, purchases,
+       round(sessions / nullif(sum(CASE WHEN view = 'owner' THEN sessions END) OVER (PARTITION BY site, month), 0), 6)
+           AS session_share,
+       round(revenue / nullif(sum(CASE WHEN view = 'owner' THEN revenue END) OVER (PARTITION BY site, month), 0), 6)
+           AS revenue_share,
+       round(purchases / nullif(sessions, 0), 6) AS conversion
+FROM a
+"""
+
+PRODUCT_FUNNEL_SQL = TRAFFIC + """,
+w0 AS (SELECT *, CAST(date_trunc('month', end_date) AS DATE) AS month FROM item_traffic
+       WHERE date_diff('day', start_date, end_date) + 1 >= 28),
+w1 AS (SELECT * FROM w0 QUALIFY end_date = max(end_date) OVER (PARTITION BY property_id, month)),
+w2 AS (SELECT * FROM w1 QUALIFY extracted_at = max(extracted_at) OVER (PARTITION BY property_id, month)),
+f AS (SELECT property_name AS site, month, sum(items_viewed) AS items_viewed,
+             sum(items_added_to_cart) AS items_added_to_cart, sum(items_purchased) AS items_purchased
+      FROM w2 GROUP BY 1, 2),
+s AS (SELECT property_name AS site, CAST(date_trunc('month', date) AS DATE) AS month,
+             sum(ecommerce_purchases) / nullif(sum(sessions), 0) AS session_cr FROM traffic GROUP BY 1, 2),
+cur AS (SELECT *, items_added_to_cart / nullif(items_viewed, 0) AS cart_rate,
+               items_purchased / nullif(items_viewed, 0) AS purchase_rate
+        FROM f FULL JOIN s USING (site, month))
+SELECT c.site, c.month, c.items_viewed, c.items_added_to_cart, c.items_purchased, c.cart_rate, c.purchase_rate,
+       c.session_cr, l.items_viewed AS items_viewed_ly, l.items_added_to_cart AS items_added_to_cart_ly,
+       l.items_purchased AS items_purchased_ly, l.cart_rate AS cart_rate_ly, l.purchase_rate AS purchase_rate_ly,
+       l.session_cr AS session_cr_ly,
+       round(c.items_viewed / nullif(l.items_viewed, 0) - 1, 4) AS items_viewed_change,
+       round(c.items_added_to_cart / nullif(l.items_added_to_cart, 0) - 1, 4) AS items_added_to_cart_change,
+       round(c.items_purchased / nullif(l.items_purchased, 0) - 1, 4) AS items_purchased_change,
+       round(c.cart_rate / nullif(l.cart_rate, 0) - 1, 4) AS cart_rate_change,
+       round(c.purchase_rate / nullif(l.purchase_rate, 0) - 1, 4) AS purchase_rate_change,
+       round(c.session_cr / nullif(l.session_cr, 0) - 1, 4) AS session_cr_change,
+       c.cart_rate - 0.10 AS cart_gap, c.purchase_rate - 0.025 AS purchase_gap
+FROM cur c LEFT JOIN cur l ON l.site = c.site AND l.month = CAST(c.month - INTERVAL 12 MONTH AS DATE)
+"""

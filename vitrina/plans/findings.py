@@ -162,6 +162,31 @@ def stock_metrics(parsed_stock: DataFrame, sales: DataFrame, site_brands: dict |
     return agg.select("site", "month", "web_stock", ratio("web_stock", "units").alias("stock_cover"))
 
 
+def sales_trend(pos: DataFrame, current_traffic: DataFrame, months: int = 3,
+                as_of: dt.date | str | None = None) -> DataFrame:
+    """Online net, margin and session conversion per site over the last ``months`` months.
+
+    The months end at the month of ``as_of`` (default: the latest sale).  Every
+    site with sales or traffic gets every month: a month without sales has
+    net 0 and no margin, one without traffic no conversion.  The calendar is
+    generated per site with ``sequence``, not by joining.
+    """
+    lines = S.online(pos).withColumn("site", _site_of_pos()).filter(F.col("site").isNotNull())
+    end = F.trunc(as_of_or_latest(pos, F.to_date("sale_time"), as_of), "month")
+    start = F.add_months(end, -(months - 1))
+    sales = lines.filter(month_start("sale_time").between(start, end)).groupBy("site", month_start("sale_time").alias("month")) \
+        .agg(F.sum("total_neto").cast("double").alias("net"),
+             F.sum(F.coalesce("contribucion", F.lit(0))).cast("double").alias("_c"))
+    traffic = current_traffic.filter(month_start("date").between(start, end)).groupBy(
+        F.col("property_name").alias("site"), month_start("date").alias("month")).agg(
+        ratio(F.sum("ecommerce_purchases"), F.sum("sessions")).alias("conversion"))
+    sites = sales.select("site").union(traffic.select("site")).filter(F.col("site").isNotNull()).distinct()
+    calendar = sites.select("site", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    joined = calendar.join(sales, ["site", "month"], "left").join(traffic, ["site", "month"], "left")
+    return joined.select("site", "month", F.coalesce("net", F.lit(0.0)).alias("net"),
+                         ratio("_c", "net").alias("margin"), "conversion")
+
+
 def site_month_metrics(pos: DataFrame, orders: DataFrame, current_traffic: DataFrame, items: DataFrame,
                        parsed_stock: DataFrame) -> DataFrame:
     """One wide row of metrics per site and month, from every source that has the site-month."""

@@ -517,6 +517,22 @@ def _metrics(spark: SparkSession, folder: str) -> DataFrame:
                                  _stock(spark, folder))
 
 
+def sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return FD.sales_trend(Tables(spark, folder).pos_lines, _traffic(spark, folder))
+
+
+def segment_share(spark: SparkSession, folder: str) -> DataFrame:
+    return S.segment_share(Tables(spark, folder).pos_lines)
+
+
+def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return T.channel_mix(_traffic(spark, folder))
+
+
+def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return M.product_funnel(Tables(spark, folder).item_traffic, _traffic(spark, folder))
+
+
 def scorecard_findings(spark: SparkSession, folder: str) -> DataFrame:
     return FD.scorecard_findings(_metrics(spark, folder))
 
