@@ -247,3 +247,14 @@ def test_sessions_match_one_window_per_user(spark):
                                                    F.count(F.lit(1)).alias("n_events")))
     got = sessionize(events).select("user_id", "session_no", "session_start", "session_end", "n_events")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, brute.collect()))
+
+
+def test_tracking_defects_thresholds(spark):
+    from vitrina.operators.certification import tracking_defects
+    rows = [("a", 200000.0, 150000.0, 0.10, 0.10), ("b", 60000.0, 10.0, 0.45, 0.20),
+            ("c", 40000.0, 10.0, 0.90, 0.90), ("d", 80000.0, 99999.0, 0.39, 0.34),
+            ("e", None, None, 0.50, 0.50)]
+    cert = spark.createDataFrame(rows, "site string, page_sessions double, size_chart_sessions double, "
+                                       "direct_session_share double, direct_revenue_share double")
+    got = sorted((r.site, r.defect, r.severity) for r in tracking_defects(cert).collect())
+    assert got == [("a", "size_chart_sessions", "high"), ("b", "direct_attribution", "high")]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import model_of, size_of
+from vitrina.operators import certification as CE
 from vitrina.operators import delivery as D
 from vitrina.operators import merchandise as M
 from vitrina.operators import order_docs as OD
@@ -324,6 +325,14 @@ def ux_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return UX.ux_hotspots(_ux(spark, folder))
 
 
+def certify_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return CE.certify_traffic(_ux(spark, folder), _traffic(spark, folder))
+
+
+def tracking_defects(spark: SparkSession, folder: str) -> DataFrame:
+    return CE.tracking_defects(certify_traffic(spark, folder))
+
+
 def normalize_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     return UX.normalize_page_urls(Tables(spark, folder).ux_metrics)
 
