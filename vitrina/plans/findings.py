@@ -26,7 +26,7 @@ from vitrina.operators import stock as ST
 from vitrina.operators import traffic as T
 from vitrina.operators import ux as UX
 from vitrina.operators import zones as Z
-from vitrina.session import shared_root
+from vitrina.session import shared_root, work_path
 
 SEVERITY_RANK = {"high": 1, "medium": 2, "info": 3}
 CAPITAL_ZONE = "LIMA METROPOLITANA"
@@ -189,9 +189,14 @@ def sales_trend(pos: DataFrame, current_traffic: DataFrame, months: int = 3,
 
 def site_month_metrics(pos: DataFrame, orders: DataFrame, current_traffic: DataFrame, items: DataFrame,
                        parsed_stock: DataFrame) -> DataFrame:
-    """One wide row of metrics per site and month, from every source that has the site-month."""
+    """One wide row of metrics per site and month, from every source that has the site-month.
+
+    The order table (one row per order, built by a full shuffle of the order
+    rows) feeds three order sections, so it is materialised once in the shared
+    folder instead of being rebuilt by each.
+    """
     sales = sales_metrics(pos)
-    parts = [sales, order_metrics(orders), traffic_metrics(current_traffic), product_metrics(pos, items),
+    parts = [sales, order_metrics(materialize(orders, "scorecard_orders")), traffic_metrics(current_traffic), product_metrics(pos, items),
              stock_metrics(parsed_stock, sales)]
     out = parts[0]
     for p in parts[1:]:
@@ -205,6 +210,14 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a large intermediate that several sections read as Parquet under the shared folder and
+    read it back, so the readers share one computation and a lost executor only costs a re-read."""
+    path = work_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _finding(area: str, rule: str, subject: Column | str, severity: Column | str,
              value: Column, baseline: Column | None = None) -> Column:
     subj = F.lit(subject) if isinstance(subject, str) else subject
