@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import col
+from vitrina.functions.values import value_of
 
 
 def month_start(c: str | Column) -> Column:
@@ -15,12 +16,12 @@ def month_start(c: str | Column) -> Column:
 
 
 def as_of_or_latest(df: DataFrame, date_expr: Column, as_of: dt.date | str | None) -> Column:
-    """The given as-of date, else the greatest date in ``df`` as a lazy scalar subquery."""
+    """The given as-of date, else the greatest date in ``df``, computed once as a constant."""
     if isinstance(as_of, Column):
         return as_of
     if as_of is not None:
         return F.lit(as_of).cast("date")
-    return df.agg(F.max(date_expr)).scalar()
+    return value_of(df.agg(F.max(date_expr)))
 
 
 def traffic_light(change_col: Column, base: Column, green: float = 0.05,

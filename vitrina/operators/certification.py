@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import ratio
+from vitrina.functions.values import value_of
 from vitrina.operators import ux as UX
 
 DIRECT = "direct"
@@ -27,14 +28,14 @@ def certify_traffic(ux_measures: DataFrame, current_traffic: DataFrame, months:
     the latest traffic date.  Shares are rounded to 3 decimals.
     """
     rows = ux_measures.filter((F.col("report_name") == "url_device") & (F.col("metric_name") == "Traffic"))
-    newest = rows.agg(F.max("extraction_date_utc")).scalar()
+    newest = value_of(rows.agg(F.max("extraction_date_utc")))
     pages = rows.filter(F.col("extraction_date_utc") > F.add_months(newest, -months)).dropDuplicates(["row_hash"])
     kind = UX.page_type(F.col("url"))
     page_side = pages.groupBy(F.col("project_name").alias("site")).agg(
         F.sum("sessions").alias("page_sessions"),
         F.sum(F.when(kind.isin(*UX.UTILITY_PAGE_TYPES), F.col("sessions")).otherwise(0.0)).alias("_util"),
         F.sum(F.when(kind == "size_chart", F.col("sessions")).otherwise(0.0)).alias("size_chart_sessions"))
-    last = current_traffic.agg(F.max("date")).scalar()
+    last = value_of(current_traffic.agg(F.max("date")))
     recent = current_traffic.filter(F.col("date") > F.add_months(last, -months))
     direct = F.lower(F.trim("channel_group")) == DIRECT
     channel_side = recent.groupBy(F.col("property_name").alias("site")).agg(

@@ -17,6 +17,7 @@ from vitrina.functions.numbers import change, ratio
 from vitrina.functions.periods import as_of_or_latest, month_start
 from vitrina.functions.ranking import first_distinct, keep_latest, top_k, top_k_per
 from vitrina.functions.text import clean, is_blank, model_of, upper_clean
+from vitrina.functions.values import value_of
 from vitrina.operators import sales as S
 from vitrina.operators import stock as ST
 from vitrina.operators.orders import order_lines
@@ -145,12 +146,12 @@ def product_performance(pos: DataFrame, parsed_stock: DataFrame, items: DataFram
 def top_products(performance: DataFrame, k: int = 15) -> DataFrame:
     """The k models with most online units, their shares of all selling models and web stock."""
     selling = performance.filter(F.col("units") > 0)
-    totals = selling.agg(F.sum("units").alias("_u"), F.sum("net").alias("_n"))
+    totals = value_of(selling.agg(F.struct(F.sum("units").alias("u"), F.sum("net").alias("n"))))
     ranked = top_k(selling, [F.desc("units"), F.desc("net"), F.asc("model")], k)
     return ranked.select(
         "rank", "model", "units", "net",
-        ratio(F.col("units"), totals.select("_u").scalar(), 4).alias("unit_share"),
-        ratio(F.col("net"), totals.select("_n").scalar(), 4).alias("net_share"),
+        ratio(F.col("units"), totals["u"], 4).alias("unit_share"),
+        ratio(F.col("net"), totals["n"], 4).alias("net_share"),
         F.sum("web_stock").over(Window.partitionBy()).alias("total_web_stock"))
 
 
@@ -163,7 +164,7 @@ def promotion_candidates(parsed_stock: DataFrame, pos: DataFrame, items: DataFra
     sites per model replaces a sites-by-models grid.
     """
     window = latest_item_window(items)
-    n_sites = window.agg(F.countDistinct("site")).scalar()
+    n_sites = value_of(window.agg(F.countDistinct("site")))
     views = window.groupBy(F.col("item").alias("model"), "site").agg(F.sum("items_viewed").alias("v")) \
         .groupBy("model").agg(F.count(F.lit(1)).alias("_sites"), F.min("v").alias("_min"))
     min_views = F.when(F.coalesce(F.col("_sites"), F.lit(0)) < n_sites, F.lit(0.0)).otherwise(F.col("_min"))
@@ -193,7 +194,7 @@ def clearance_candidates(parsed_stock: DataFrame, pos: DataFrame, min_web: float
                          pool: int = 15, k: int = 3) -> DataFrame:
     """Models with web stock and no net units sold anywhere in the latest sales month."""
     web = ST.web_units_latest(parsed_stock).filter(F.col("web_units") >= min_web)
-    last_month = pos.agg(F.trunc(F.max("sale_time"), "month")).scalar()
+    last_month = value_of(pos.agg(F.trunc(F.max("sale_time"), "month")))
     sold = (pos.filter(month_start("sale_time") == last_month)
             .groupBy(F.trim("codcolor").alias("model")).agg(F.sum("cantidad").alias("u"))
             .filter(F.col("u") != 0).select("model"))

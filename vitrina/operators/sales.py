@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.numbers import change, ratio
 from vitrina.functions.periods import as_of_or_latest, month_start
 from vitrina.functions.text import clean, map_text, upper_clean
+from vitrina.functions.values import value_of
 from vitrina.operators.sites import (ECOMMERCE_LOCAL, MARKETPLACE_LOCALS, MARKETPLACE_SITE,
                                      ONLINE_LOCALS, SITE_BY_RECEIPT_PREFIX)
 
@@ -149,7 +150,7 @@ def sales_matrix(pos: DataFrame) -> DataFrame:
     """
     lines = pos.select(location().alias("location"), upper_clean("marca").alias("brand"),
                        F.to_date("sale_time").alias("day"), "total_neto", "cantidad", "contribucion")
-    last_day = pos.agg(F.max(F.to_date("sale_time"))).scalar()
+    last_day = value_of(pos.agg(F.max(F.to_date("sale_time"))))
     first_day = F.trunc(last_day, "month")
     month = lines.filter((F.col("day") >= first_day) & (F.col("day") <= last_day))
     daily = month.groupBy("location", "brand", "day").agg(
@@ -177,7 +178,7 @@ def sales_matrix(pos: DataFrame) -> DataFrame:
 def brand_review(pos: DataFrame, month: dt.date | str | None = None) -> DataFrame:
     """A brand's month against the month before and a year before."""
     lines = branded(pos).withColumn("month", month_start("sale_time"))
-    cur = F.lit(month).cast("date") if month else lines.agg(F.max("month")).scalar()
+    cur = F.lit(month).cast("date") if month else value_of(lines.agg(F.max("month")))
     periods = F.array(
         F.struct(F.lit("current").alias("period"), cur.alias("month")),
         F.struct(F.lit("previous").alias("period"), F.add_months(cur, -1).alias("month")),

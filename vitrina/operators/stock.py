@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import ratio
 from vitrina.functions.text import fold_key, size_of, upper_clean
+from vitrina.functions.values import value_of
 
 WEB_ENABLED = "SI"
 # Words in a description that mark non-merchandise rows (bags, freight, gifts).
@@ -40,7 +41,7 @@ def parse_stock(stock: DataFrame) -> DataFrame:
 def latest_snapshot(parsed: DataFrame, on_or_before: Column | None = None) -> DataFrame:
     """All rows of the latest snapshot date (optionally on or before a date)."""
     dated = parsed if on_or_before is None else parsed.filter(F.col("snapshot_date") <= on_or_before)
-    latest = dated.agg(F.max("snapshot_date")).scalar()
+    latest = value_of(dated.agg(F.max("snapshot_date")))
     return dated.filter(F.col("snapshot_date") == latest)
 
 
@@ -153,7 +154,7 @@ def segment_stock(parsed: DataFrame, month: dt.date | str | None = None,
     """Web stock per keyword segment at the latest snapshot up to the month's end."""
     segments = segments or DEFAULT_SEGMENTS
     if month is None:
-        month_end = F.last_day(parsed.agg(F.max("snapshot_date")).scalar())
+        month_end = F.last_day(value_of(parsed.agg(F.max("snapshot_date"))))
     else:
         month_end = F.last_day(F.lit(month).cast("date"))
     snap = latest_snapshot(parsed, month_end).filter("web_enabled")

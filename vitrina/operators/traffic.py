@@ -15,6 +15,7 @@ from vitrina.functions.numbers import ratio
 from vitrina.functions.periods import month_start, traffic_light
 from vitrina.functions.ranking import top_k
 from vitrina.functions.text import clean, map_text
+from vitrina.functions.values import value_of
 
 NOT_SET = "(not set)"
 DIMENSIONS = {
@@ -92,7 +93,7 @@ def site_month_summary(current: DataFrame) -> DataFrame:
 
 def channel_summary(current: DataFrame) -> DataFrame:
     """Latest month by site and channel group, with rates and shares of the site's month."""
-    latest = current.agg(F.trunc(F.max("date"), "month")).scalar()
+    latest = value_of(current.agg(F.trunc(F.max("date"), "month")))
     agg = (current.filter(month_start("date") == latest)
            .groupBy(F.col("property_name").alias("site"), "channel_group").agg(
                F.sum("sessions").alias("sessions"),
@@ -184,7 +185,7 @@ def top_campaigns(current: DataFrame, k: int = 15,
     per = current.groupBy("campaign").agg(
         F.sum("sessions").alias("sessions"), F.sum("ecommerce_purchases").alias("purchases"),
         F.sum("purchase_revenue").alias("revenue"))
-    all_sessions = current.agg(F.sum("sessions")).scalar()
+    all_sessions = value_of(current.agg(F.sum("sessions")))
     named_rows = per.filter(named)
     ranked = top_k(named_rows, [F.desc("sessions"), F.asc("campaign")], k)
     total = named_rows.agg(F.lit(0).alias("rank"), F.lit("NAMED_TOTAL").alias("campaign"),

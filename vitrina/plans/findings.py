@@ -18,6 +18,7 @@ from vitrina.functions.numbers import TAX_FACTOR, change, ratio
 from vitrina.functions.periods import as_of_or_latest, month_start
 from vitrina.functions.ranking import keep_latest
 from vitrina.functions.text import clean, upper_clean
+from vitrina.functions.values import value_of
 from vitrina.operators import delivery as D
 from vitrina.operators import merchandise as M
 from vitrina.operators import orders as O
@@ -345,7 +346,7 @@ def daily_digest(pos: DataFrame, orders: DataFrame, current_traffic: DataFrame,
         shape(UX.ux_hotspots(ux_measures), "ux", "ux_hotspot", c("site"), c("page"), c("severity"), c("risk"),
               F.coalesce(c("driver"), F.lit(""))),
         shape(T.channel_quality(current_traffic).filter(c("flag").isNotNull()).filter(
-            c("month") == current_traffic.agg(F.trunc(F.max("date"), "month")).scalar()),
+            c("month") == value_of(current_traffic.agg(F.trunc(F.max("date"), "month")))),
             "tracking", "channel_mix", c("site"), c("flag"), F.lit("medium"), c("direct_session_share"),
             c("month").cast("string")),
         shape(O.financing_decisions(orders).filter(c("decision") == "cut"), "payments", "cut_instalments",
@@ -372,7 +373,7 @@ def refresh_windows(current_traffic: DataFrame, as_of: dt.date | str | None = No
     a full one.  Range snapshots slide: each covers the ``n`` days before as_of.
     """
     end = (F.lit(as_of).cast("date") if as_of is not None
-           else F.date_add(current_traffic.agg(F.max("date")).scalar(), 1))
+           else F.date_add(value_of(current_traffic.agg(F.max("date"))), 1))
     t = current_traffic.withColumn("site", F.col("property_name"))
     prev_start = F.add_months(F.trunc(end, "month"), -1)
     prev_end = F.date_sub(F.trunc(end, "month"), 1)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import clean, warehouse_key
+from vitrina.functions.values import value_of
 from vitrina.operators import delivery as D
 from vitrina.operators import order_docs as OD
 from vitrina.operators import stock as ST
@@ -91,8 +92,8 @@ def load_pos_days(batch: DataFrame, target: str, start: dt.date | str | None = N
                   end: dt.date | str | None = None) -> DataFrame:
     """Replace the till lines of the day range [start, end] with the batch's lines of those days."""
     day = F.to_date("sale_time")
-    lo = F.lit(start).cast("date") if start else batch.agg(F.min(day)).scalar()
-    hi = F.lit(end).cast("date") if end else batch.agg(F.max(day)).scalar()
+    lo = F.lit(start).cast("date") if start else value_of(batch.agg(F.min(day)))
+    hi = F.lit(end).cast("date") if end else value_of(batch.agg(F.max(day)))
     rows = clean_text(batch).withColumn("sale_date", day).filter(F.col("sale_date").between(lo, hi))
     in_range = F.col("sale_date").between(lo, hi)
     TB.replace_scope(rows, target, in_range, ["sale_date"])

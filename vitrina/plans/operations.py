@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import TAX_FACTOR, ratio
 from vitrina.functions.periods import as_of_or_latest
+from vitrina.functions.values import value_of
 from vitrina.operators import orders as O
 from vitrina.operators import sales as S
 from vitrina.operators import traffic as T
@@ -56,7 +57,7 @@ def latest_activity_date(traffic: DataFrame, rows: DataFrame, pos: DataFrame):
     days = (traffic.select(F.col("date").alias("d"))
             .unionByName(rows.select(F.to_date("created").alias("d")))
             .unionByName(pos.filter(S.pos_site().isNotNull()).select(F.to_date("sale_time").alias("d"))))
-    return days.agg(F.max("d")).scalar()
+    return value_of(days.agg(F.max("d")))
 
 
 def operations_funnel(daily: DataFrame, start: dt.date | str | None = None,
