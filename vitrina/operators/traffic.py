@@ -214,16 +214,18 @@ def attribute(shares: DataFrame, pos: DataFrame, unattributed: str = "unattribut
     """Spread POS net per site-period over channel groups by revenue share.
 
     Site-periods with POS sales but no traffic keep their sales on one
-    ``unattributed`` row with share 1.
+    ``unattributed`` row with share 1.  One full join on the site-period does
+    both: every share row meets its period's sales, and sales without shares
+    come through alone (channel groups are never NULL on the share side).
     """
-    spread = shares.join(pos, ["site", "period"], "left").select(
-        "site", "period", "channel_group", "revenue_share", "session_share", "pos_net",
-        F.round(F.col("pos_net").cast("double") * F.col("revenue_share"), 4).alias("attributed_net"))
-    orphan = (pos.join(shares.select("site", "period").distinct(), ["site", "period"], "left_anti")
-              .select("site", "period", F.lit(unattributed).alias("channel_group"),
-                      F.lit(1.0).alias("revenue_share"), F.lit(None).cast("double").alias("session_share"),
-                      "pos_net", F.round(F.col("pos_net").cast("double"), 4).alias("attributed_net")))
-    return spread.unionByName(orphan)
+    joined = shares.join(pos, ["site", "period"], "full")
+    orphan = F.col("channel_group").isNull()
+    share = F.when(orphan, F.lit(1.0)).otherwise(F.col("revenue_share"))
+    return joined.select(
+        "site", "period", F.coalesce(F.col("channel_group"), F.lit(unattributed)).alias("channel_group"),
+        share.alias("revenue_share"),
+        F.when(orphan, F.lit(None).cast("double")).otherwise(F.col("session_share")).alias("session_share"),
+        "pos_net", F.round(F.col("pos_net").cast("double") * share, 4).alias("attributed_net"))
 
 
 def attribute_sales(current: DataFrame, pos_site_day: DataFrame) -> DataFrame:
