@@ -258,3 +258,16 @@ def test_tracking_defects_thresholds(spark):
                                        "direct_session_share double, direct_revenue_share double")
     got = sorted((r.site, r.defect, r.severity) for r in tracking_defects(cert).collect())
     assert got == [("a", "size_chart_sessions", "high"), ("b", "direct_attribution", "high")]
+
+
+def test_year_before_skips_missing_months(spark):
+    from vitrina.functions.periods import with_year_before
+    d = dt.date
+    rows = [("a", d(2024, 1, 1), 10.0), ("a", d(2024, 3, 1), 30.0), ("a", d(2025, 1, 1), 11.0),
+            ("a", d(2025, 2, 1), 12.0), ("a", d(2025, 3, 1), 33.0), ("b", d(2024, 2, 1), 5.0),
+            ("b", d(2025, 2, 1), 6.0)]
+    df = spark.createDataFrame(rows, "site string, month date, net double")
+    got = {(r.site, r.month): r.net_ly for r in with_year_before(df, ["site"], "month", {"net": "net_ly"}).collect()}
+    assert got == {("a", d(2024, 1, 1)): None, ("a", d(2024, 3, 1)): None, ("a", d(2025, 1, 1)): 10.0,
+                   ("a", d(2025, 2, 1)): None, ("a", d(2025, 3, 1)): 30.0, ("b", d(2024, 2, 1)): None,
+                   ("b", d(2025, 2, 1)): 5.0}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import col
@@ -31,3 +31,16 @@ def traffic_light(change_col: Column, base: Column, green: float = 0.05,
             .when(change_col >= green, "green")
             .when(change_col >= amber, "amber")
             .otherwise("red"))
+
+
+def with_year_before(df: DataFrame, keys: list[str], month_col: str, names: dict[str, str]) -> DataFrame:
+    """Adds each ``names`` column's value from the same month a year before (NULL when that month has no row).
+
+    ``df`` holds one row per key and month start.  A range window over a month
+    number reads the row exactly twelve months back in the same pass, where a
+    self-join would compute ``df`` twice.
+    """
+    number = F.year(month_col) * 12 + F.month(month_col)
+    w = Window.partitionBy(*keys).orderBy(number).rangeBetween(-12, -12)
+    return df.select("*", *[F.first(F.col(src)).over(w).alias(dst) for src, dst in names.items()])
+

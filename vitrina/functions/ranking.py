@@ -36,12 +36,19 @@ def first_distinct(df: DataFrame, order: list[Column], label: str, k: int,
     return top_k(best, order, k, rank_col)
 
 
-def keep_latest(df: DataFrame, by: list[str], col: str) -> DataFrame:
+def keep_latest(df: DataFrame, by: list[str], col: str | list[str]) -> DataFrame:
     """Rows whose ``col`` equals the greatest ``col`` of their group.
 
-    The maxima come from a partial aggregate (one small row per group) joined
-    back on equality, so no group's rows are ever gathered into one task the
-    way a window over the group would.
+    With several columns the order is lexicographic: the greatest first
+    column, then among those rows the greatest second, and so on.  The maxima
+    come from a partial aggregate (one small row per group; a max over a
+    struct for several columns) joined back on equality, so no group's rows
+    are ever gathered into one task the way a window over the group would.
     """
-    latest = df.groupBy(*by).agg(F.max(col).alias(col))
-    return df.join(latest, [*by, col], "left_semi")
+    cols = [col] if isinstance(col, str) else list(col)
+    if len(cols) == 1:
+        latest = df.groupBy(*by).agg(F.max(cols[0]).alias(cols[0]))
+    else:
+        top = df.groupBy(*by).agg(F.max(F.struct(*cols)).alias("_top"))
+        latest = top.select(*by, *[F.col(f"_top.{c}").alias(c) for c in cols])
+    return df.join(latest, [*by, *cols], "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import change, ratio
-from vitrina.functions.periods import as_of_or_latest, month_start
+from vitrina.functions.periods import as_of_or_latest, month_start, with_year_before
 from vitrina.functions.ranking import first_distinct, keep_latest, top_k, top_k_per
 from vitrina.functions.text import clean, is_blank, model_of, upper_clean
 from vitrina.functions.values import value_of
@@ -31,7 +31,7 @@ def latest_item_window(items: DataFrame) -> DataFrame:
     Adds ``site`` (property_name) and ``item`` (trimmed, upper-cased item id)
     and drops unset items.
     """
-    latest = keep_latest(keep_latest(items, ["property_id"], "end_date"), ["property_id"], "extracted_at")
+    latest = keep_latest(items, ["property_id"], ["end_date", "extracted_at"])
     return (latest.withColumn("site", F.col("property_name"))
             .withColumn("item", F.upper(F.trim("item_id")))
             .filter(F.col("item") != NOT_SET_ITEM))
@@ -71,8 +71,7 @@ def traffic_without_sales(items: DataFrame, pos: DataFrame, min_views: float = 2
 def conversion_shifts(items: DataFrame, drop: float = -0.15, rise: float = 0.15) -> DataFrame:
     """Cart rate of each site's two latest months (latest window of each month) compared."""
     tagged = items.withColumn("month", month_start("end_date"))
-    latest = keep_latest(keep_latest(tagged, ["property_id", "month"], "end_date"),
-                         ["property_id", "month"], "extracted_at")
+    latest = keep_latest(tagged, ["property_id", "month"], ["end_date", "extracted_at"])
     rates = latest.groupBy("property_id", "month").agg(
         F.max("property_name").alias("site"),
         (F.sum("items_added_to_cart") / F.sum("items_viewed")).alias("rate"))
@@ -274,8 +273,7 @@ def monthly_item_windows(items: DataFrame, min_days: int = 28) -> DataFrame:
     """
     long = items.filter(F.datediff("end_date", "start_date") + 1 >= min_days) \
         .withColumn("month", month_start("end_date"))
-    return keep_latest(keep_latest(long, ["property_id", "month"], "end_date"),
-                       ["property_id", "month"], "extracted_at")
+    return keep_latest(long, ["property_id", "month"], ["end_date", "extracted_at"])
 
 
 def product_funnel(items: DataFrame, current_traffic: DataFrame) -> DataFrame:
@@ -297,8 +295,7 @@ def product_funnel(items: DataFrame, current_traffic: DataFrame) -> DataFrame:
     cur = funnel.join(sessions, ["site", "month"], "full")
     measures = ["items_viewed", "items_added_to_cart", "items_purchased", "cart_rate", "purchase_rate",
                 "session_cr"]
-    ly = cur.select("site", F.add_months("month", 12).alias("month"), *[F.col(m).alias(f"{m}_ly") for m in measures])
-    joined = cur.join(ly, ["site", "month"], "left")
+    joined = with_year_before(cur, ["site"], "month", {m: f"{m}_ly" for m in measures})
     return joined.select(
         "site", "month", *measures, *[f"{m}_ly" for m in measures],
         *[change(m, f"{m}_ly", 4).alias(f"{m}_change") for m in measures],

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import change, ratio
-from vitrina.functions.periods import as_of_or_latest, month_start
+from vitrina.functions.periods import as_of_or_latest, month_start, with_year_before
 from vitrina.functions.text import clean, map_text, upper_clean
 from vitrina.functions.values import value_of
 from vitrina.operators.sites import (ECOMMERCE_LOCAL, MARKETPLACE_LOCALS, MARKETPLACE_SITE,
@@ -130,9 +130,7 @@ def sales_performance(pos: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("contribucion"), F.lit(0))).alias("contribution"),
         F.sum("cantidad").alias("units"),
         receipts().alias("receipts"))
-    last_year = monthly.select("brand", F.add_months("month", 12).alias("month"),
-                               F.col("net").alias("net_ly"), F.col("units").alias("units_ly"))
-    joined = monthly.join(last_year, ["brand", "month"], "left")
+    joined = with_year_before(monthly, ["brand"], "month", {"net": "net_ly", "units": "units_ly"})
     return joined.select(
         "brand", "month", "net", "contribution", "units", "receipts",
         ratio("contribution", "net", 4).alias("margin"),

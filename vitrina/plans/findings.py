@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import TAX_FACTOR, change, ratio
-from vitrina.functions.periods import as_of_or_latest, month_start
+from vitrina.functions.periods import as_of_or_latest, month_start, with_year_before
 from vitrina.functions.ranking import keep_latest
 from vitrina.functions.text import clean, upper_clean
 from vitrina.functions.values import value_of
@@ -74,9 +74,8 @@ def sales_metrics(pos: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("full_precio") > 0, F.col("cantidad")).otherwise(0)).alias("_priced"))
     monthly = monthly.withColumn("margin", ratio("contribution", "net")) \
         .withColumn("promo_share", ratio("_promo", "_priced")).drop("_promo", "_priced")
-    ly = monthly.select("site", F.add_months("month", 12).alias("month"), F.col("net").alias("net_ly"),
-                        F.col("margin").alias("margin_ly"))
-    return monthly.join(ly, ["site", "month"], "left").withColumn("net_change", change("net", "net_ly"))
+    monthly = with_year_before(monthly, ["site"], "month", {"net": "net_ly", "margin": "margin_ly"})
+    return monthly.withColumn("net_change", change("net", "net_ly"))
 
 
 def product_metrics(pos: DataFrame, items: DataFrame) -> DataFrame:
@@ -89,12 +88,11 @@ def product_metrics(pos: DataFrame, items: DataFrame) -> DataFrame:
     conc = ranked.groupBy("site", "month").agg(
         ratio(F.sum(F.when(F.col("_r") <= 3, F.col("u")).otherwise(0)), F.sum("u")).alias("top3_share"))
     tagged = items.withColumn("month", month_start("end_date"))
-    latest = keep_latest(keep_latest(tagged, ["property_id", "month"], "end_date"),
-                         ["property_id", "month"], "extracted_at")
+    latest = keep_latest(tagged, ["property_id", "month"], ["end_date", "extracted_at"])
     rates = latest.groupBy(F.col("property_name").alias("site"), "month").agg(
         ratio(F.sum("items_purchased"), F.sum("items_viewed")).alias("view_rate"))
-    ly = rates.select("site", F.add_months("month", 12).alias("month"), F.col("view_rate").alias("view_rate_ly"))
-    return conc.join(rates.join(ly, ["site", "month"], "left"), ["site", "month"], "full")
+    rates = with_year_before(rates, ["site"], "month", {"view_rate": "view_rate_ly"})
+    return conc.join(rates, ["site", "month"], "full")
 
 
 def order_metrics(orders: DataFrame, min_method_orders: int = 30, min_conversion: float = 0.60) -> DataFrame:
@@ -130,14 +128,14 @@ def traffic_metrics(current: DataFrame, placeholders: tuple = T.CAMPAIGN_PLACEHO
         cr_of("paid social").alias("social_cr"), cr_of("paid search").alias("search_cr"),
         ratio(F.sum(F.when(~F.lower(F.trim("campaign")).isin(*placeholders), F.col("sessions")).otherwise(0.0)),
               F.sum("sessions")).alias("named_share"))
-    ly = base.select("site", F.add_months("month", 12).alias("month"), F.col("bounce").alias("bounce_ly"))
     named = t.filter(~F.lower(F.trim("campaign")).isin(*placeholders)).groupBy("site", "month", "campaign").agg(
         F.sum("sessions").alias("s"), F.sum("ecommerce_purchases").alias("p"))
     top = named.withColumn("_r", F.row_number().over(
         Window.partitionBy("site", "month").orderBy(F.desc("s"), F.asc("campaign")))).filter("_r = 1") \
         .select("site", "month", F.col("s").alias("top_campaign_sessions"),
                 ratio("p", "s").alias("top_campaign_cr"))
-    return base.join(ly, ["site", "month"], "left").join(top, ["site", "month"], "left")
+    base = with_year_before(base, ["site"], "month", {"bounce": "bounce_ly"})
+    return base.join(top, ["site", "month"], "left")
 
 
 def stock_metrics(parsed_stock: DataFrame, sales: DataFrame, site_brands: dict | None = None) -> DataFrame:
