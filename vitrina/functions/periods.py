@@ -44,3 +44,14 @@ def with_year_before(df: DataFrame, keys: list[str], month_col: str, names: dict
     w = Window.partitionBy(*keys).orderBy(number).rangeBetween(-12, -12)
     return df.select("*", *[F.first(F.col(src)).over(w).alias(dst) for src, dst in names.items()])
 
+
+def on_days(ts_col: str, first: Column, last: Column) -> Column:
+    """``ts_col`` (a timestamp without zone) falls on the days ``first``..``last``.
+
+    Written as a range on the raw column, so with constant bounds the Parquet
+    scan skips row groups outside the days instead of reading every row and
+    testing its date.
+    """
+    return ((F.col(ts_col) >= first.cast("timestamp_ntz"))
+            & (F.col(ts_col) < F.date_add(last, 1).cast("timestamp_ntz")))
+

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import change, ratio
-from vitrina.functions.periods import as_of_or_latest, month_start, with_year_before
+from vitrina.functions.periods import as_of_or_latest, month_start, on_days, with_year_before
 from vitrina.functions.ranking import first_distinct, keep_latest, top_k, top_k_per
 from vitrina.functions.text import clean, is_blank, model_of, upper_clean
 from vitrina.functions.values import value_of
@@ -194,7 +194,7 @@ def clearance_candidates(parsed_stock: DataFrame, pos: DataFrame, min_web: float
     """Models with web stock and no net units sold anywhere in the latest sales month."""
     web = ST.web_units_latest(parsed_stock).filter(F.col("web_units") >= min_web)
     last_month = value_of(pos.agg(F.trunc(F.max("sale_time"), "month")))
-    sold = (pos.filter(month_start("sale_time") == last_month)
+    sold = (pos.filter(on_days("sale_time", last_month, F.last_day(last_month)))
             .groupBy(F.trim("codcolor").alias("model")).agg(F.sum("cantidad").alias("u"))
             .filter(F.col("u") != 0).select("model"))
     cand = web.join(sold, "model", "left_anti")
@@ -222,7 +222,7 @@ def recent_best_sellers(pos: DataFrame, parsed_stock: DataFrame, as_of: dt.date
     """Top models by units over the last four weeks per brand, with margin and web stock."""
     day = F.to_date("sale_time")
     end = as_of_or_latest(pos, day, as_of)
-    lines = S.branded(S.online(pos)).filter((day > F.date_sub(end, days)) & (day <= end))
+    lines = S.branded(S.online(pos)).filter(on_days("sale_time", F.date_sub(end, days - 1), end))
     per = lines.groupBy("brand", F.trim("codcolor").alias("model")).agg(
         F.sum("cantidad").alias("units"), F.sum("total_neto").alias("net"),
         F.sum(F.coalesce(F.col("contribucion"), F.lit(0))).alias("_c"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import change, ratio
-from vitrina.functions.periods import as_of_or_latest, month_start, with_year_before
+from vitrina.functions.periods import as_of_or_latest, month_start, on_days, with_year_before
 from vitrina.functions.text import clean, map_text, upper_clean
 from vitrina.functions.values import value_of
 from vitrina.operators.sites import (ECOMMERCE_LOCAL, MARKETPLACE_LOCALS, MARKETPLACE_SITE,
@@ -146,11 +146,11 @@ def sales_matrix(pos: DataFrame) -> DataFrame:
     to the latest sale date (a bounded calendar of at most 31 days), zero
     where nothing sold.  NULL brands are kept.
     """
-    lines = pos.select(location().alias("location"), upper_clean("marca").alias("brand"),
+    lines = pos.select(location().alias("location"), upper_clean("marca").alias("brand"), "sale_time",
                        F.to_date("sale_time").alias("day"), "total_neto", "cantidad", "contribucion")
     last_day = value_of(pos.agg(F.max(F.to_date("sale_time"))))
     first_day = F.trunc(last_day, "month")
-    month = lines.filter((F.col("day") >= first_day) & (F.col("day") <= last_day))
+    month = lines.filter(on_days("sale_time", first_day, last_day))
     daily = month.groupBy("location", "brand", "day").agg(
         F.sum("total_neto").alias("net"), F.sum("cantidad").alias("units"),
         F.sum(F.coalesce(F.col("contribucion"), F.lit(0))).alias("contribution"))
@@ -202,7 +202,8 @@ def weekly_sales_alerts(pos: DataFrame, as_of: dt.date | str | None = None,
     """Last 8 dates (including as-of) against the 7 before, per online channel."""
     day = F.to_date("sale_time")
     end = as_of_or_latest(pos, day, as_of)
-    lines = online(pos).select(location().alias("channel"), day.alias("day"), "total_neto")
+    lines = online(pos).filter(on_days("sale_time", F.date_sub(end, 14), end)) \
+        .select(location().alias("channel"), day.alias("day"), "total_neto")
     cur = (F.col("day") >= F.date_sub(end, 7)) & (F.col("day") <= end)
     prev = (F.col("day") >= F.date_sub(end, 14)) & (F.col("day") <= F.date_sub(end, 8))
     agg = lines.filter(cur | prev).groupBy("channel").agg(

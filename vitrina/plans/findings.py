@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import TAX_FACTOR, change, ratio
-from vitrina.functions.periods import as_of_or_latest, month_start, with_year_before
+from vitrina.functions.periods import as_of_or_latest, month_start, on_days, with_year_before
 from vitrina.functions.ranking import keep_latest
 from vitrina.functions.text import clean, upper_clean
 from vitrina.functions.values import value_of
@@ -173,7 +173,7 @@ def sales_trend(pos: DataFrame, current_traffic: DataFrame, months: int = 3,
     lines = S.online(pos).withColumn("site", _site_of_pos()).filter(F.col("site").isNotNull())
     end = F.trunc(as_of_or_latest(pos, F.to_date("sale_time"), as_of), "month")
     start = F.add_months(end, -(months - 1))
-    sales = lines.filter(month_start("sale_time").between(start, end)).groupBy("site", month_start("sale_time").alias("month")) \
+    sales = lines.filter(on_days("sale_time", start, F.last_day(end))).groupBy("site", month_start("sale_time").alias("month")) \
         .agg(F.sum("total_neto").cast("double").alias("net"),
              F.sum(F.coalesce("contribucion", F.lit(0))).cast("double").alias("_c"))
     traffic = current_traffic.filter(month_start("date").between(start, end)).groupBy(
