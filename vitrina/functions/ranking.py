@@ -52,3 +52,4 @@ def keep_latest(df: DataFrame, by: list[str], col: str | list[str]) -> DataFrame
         top = df.groupBy(*by).agg(F.max(F.struct(*cols)).alias("_top"))
         latest = top.select(*by, *[F.col(f"_top.{c}").alias(c) for c in cols])
     return df.join(latest, [*by, *cols], "left_semi")
+

@@ -1,9 +1,10 @@
 """Order analytics over warehouse-level order rows.
 
 The chain current rows -> lines -> orders is the certified order grain.
-``current_order_rows`` hash-partitions by order id once; the dedupe window,
-the line collapse and the order collapse all reuse that partitioning, so the
-whole chain costs a single shuffle of the rows.  Every downstream job works on
+``current_order_rows`` keeps the latest version of each row with a window
+whose partial limit runs before the shuffle, so copies never pile up in one
+task; lines and orders are then partial aggregates, each shuffling only
+pre-collapsed rows.  Every downstream job works on
 the (much smaller) order grain.
 """
 
@@ -39,12 +40,16 @@ PENDING_STATUSES = ("pending", "payment_review", "holded")
 
 
 def current_order_rows(rows: DataFrame) -> DataFrame:
-    """Current state of each (id, sku, source_id): greatest updated, then _ingested_at."""
+    """Current state of each (id, sku, source_id): greatest updated, then _ingested_at.
+
+    The first-row-per-key window is planned with a partial limit before its
+    shuffle, so each map task keeps only its best version of a key: a row sent
+    many times costs no more shuffle than one copy, and no task gathers a
+    hot key's copies.
+    """
     w = Window.partitionBy(*ROW_KEY).orderBy(F.col("updated").desc_nulls_last(),
                                              F.col("_ingested_at").desc_nulls_last())
-    return (rows.repartition("id")
-            .withColumn("_rn", F.row_number().over(w))
-            .filter("_rn = 1").drop("_rn"))
+    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def order_lines(current: DataFrame) -> DataFrame:
