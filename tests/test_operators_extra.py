@@ -1,4 +1,4 @@
-"""Operators whose inputs the shared tables do not carry, tested on rows made up for each test."""
+"""Operators whose inputs the shared tables do not carry, tested on rows made up for each test, and table readers."""
 
 import datetime as dt
 import json
@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from vitrina.operators import audits as A
 from vitrina.operators import quality as Q
 from vitrina.operators import search as SE
@@ -173,3 +174,32 @@ def test_distinct_targets_grid(spark):
     from vitrina.operators import ux as UX
     df = spark.createDataFrame([(" shop ", " /a "), ("shop", "/a"), ("shop", " ")], "site string, url string")
     assert UX.distinct_targets(df).count() == 2
+
+
+def test_scope_orders_filters(spark):
+    from vitrina.operators.orders import scope_orders
+    rows = [("1", "kestrel_pe", dt.datetime(2025, 1, 10, 9), True), ("2", "kestrel_pe", dt.datetime(2025, 3, 1, 9), False),
+            ("3", "kestrel_cl", dt.datetime(2025, 3, 2, 9), True), ("4", "morrow_pe", dt.datetime(2025, 3, 3, 9), True),
+            ("5", None, dt.datetime(2025, 3, 3, 9), True)]
+    orders = spark.createDataFrame(rows, "id string, site string, created timestamp_ntz, paid boolean")
+
+    def ids(df):
+        return sorted(r.id for r in df.collect())
+
+    assert ids(scope_orders(orders, since="2025-02-01")) == ["2", "3", "4", "5"]
+    assert ids(scope_orders(orders, exclude=["_CL"], paid_only=True)) == ["1", "4", "5"]
+    assert ids(scope_orders(orders, sites=["KESTREL_PE"])) == ["1", "2"]
+    assert ids(scope_orders(orders, days=2)) == ["3", "4", "5"]
+
+
+def test_read_table_range_pushes_day_bounds(spark):
+    from vitrina.sources.tables import read_table, read_table_range
+    folder = data_dir()
+    got = read_table_range(spark, folder, "pos_lines", "sale_time", "2025-03-01", "2025-03-31")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(sale_time" in plan
+    every = read_table(spark, folder, "pos_lines")
+    day = F.to_date("sale_time")
+    assert got.count() == every.filter((day >= "2025-03-01") & (day <= "2025-03-31")).count()
+    one = read_table_range(spark, folder, "traffic_daily", "date", "2025-03-05")
+    assert one.count() == read_table(spark, folder, "traffic_daily").filter(F.col("date") == "2025-03-05").count()

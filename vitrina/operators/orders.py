@@ -415,3 +415,27 @@ def width_profile(rows: DataFrame, widths: dict[str, int] | None = None,
                         F.col(f"{c}__example").alias("example_id"),
                         F.col(f"{c}__over").alias("over_limit")) for c in text_cols]
     return one.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+
+
+def scope_orders(orders: DataFrame, since: dt.date | str | None = None, sites: list[str] | None = None,
+                 exclude: list[str] | None = None, paid_only: bool = False, days: int | None = None,
+                 as_of: dt.date | str | None = None) -> DataFrame:
+    """Orders a report may trust: created on or after ``since`` (the trust cut-off), on the listed
+    sites and not on excluded ones (compared case-insensitively as substrings, e.g. a country
+    name), paid only if asked, and within the trailing ``days`` up to ``as_of`` (default: the
+    latest order date)."""
+    cond = F.lit(True)
+    day = F.to_date("created")
+    if since is not None:
+        cond = cond & (day >= F.lit(since).cast("date"))
+    site = F.lower(F.col("site"))
+    if sites:
+        cond = cond & site.isin(*[s.lower() for s in sites])
+    for word in exclude or []:
+        cond = cond & ~F.coalesce(site.contains(word.lower()), F.lit(False))
+    if paid_only:
+        cond = cond & F.col("paid")
+    scoped = orders.filter(cond)
+    if days is not None:
+        scoped = scoped.filter(_window_days(scoped, as_of, days))
+    return scoped

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrina import schemas
+from vitrina.functions.periods import on_days
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +17,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(" ".join(ddl.split())).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_table_range(spark: SparkSession, folder: str, name: str, col: str, start: dt.date | str,
+                     end: dt.date | str | None = None) -> DataFrame:
+    """Rows of a table on the days ``start``..``end`` of ``col``, or on the single day ``start``.
+
+    A timestamp column is filtered as the half-open range [start, end + 1 day)
+    and a date column by its bounds, so the Parquet scan skips other row groups.
+    """
+    df = read_table(spark, folder, name)
+    lo = F.lit(start).cast("date")
+    hi = F.lit(end if end is not None else start).cast("date")
+    if dict(df.dtypes)[col].startswith("timestamp"):
+        return df.filter(on_days(col, lo, hi))
+    return df.filter(F.col(col).between(lo, hi))
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, folder).order_rows``."""
 
