@@ -192,9 +192,11 @@ def site_month_metrics(pos: DataFrame, orders: DataFrame, current_traffic: DataF
 
     The order table (one row per order, built by a full shuffle of the order
     rows) feeds three order sections, so it is materialised once in the shared
-    folder instead of being rebuilt by each.
+    folder instead of being rebuilt by each; the site-month sales table feeds
+    the sales and stock sections and is written once too, so the till lines
+    are not re-scanned for the stock section's months and sites.
     """
-    sales = sales_metrics(pos)
+    sales = materialize(sales_metrics(pos), "scorecard_sales")
     parts = [sales, order_metrics(materialize(orders, "scorecard_orders")), traffic_metrics(current_traffic), product_metrics(pos, items),
              stock_metrics(parsed_stock, sales)]
     out = parts[0]
