@@ -271,3 +271,15 @@ def test_year_before_skips_missing_months(spark):
     assert got == {("a", d(2024, 1, 1)): None, ("a", d(2024, 3, 1)): None, ("a", d(2025, 1, 1)): 10.0,
                    ("a", d(2025, 2, 1)): None, ("a", d(2025, 3, 1)): 30.0, ("b", d(2024, 2, 1)): None,
                    ("b", d(2025, 2, 1)): 5.0}
+
+
+def test_value_of_keeps_type_and_handles_empty_input(spark):
+    from vitrina.functions.values import value_of
+    empty = spark.createDataFrame([], "d date, n long")
+    latest = value_of(empty.agg(F.max("d")))
+    assert spark.range(1).select(latest.alias("v")).schema["v"].dataType.simpleString() == "date"
+    assert spark.range(1).select(latest.alias("v")).first().v is None
+    both = value_of(spark.createDataFrame([(dt.date(2025, 1, 2), 3)], "d date, n long")
+                    .agg(F.struct(F.max("d").alias("d"), F.sum("n").alias("n"))))
+    row = spark.range(1).select(both["d"].alias("d"), both["n"].alias("n")).first()
+    assert (row.d, row.n) == (dt.date(2025, 1, 2), 3)
