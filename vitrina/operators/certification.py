@@ -55,7 +55,7 @@ def tracking_defects(certification: DataFrame, min_size_chart_sessions: float =
                      direct_revenue: float = 0.35) -> DataFrame:
     """High-severity tracking defects: size-chart pages drawing too many sessions, or an anomalous Direct share.
 
-    The Direct check only applies to sites with enough page sessions to judge.
+    The Direct check only applies to sites with enough page sessions for the shares to mean something.
     One row per site and defect.
     """
     c = F.col
