@@ -50,9 +50,9 @@ def current_traffic(traffic: DataFrame) -> DataFrame:
 
     Rows of that extraction are summed with NULL as 0; property_name is the
     latest non-blank value seen for the key.  The window and the aggregate
-    share one hash partitioning on the key.  A key repeats only once per
-    extraction run, so a window partition never holds more rows than there
-    are runs, however large the table grows.
+    share one hash partitioning on the key.  A key's rows come only from the
+    runs that extracted its day (a few rows each), so a window partition stays
+    small however large the table grows.
     """
     dims = [F.coalesce(clean(src), F.lit(NOT_SET)).alias(name) for name, src in DIMENSIONS.items()]
     t = traffic.select("property_id", "date", *dims, clean("property_name").alias("_name"),
