@@ -22,6 +22,15 @@ from vitrina.functions.text import clean, is_blank, map_text, strip_leading_zero
 from vitrina.operators.sites import SITE_BY_STORE_ID
 
 ROW_KEY = ["id", "sku", "source_id"]
+# Versions of a row tied on updated and _ingested_at are ordered by these columns in turn, greatest
+# first with NULL last, so the kept version never depends on how the rows were split into tasks.
+ROW_TIE_BREAK = ["order_id", "customer_id", "store_id", "cuotas", "pago_confirmado", "created", "invoice_date",
+                 "purchaseorigin_created_at", "qty_ordered", "qty_confirmed", "original_price", "price", "row_total",
+                 "total_shipping_charges", "coupon_discount", "price_discount", "grand_total_item", "payment_value",
+                 "grand_total_purchased", "order_state", "order_status", "store_name",
+                 "shipping_and_handling_information", "courrier", "departamento", "provincia", "distrito", "promo_id",
+                 "coupon_code", "payment_method", "saleschannel", "product_name", "utm_source", "utm_medium",
+                 "utm_campaign"]
 
 STATUS_GROUPS = {
     "canceled": "cancelled",
@@ -40,15 +49,16 @@ PENDING_STATUSES = ("pending", "payment_review", "holded")
 
 
 def current_order_rows(rows: DataFrame) -> DataFrame:
-    """Current state of each (id, sku, source_id): greatest updated, then _ingested_at.
+    """Current state of each (id, sku, source_id): greatest updated, then _ingested_at, then ``ROW_TIE_BREAK``.
 
     The first-row-per-key window is planned with a partial limit before its
     shuffle, so each map task keeps only its best version of a key: a row sent
     many times costs no more shuffle than one copy, and no task gathers a
     hot key's copies.
     """
+    ties = [F.col(c).desc_nulls_last() for c in ROW_TIE_BREAK if c in rows.columns]
     w = Window.partitionBy(*ROW_KEY).orderBy(F.col("updated").desc_nulls_last(),
-                                             F.col("_ingested_at").desc_nulls_last())
+                                             F.col("_ingested_at").desc_nulls_last(), *ties)
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 

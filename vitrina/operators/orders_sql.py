@@ -6,11 +6,17 @@ different from the Spark one (order headers come straight from the current
 rows instead of from the line grain), so agreement is a real check.
 """
 
+from vitrina.operators.orders import ROW_TIE_BREAK
+
+# Latest version of an order row first; ties broken by every other column, greatest first, NULL last.
+ROW_VERSION_ORDER = ", ".join(["updated DESC NULLS LAST", "_ingested_at DESC NULLS LAST"]
+                              + [f"{c} DESC NULLS LAST" for c in ROW_TIE_BREAK])
+
 CURRENT_ORDERS_CTE = """
 WITH cur AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id, sku, source_id
-                                     ORDER BY updated DESC NULLS LAST, _ingested_at DESC NULLS LAST) AS rn
+                                     ORDER BY """ + ROW_VERSION_ORDER + """) AS rn
         FROM order_rows) WHERE rn = 1
 ),
 lines AS (
@@ -44,7 +50,7 @@ ORDER_LINES_SQL = """
 WITH cur AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id, sku, source_id
-                                     ORDER BY updated DESC NULLS LAST, _ingested_at DESC NULLS LAST) AS rn
+                                     ORDER BY """ + ROW_VERSION_ORDER + """) AS rn
         FROM order_rows) WHERE rn = 1
 )
 SELECT id, sku, max(trim(store_name)) AS site, min(created) AS created, max(qty_ordered) AS qty_ordered,
@@ -64,7 +70,7 @@ CLASSIFY_ORDERS_SQL = """
 WITH cur AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id, sku, source_id
-                                     ORDER BY updated DESC NULLS LAST, _ingested_at DESC NULLS LAST) AS rn
+                                     ORDER BY """ + ROW_VERSION_ORDER + """) AS rn
         FROM order_rows) WHERE rn = 1
 ),
 o AS (SELECT id, max(store_id) AS store_id, max(lower(trim(order_status))) AS order_status
@@ -228,7 +234,7 @@ ORDER_EXPORT_SQL = """
 WITH cur AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id, sku, source_id
-                                     ORDER BY updated DESC NULLS LAST, _ingested_at DESC NULLS LAST) AS rn
+                                     ORDER BY """ + ROW_VERSION_ORDER + """) AS rn
         FROM order_rows) WHERE rn = 1
 ),
 l AS (SELECT *, CAST(timezone('America/Lima', timezone('UTC', created)) AS DATE) AS local_date FROM cur)

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the traffic and item-funnel reports, used to test the Spark jobs."""
 
+from vitrina.operators.orders_sql import ROW_VERSION_ORDER
 from vitrina.plans.operations_sql import CURRENT_TRAFFIC_CTES, POS_SITE_EXPR
 
 TRAFFIC = "WITH " + CURRENT_TRAFFIC_CTES
@@ -176,7 +177,7 @@ BEST_SELLERS_SQL = """
 WITH cur AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY id, sku, source_id
-                                     ORDER BY updated DESC NULLS LAST, _ingested_at DESC NULLS LAST) AS rn
+                                     ORDER BY """ + ROW_VERSION_ORDER + """) AS rn
         FROM order_rows) WHERE rn = 1
 ),
 lines AS (SELECT id, sku, max(qty_ordered) AS q, max(row_total) AS rt, coalesce(bool_or(pago_confirmado), false) AS paid
