@@ -23,12 +23,21 @@ def spark():
     yield s
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(folder: str):
+    """A DuckDB connection with every table of ``folder`` registered as a view under its own name."""
     import duckdb
     con = duckdb.connect()
-    folder = data_dir()
     for f in os.listdir(folder):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    return duck_over(data_dir())
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    return duck_over(data_dir("odd"))

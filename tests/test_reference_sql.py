@@ -1,4 +1,4 @@
-"""Each job against its reference SQL at sf0.01."""
+"""Each job against its reference SQL, at sf0.01 and on the small tables with odd rows."""
 
 import pytest
 
@@ -101,3 +101,14 @@ def test_job_matches_reference_sql(name, spark, duck):
     reference = duck.sql(sql).columns
     cols = [c for c in df.columns if c in reference]
     assert_same(rows_of_spark(df, cols), rows_of_duck(duck, sql, cols), cols)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(name, spark, duck_odd):
+    """The same comparison on the small tables with NULLs, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    df = job(spark, data_dir("odd"))
+    reference = duck_odd.sql(sql).columns
+    cols = [c for c in df.columns if c in reference]
+    assert_same(rows_of_spark(df, cols), rows_of_duck(duck_odd, sql, cols), cols)
+
