@@ -43,7 +43,7 @@ def _link_sizes(size: np.ndarray) -> np.ndarray:
 
 def text_classes(docs: DataFrame) -> DataFrame:
     """One row per different text: its class (a 64-bit hash) and one document that holds it."""
-    return docs.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    return docs.groupBy("class").agg(F.max("class").alias("held"), F.min("doc_id").alias("doc_id")).drop("class")
 
 
 def shared_sets(docs: DataFrame) -> DataFrame:
@@ -51,13 +51,16 @@ def shared_sets(docs: DataFrame) -> DataFrame:
     shards = tallies.shard_count(docs)
     buckets = 2 * shards
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard")
-    holders = text_classes(docs).select(shard, "class", "doc_id")
+    holders = text_classes(docs).select(shard, "held", "doc_id")
     docs = docs.select(shard, "class", "doc_id", "text")
 
+    nothing = pa.table({"class": pa.array([], pa.int64()), "n_shingles": pa.array([], pa.int64()),
+                        "keys": pa.array([], pa.binary()), "prefix": pa.array([], pa.list_(pa.int64()))})
+
     def sets(table: pa.Table, chosen: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Classes of which this shard has the chosen document, their shingles and set sizes."""
         ids = np.stack([table[c].to_numpy() for c in ("class", "doc_id")], axis=1)
-        wanted = set(map(tuple, np.stack([chosen[c].to_numpy() for c in ("class", "doc_id")], axis=1).tolist()))
+        wanted = set(map(tuple, np.stack([chosen[c].to_numpy() for c in ("held", "doc_id")], axis=1).tolist()))
         rows = []
         for i, key in enumerate(map(tuple, ids.tolist())):
             if key in wanted:
@@ -69,10 +72,14 @@ def shared_sets(docs: DataFrame) -> DataFrame:
         return ids[rows, 0], keys, sizes
 
     def ask(key: tuple, table: pa.Table, chosen: pa.Table) -> pa.Table:
+        if not chosen.num_rows:  # this shard has copies only
+            return tallies.requests(0, np.zeros(0, dtype=np.uint64), np.zeros(0), buckets, KEY_BYTES)
         distinct, counts, _ = tallies.tally(sets(table, chosen)[1])
         return tallies.requests(key[0].as_py(), distinct, counts, buckets, KEY_BYTES)
 
     def use(table: pa.Table, replies: pa.Table) -> pa.Table:
+        if not replies.num_rows:
+            return nothing
         is_reply = pc.is_valid(replies["totals"])
         classes, keys, sizes = sets(table, replies.filter(pc.invert(is_reply)))
         holders_of = tallies.totals_of(replies.filter(is_reply))[tallies.tally(keys)[2]]
@@ -93,10 +100,10 @@ def shared_sets(docs: DataFrame) -> DataFrame:
                          "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
 
     asked = docs.groupBy("shard").cogroup(holders.groupBy("shard")).applyInArrow(ask, tallies.REQUEST)
-    replies = tallies.answered(asked, KEY_BYTES).select("shard", "bucket", "totals", F.lit(None).cast("long").alias("class"),
+    replies = tallies.answered(asked, KEY_BYTES).select("shard", "bucket", "totals", F.lit(None).cast("long").alias("held"),
                                                         F.lit(None).cast("long").alias("doc_id"))
     told = replies.unionByName(holders.select("shard", F.lit(None).cast("long").alias("bucket"),
-                                              F.lit(None).cast("binary").alias("totals"), "class", "doc_id"))
+                                              F.lit(None).cast("binary").alias("totals"), "held", "doc_id"))
     return docs.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(use, SETS)
 
 
