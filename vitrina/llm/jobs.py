@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import language_model, set_join
+from vitrina.llm import contamination, language_id, language_model, set_join, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,21 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and group of near copies."""
     return set_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items."""
+    found = contamination.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return contamination.digest(found)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four of five folds of the labels."""
+    held_out = fold("doc_id", 5) == 0
+    scored = toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"), held_out)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four of five folds."""
+    return language_id.identify_languages(table(spark, folder, "documents"), fold("doc_id", 5) == 0)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm import tallies
-from vitrina.llm.storage import written
+from vitrina.llm.storage import each_batch, written
 from vitrina.llm.words import mix, word_keys
 
 KEY_BYTES = 6
@@ -118,7 +118,7 @@ def mixture_weights(counts: DataFrame, tokens: int, vocabulary: int, rounds: int
         cells, n = np.unique((_context_class(contexts - 1) * width + place[0]) * width + place[1], return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n.astype(np.int64))], ["cell", "n"])
 
-    rows = (counts.filter(~F.col("held_out")).mapInArrow(tallies.each_batch(grid), "cell long, n long")
+    rows = (counts.filter(~F.col("held_out")).mapInArrow(each_batch(grid), "cell long, n long")
             .groupBy("cell").agg(F.sum("n").alias("n")).collect())
     weights = np.tile([0.1, 0.4, 0.5], (CONTEXT_CLASSES, 1))
     if not rows:
@@ -150,8 +150,6 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     weights = mixture_weights(counts, tokens, vocabulary)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not batch.num_rows:
-            return pa.RecordBatch.from_pylist([], schema=schema)
         words, pairs, contexts, starts = _unpacked(batch)
         mixed = weights[_context_class(contexts)]
         likely = (mixed[:, 0] / (vocabulary + 1) + mixed[:, 1] * words / max(tokens, 1)
@@ -166,4 +164,4 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
                         ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()),
                         ("score", pa.float64())])
-    return counts.mapInArrow(tallies.each_batch(score), SCORES)
+    return counts.mapInArrow(each_batch(score), SCORES)

@@ -13,7 +13,7 @@ count as one: with six bytes and a million keys in a bucket that meets one key i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -89,11 +89,3 @@ def totals_of(replies: pa.Table) -> np.ndarray:
         return np.zeros(0, dtype=np.int32)
     parts = replies["totals"].to_pylist()
     return np.concatenate([np.frombuffer(parts[i], dtype="<i4") for i in np.argsort(replies["bucket"].to_numpy())])
-
-
-def each_batch(function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Lifts a function of one Arrow batch to ``mapInArrow``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield function(batch)
-    return run

@@ -72,8 +72,12 @@ def _blocks(starts: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_keys(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every word of every text, in order, and how many words each text has."""
+def word_keys(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE,
+              stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every word of every text, in order, and how many words each text has.
+
+    With ``stem``, only a word's first so many bytes count.
+    """
     raw, starts = text_buffers(texts)
     keys, counts = [], []
     for first, last in _blocks(starts):
@@ -90,11 +94,13 @@ def word_keys(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.n
         opens[cuts] = True
         closes[cuts] = True
         begin, end = np.flatnonzero(opens), np.flatnonzero(closes)
+        counts.append(np.diff(np.searchsorted(begin, bounds)))
+        if stem:
+            end = np.minimum(end, begin + stem)
         up, down = _power_tables(len(part))
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(_CODE[part] * up[:len(part)], out=sums[1:])
         keys.append(mix((sums[end] - sums[begin]) * down[begin]))
-        counts.append(np.diff(np.searchsorted(begin, bounds)))
     if not keys:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     return np.concatenate(keys), np.concatenate(counts)
@@ -133,3 +139,13 @@ def shingle_sets(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.
     fresh[(stops - sizes)[sizes > 0]] = True
     running = np.concatenate(([0], np.cumsum(fresh)))
     return out[fresh], running[stops] - running[stops - sizes]
+
+
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of text each, so that working arrays stay small."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths) // size
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [batch.num_rows]))
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        if b > a:
+            yield batch.slice(a, b - a)
