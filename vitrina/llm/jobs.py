@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import contamination, language_id, language_model, set_join, toxicity
+from vitrina.llm import byte_pairs, contamination, language_id, language_model, set_join, token_files, toxicity
+from vitrina.llm.storage import each_batch
+from vitrina.session import work_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +49,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from four of five folds."""
     return language_id.identify_languages(table(spark, folder, "documents"), fold("doc_id", 5) == 0)
+
+
+def _checksums(batch: pa.RecordBatch) -> pa.RecordBatch:
+    sums = pa.array([zlib.crc32(ids) for ids in batch.column("ids").to_pylist()], pa.int64())
+    return pa.RecordBatch.from_arrays([*batch.columns[:3], sums], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+
+def token_file_digest(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes every document's token ids to a Huffman-coded file, reads it back and sums up each document's ids."""
+    path = work_path(spark, "token-file")
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_file(table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    read = token_files.read_token_file(spark, path)
+    return read.mapInArrow(each_batch(_checksums), "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encodes every document and decodes it again, with digests of ids and bytes."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(table(spark, folder, "documents"), ranks)
+    return byte_pairs.decode_ids(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
