@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import byte_pairs, contamination, language_id, language_model, set_join, token_files, toxicity
+from vitrina.llm import (byte_pairs, contamination, language_id, language_model, licences, nearest, set_join,
+                         token_files, toxicity)
+from vitrina.llm import personal_data as personal_data_spans
 from vitrina.llm.storage import each_batch
 from vitrina.session import work_path
 
@@ -71,3 +73,18 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
     encoded = byte_pairs.encode_texts(table(spark, folder, "documents"), ranks)
     return byte_pairs.decode_ids(encoded, ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_spans.digest(personal_data_spans.find_personal_data(table(spark, folder, "documents")))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licences.digest(licences.find_licences(table(spark, folder, "documents")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest.nearest_vectors(table(spark, folder, "embeddings"), F.col("id") % 100 == 0, k=10)

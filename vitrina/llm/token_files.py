@@ -11,8 +11,10 @@ on all checkpoints of a block at once.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +26,27 @@ from vitrina.llm.storage import each_batch, written
 MAX_BITS = 16
 CHECKPOINT = 256
 BLOCK_IDS = 1 << 19
-CACHED_PIECES = 500_000
+CACHED_PIECES = 800_000
 BLOCKS = ("part int, block int, doc_ids array<long>, sizes array<int>, checkpoints array<int>, "
           "n_tokens long, bits binary")
 
 
-class PieceTokenizer:
-    """Encodes whole texts, remembering the ids of pieces that return.
+#: Places where byte-level BPE always starts a new pre-token: white space after other characters, and a comma or full
+#: stop after a Latin letter or digit.
+CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=[0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])(?=[,.])")
+#: What makes a comma, full stop, space or line end no such place.
+UNSURE = re.compile(r"\s[ \n]|[^0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F][,.]|^[ \n,.]|\0")
+
+
+def pieces(text: str) -> list[str]:
+    """Cuts a text where its ids can be cut; most texts need no search for the places."""
+    if UNSURE.search(text):
+        return CUT.split(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").replace(",", "\0,").replace(".", "\0.").split("\0")
 
-    A text is cut before each space that follows a non-space character.  Byte-level
-    BPE never merges across such a place, so the pieces' ids joined are the text's.
-    """
+
+class PieceTokenizer:
+    """Encodes whole texts, remembering the ids of pieces that return."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -42,29 +54,22 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
-        self.open: set[str] = set()  # pieces after which a cut is not safe
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > CACHED_PIECES:
-            self.known.clear()
-            self.open.clear()
-        new = [p for p in pieces if p not in self.known]
-        for piece, done in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(done.ids, dtype="<u4").tobytes()
-            if piece[-1:].isspace():
-                self.open.add(piece)
+    def _learn(self, new: list[str]) -> None:
+        for i in range(0, len(new), 4096):
+            part = new[i:i + 4096]
+            for piece, done in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[piece] = np.array(done.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        cut = [(t or "").replace(" ", "\0 ").split("\0") for t in texts]
-        self._learn(set().union(*cut) if cut else set())
-        out = []
-        for text, pieces in zip(texts, cut):
-            if self.open.isdisjoint(pieces[:-1]) and "\0" not in (text or ""):
-                out.append(b"".join(map(self.known.__getitem__, pieces)))
-            else:
-                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes())
-        return out
+        cut = [pieces(text or "") for text in texts]
+        new = {piece for own in cut for piece in filterfalse(self.known.__contains__, own)}
+        if len(self.known) + len(new) > CACHED_PIECES:
+            self.known.clear()
+            new = set().union(*cut)
+        self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, own)) for own in cut]
 
 
 @lru_cache(maxsize=1)
