@@ -22,6 +22,8 @@ from vitrina.llm.storage import each_batch, written
 from vitrina.llm.words import mix, word_keys
 
 KEY_BYTES = 6
+#: Larger shards repeat fewer word pairs between them, so less is exchanged.
+SHARD_BYTES = 14 << 20
 END = np.uint64(0xE17D)
 COUNTS = "doc_id long, held_out boolean, word_counts binary, pair_counts binary, vocabulary long"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -60,8 +62,8 @@ def corpus_counts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Per text, the training counts of each of its tokens and token pairs, in order."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    shards = tallies.shard_count(docs)
-    buckets = 2 * shards
+    shards = tallies.shard_count(docs, shard_bytes=SHARD_BYTES)
+    buckets = 4 * shards
     docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:

@@ -25,10 +25,10 @@ REQUEST = "shard long, bucket long, keys binary, counts binary"
 REPLY = "shard long, bucket long, totals binary, first_seen long"
 
 
-def shard_count(docs: DataFrame, text: str = "text") -> int:
-    """How many shards give each about SHARD_BYTES of text; it grows with the corpus."""
+def shard_count(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -> int:
+    """How many shards give each about ``shard_bytes`` of text; it grows with the corpus."""
     size = docs.agg(F.sum(F.octet_length(F.col(text)).cast("long") + 64)).first()[0] or 0
-    return int(size // SHARD_BYTES) + 1
+    return int(size // shard_bytes) + 1
 
 
 def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
