@@ -38,6 +38,17 @@ CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=[0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00
 UNSURE = re.compile(r"\s[ \n]|[^0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F][,.]|^[ \n,.]|\0")
 
 
+#: A piece that is a single pre-token for sure: Latin letters after at most one space.
+WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+
+
+def byte_alphabet() -> dict[int, int]:
+    """The printable character that byte-level vocabularies write for each byte: itself, else one from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in plain]
+    return {byte: 256 + i for i, byte in enumerate(others)}
+
+
 def pieces(text: str) -> list[str]:
     """Cuts a text where its ids can be cut; most texts need no search for the places."""
     if UNSURE.search(text):
@@ -54,8 +65,15 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.alphabet = byte_alphabet()
 
     def _learn(self, new: list[str]) -> None:
+        """Encodes new pieces; single words go straight to the BPE model, which halves their cost."""
+        model = self.tokenizer.model
+        for word in filter(WORD.fullmatch, new):
+            tokens = model.tokenize(word.encode().decode("latin-1").translate(self.alphabet))
+            self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        new = [piece for piece in new if piece not in self.known]
         for i in range(0, len(new), 4096):
             part = new[i:i + 4096]
             for piece, done in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
