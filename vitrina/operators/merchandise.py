@@ -25,13 +25,14 @@ from vitrina.operators.orders import order_lines
 NOT_SET_ITEM = "(NOT SET)"
 
 
-def latest_item_window(items: DataFrame) -> DataFrame:
-    """Per property: rows of its latest end_date and, within that, its latest extraction.
+def latest_item_window(items: DataFrame, latest_extraction: bool = False) -> DataFrame:
+    """Per property: all rows of its latest end_date.
 
-    Adds ``site`` (property_name) and ``item`` (trimmed, upper-cased item id)
+    Each item row carries its own extraction time, so ``latest_extraction`` keeps
+    only the items of the very last extraction.  Adds ``site`` (property_name) and ``item`` (trimmed, upper-cased item id)
     and drops unset items.
     """
-    latest = keep_latest(items, ["property_id"], ["end_date", "extracted_at"])
+    latest = keep_latest(items, ["property_id"], ["end_date", "extracted_at"] if latest_extraction else "end_date")
     return (latest.withColumn("site", F.col("property_name"))
             .withColumn("item", F.upper(F.trim("item_id")))
             .filter(F.col("item") != NOT_SET_ITEM))
@@ -39,7 +40,7 @@ def latest_item_window(items: DataFrame) -> DataFrame:
 
 def item_funnel(items: DataFrame, min_views: float = 50.0) -> DataFrame:
     """Cart rate per site and item in the latest window against the site's interpolated median."""
-    window = latest_item_window(items)
+    window = latest_item_window(items, latest_extraction=True)
     per = window.groupBy("site", F.col("item").alias("item_id")).agg(
         F.sum("items_viewed").alias("views"), F.sum("items_added_to_cart").alias("carts"),
         F.sum("items_purchased").alias("purchases"),
@@ -71,10 +72,10 @@ def traffic_without_sales(items: DataFrame, pos: DataFrame, min_views: float = 2
 def conversion_shifts(items: DataFrame, drop: float = -0.15, rise: float = 0.15) -> DataFrame:
     """Cart rate of each site's two latest months (latest window of each month) compared."""
     tagged = items.withColumn("month", month_start("end_date"))
-    latest = keep_latest(tagged, ["property_id", "month"], ["end_date", "extracted_at"])
+    latest = keep_latest(tagged, ["property_id", "month"], "end_date")
     rates = latest.groupBy("property_id", "month").agg(
         F.max("property_name").alias("site"),
-        (F.sum("items_added_to_cart") / F.sum("items_viewed")).alias("rate"))
+        ratio(F.sum("items_added_to_cart"), F.sum("items_viewed")).alias("rate"))
     ordered = rates.withColumn("_n", F.row_number().over(
         Window.partitionBy("property_id").orderBy(F.desc("month"))))
     cur = ordered.filter("_n = 1").select("property_id", "site", "month", F.col("rate").alias("current_rate"))
@@ -268,12 +269,11 @@ PURCHASE_BENCHMARK = 0.025
 def monthly_item_windows(items: DataFrame, min_days: int = 28) -> DataFrame:
     """Per property and month: the rows of the latest window of at least ``min_days`` ending in it.
 
-    Within that end date only the latest extraction is kept, so overlapping
-    windows and re-extractions are never summed.
+    Overlapping windows are never summed.
     """
     long = items.filter(F.datediff("end_date", "start_date") + 1 >= min_days) \
         .withColumn("month", month_start("end_date"))
-    return keep_latest(long, ["property_id", "month"], ["end_date", "extracted_at"])
+    return keep_latest(long, ["property_id", "month"], "end_date")
 
 
 def product_funnel(items: DataFrame, current_traffic: DataFrame) -> DataFrame:

@@ -199,16 +199,22 @@ def brand_review(pos: DataFrame, month: dt.date | str | None = None) -> DataFram
 def weekly_sales_alerts(pos: DataFrame, as_of: dt.date | str | None = None,
                         own_min_base: float = 3000.0, own_drop: float = -0.20,
                         marketplace_drop: float = -0.10) -> DataFrame:
-    """Last 8 dates (including as-of) against the 7 before, per online channel."""
+    """Last 8 dates (including as-of) against the 7 before, per online channel.
+
+    Marketplaces always get a row, also without any sales in both periods.
+    """
     day = F.to_date("sale_time")
     end = as_of_or_latest(pos, day, as_of)
     lines = online(pos).filter(on_days("sale_time", F.date_sub(end, 14), end)) \
         .select(location().alias("channel"), day.alias("day"), "total_neto")
     cur = (F.col("day") >= F.date_sub(end, 7)) & (F.col("day") <= end)
     prev = (F.col("day") >= F.date_sub(end, 14)) & (F.col("day") <= F.date_sub(end, 8))
-    agg = lines.filter(cur | prev).groupBy("channel").agg(
-        F.sum(F.when(cur, F.col("total_neto")).otherwise(0)).alias("current_net"),
-        F.sum(F.when(prev, F.col("total_neto")).otherwise(0)).alias("previous_net"))
+    sums = lines.filter(cur | prev).groupBy("channel").agg(
+        F.sum(F.when(cur, F.col("total_neto")).otherwise(0)).alias("current"),
+        F.sum(F.when(prev, F.col("total_neto")).otherwise(0)).alias("previous"))
+    channels = pos.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ONLINE_LOCALS))).alias("channel"))
+    agg = channels.join(sums, "channel", "left").select("channel", *[
+        F.coalesce(c, F.lit(0)).cast("decimal(28,2)").alias(f"{c}_net") for c in ("current", "previous")])
     chg = change("current_net", "previous_net")
     own = F.col("channel") == ECOMMERCE_LOCAL
     severity = (F.when(own, F.when((F.col("previous_net") >= own_min_base) & (chg <= own_drop), "high"))
@@ -226,10 +232,17 @@ def date_coverage(pos: DataFrame) -> DataFrame:
         "sale_date", "rows", (month_last == F.last_day("sale_date")).alias("month_complete"))
 
 
+#: Seller codes of the web shops and of the marketplaces.
+WEB_SELLERS = ("WEB01", "WEB02")
+MARKETPLACE_SELLERS = ("MKA", "MKB")
+
+
 def resolve_site(pos: DataFrame, prefixes: dict | None = None,
                  brand_sites: dict | None = None) -> DataFrame:
-    """Web site of each till line: receipt prefix first, else the brand's own site for online lines.
+    """Web site of each till line: receipt prefix first, else brand and seller, else the online store's brand.
 
+    A web seller means the brand's own site, a marketplace seller the marketplace
+    site, wherever the line was booked.
     ``rule`` records which test resolved the site; ``final_store`` is the site,
     else the physical store.
     """
@@ -238,8 +251,11 @@ def resolve_site(pos: DataFrame, prefixes: dict | None = None,
                                   "ORLA": "orla_pe", "VELO NORTE": "velonorte_pe"}
     loc = location()
     by_brand = F.when(loc == ECOMMERCE_LOCAL, map_text(upper_clean("marca"), brand_sites))
-    site = F.coalesce(by_prefix, by_brand, F.when(loc.isin(*MARKETPLACE_LOCALS), F.lit(MARKETPLACE_SITE)))
-    rule = (F.when(by_prefix.isNotNull(), "receipt_prefix").when(by_brand.isNotNull(), "brand")
+    seller = upper_clean("vendedor")
+    by_seller = (F.when(seller.isin(*WEB_SELLERS), map_text(upper_clean("marca"), brand_sites))
+                 .when(seller.isin(*MARKETPLACE_SELLERS), F.lit(MARKETPLACE_SITE)))
+    site = F.coalesce(by_prefix, by_seller, by_brand, F.when(loc.isin(*MARKETPLACE_LOCALS), F.lit(MARKETPLACE_SITE)))
+    rule = (F.when(by_prefix.isNotNull(), "receipt_prefix").when(by_seller.isNotNull(), "seller").when(by_brand.isNotNull(), "brand")
             .when(loc.isin(*MARKETPLACE_LOCALS), "marketplace"))
     return pos.select("*", site.alias("site"), rule.alias("rule"),
                       site.isNotNull().alias("is_ecommerce"),

@@ -121,10 +121,11 @@ WEEKLY_SALES_ALERTS_SQL = """
 WITH a AS (SELECT max(CAST(sale_time AS DATE)) AS d FROM pos_lines),
 l AS (SELECT upper(trim(local)) AS channel, CAST(sale_time AS DATE) AS day, total_neto FROM pos_lines
       WHERE upper(trim(local)) IN ('ECOMMERCE', 'MARKETPLACE A', 'MARKETPLACE B')),
-g AS (SELECT channel,
+g AS (SELECT ch.channel,
              coalesce(sum(total_neto) FILTER (WHERE day BETWEEN a.d - 7 AND a.d), 0) AS current_net,
              coalesce(sum(total_neto) FILTER (WHERE day BETWEEN a.d - 14 AND a.d - 8), 0) AS previous_net
-      FROM l, a WHERE day BETWEEN a.d - 14 AND a.d GROUP BY channel),
+      FROM (VALUES ('ECOMMERCE'), ('MARKETPLACE A'), ('MARKETPLACE B')) ch(channel) CROSS JOIN a
+      LEFT JOIN l ON l.channel = ch.channel GROUP BY ch.channel),
 c AS (SELECT *, CAST(current_net AS DOUBLE) / nullif(CAST(previous_net AS DOUBLE), 0) - 1 AS change FROM g),
 s AS (SELECT *, CASE WHEN channel = 'ECOMMERCE' THEN
                      CASE WHEN previous_net >= 3000 AND change <= -0.20 THEN 'high' END
@@ -241,8 +242,7 @@ web AS (SELECT model, sum(stock) AS web_units, max(upper(nullif(trim(descripcion
 STOCK_WITHOUT_TRAFFIC_SQL = STOCK_CTE + """,
 it AS (SELECT *, upper(trim(item_id)) AS item FROM item_traffic),
 w1 AS (SELECT * FROM it WHERE end_date = (SELECT max(end_date) FROM it i2 WHERE i2.property_id = it.property_id)),
-w2 AS (SELECT * FROM w1 WHERE extracted_at = (SELECT max(extracted_at) FROM w1 x WHERE x.property_id = w1.property_id)
-       AND item <> '(NOT SET)'),
+w2 AS (SELECT * FROM w1 WHERE item <> '(NOT SET)'),
 views AS (SELECT item AS model, sum(items_viewed) AS views FROM w2 GROUP BY 1),
 st AS (SELECT model, sum(stock) AS ecom_units FROM latest WHERE upper(trim(tipo)) = 'ECOMMERCE' GROUP BY 1),
 k AS (SELECT st.model, st.ecom_units, coalesce(views.views, 0) AS views FROM st LEFT JOIN views USING (model)

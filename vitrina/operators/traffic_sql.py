@@ -131,11 +131,18 @@ WHERE NOT EXISTS (SELECT 1 FROM ch WHERE ch.site = pm.site AND ch.month = pm.mon
 ITEM_WINDOW_CTE = """
 it AS (SELECT *, upper(trim(item_id)) AS item FROM item_traffic),
 w1 AS (SELECT * FROM it WHERE end_date = (SELECT max(end_date) FROM it i2 WHERE i2.property_id = it.property_id)),
+w2 AS (SELECT * FROM w1 WHERE item <> '(NOT SET)')
+"""
+
+#: The items of each site's very last extraction only.
+LAST_EXTRACTION_CTE = """
+it AS (SELECT *, upper(trim(item_id)) AS item FROM item_traffic),
+w1 AS (SELECT * FROM it WHERE end_date = (SELECT max(end_date) FROM it i2 WHERE i2.property_id = it.property_id)),
 w2 AS (SELECT * FROM w1 WHERE extracted_at = (SELECT max(extracted_at) FROM w1 x WHERE x.property_id = w1.property_id)
        AND item <> '(NOT SET)')
 """
 
-ITEM_FUNNEL_CTE = "WITH " + ITEM_WINDOW_CTE + """,
+ITEM_FUNNEL_CTE = "WITH " + LAST_EXTRACTION_CTE + """,
 per AS (SELECT property_name AS site, item AS item_id, sum(items_viewed) AS views, sum(items_added_to_cart) AS carts,
                sum(items_purchased) AS purchases, min(start_date) AS start_date, max(end_date) AS end_date
         FROM w2 GROUP BY 1, 2 HAVING sum(items_viewed) >= 50),
@@ -161,10 +168,8 @@ CONVERSION_SHIFTS_SQL = """
 WITH t AS (SELECT *, CAST(date_trunc('month', end_date) AS DATE) AS month FROM item_traffic),
 l1 AS (SELECT * FROM t WHERE end_date = (SELECT max(end_date) FROM t x WHERE x.property_id = t.property_id
                                           AND x.month = t.month)),
-l2 AS (SELECT * FROM l1 WHERE extracted_at = (SELECT max(extracted_at) FROM l1 x WHERE x.property_id = l1.property_id
-                                               AND x.month = l1.month)),
 r AS (SELECT property_id, month, max(property_name) AS site, sum(items_added_to_cart) / sum(items_viewed) AS rate
-      FROM l2 GROUP BY 1, 2),
+      FROM l1 GROUP BY 1, 2),
 o AS (SELECT *, row_number() OVER (PARTITION BY property_id ORDER BY month DESC) AS n FROM r),
 c AS (SELECT a.site, a.month, b.rate AS previous_rate, a.rate AS current_rate, a.rate / b.rate - 1 AS change
       FROM o a JOIN o b ON a.property_id = b.property_id AND a.n = 1 AND b.n = 2
@@ -276,10 +281,9 @@ PRODUCT_FUNNEL_SQL = TRAFFIC + """,
 w0 AS (SELECT *, CAST(date_trunc('month', end_date) AS DATE) AS month FROM item_traffic
        WHERE date_diff('day', start_date, end_date) + 1 >= 28),
 w1 AS (SELECT * FROM w0 QUALIFY end_date = max(end_date) OVER (PARTITION BY property_id, month)),
-w2 AS (SELECT * FROM w1 QUALIFY extracted_at = max(extracted_at) OVER (PARTITION BY property_id, month)),
 f AS (SELECT property_name AS site, month, sum(items_viewed) AS items_viewed,
              sum(items_added_to_cart) AS items_added_to_cart, sum(items_purchased) AS items_purchased
-      FROM w2 GROUP BY 1, 2),
+      FROM w1 GROUP BY 1, 2),
 s AS (SELECT property_name AS site, CAST(date_trunc('month', date) AS DATE) AS month,
              sum(ecommerce_purchases) / nullif(sum(sessions), 0) AS session_cr FROM traffic GROUP BY 1, 2),
 cur AS (SELECT *, items_added_to_cart / nullif(items_viewed, 0) AS cart_rate,

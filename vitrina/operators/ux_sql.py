@@ -148,9 +148,12 @@ SELECT a.zone, a.courier AS fastest, a.days AS fast_days, b.courier AS slowest,
 FROM r a JOIN r b ON a.zone = b.zone AND a.f = 1 AND b.s = 1 WHERE a.n >= 2
 """
 
-LEAD_TIMES_WINDOW_REPLACE_SQL = LEAD_CTE + """
+LEAD_TIMES_WINDOW_REPLACE_SQL = """
+WITH a AS (SELECT max(CAST(created_at AS DATE)) AS d FROM lead_times),
+w AS (SELECT lead_times.* REPLACE (trim(order_id) AS order_id) FROM lead_times, a
+      WHERE CAST(created_at AS DATE) > a.d - 120 AND CAST(created_at AS DATE) <= a.d)
 SELECT order_id, courier, logistics_zone, created_at, delivery_at, dias_lead, dias_lead_limpio, incluida_en_promedio
-FROM d, a WHERE CAST(created_at AS DATE) > a.d - 120 AND CAST(created_at AS DATE) <= a.d
+FROM w QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivery_at DESC NULLS LAST, dias_lead DESC NULLS LAST) = 1
 """
 
 CLEAN_COMPLAINTS_SQL = """

@@ -88,7 +88,7 @@ def product_metrics(pos: DataFrame, items: DataFrame) -> DataFrame:
     conc = ranked.groupBy("site", "month").agg(
         ratio(F.sum(F.when(F.col("_r") <= 3, F.col("u")).otherwise(0)), F.sum("u")).alias("top3_share"))
     tagged = items.withColumn("month", month_start("end_date"))
-    latest = keep_latest(tagged, ["property_id", "month"], ["end_date", "extracted_at"])
+    latest = keep_latest(tagged, ["property_id", "month"], "end_date")
     rates = latest.groupBy(F.col("property_name").alias("site"), "month").agg(
         ratio(F.sum("items_purchased"), F.sum("items_viewed")).alias("view_rate"))
     rates = with_year_before(rates, ["site"], "month", {"view_rate": "view_rate_ly"})

@@ -74,16 +74,19 @@ def load_order_rows(feed: DataFrame, target: str, ledger: str, quarantine: str,
                       F.max("updated").alias("mark")).first()
     rejected = batch.filter(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reject_reason") \
         .withColumn("rejected_at", F.lit(started))
-    if stats["rejected"]:
-        rejected.write.mode("append").parquet(quarantine)
+    if stats["rejected"]:  # rows that an earlier, overlapping run rejected are there already
+        known = TB.read_or_empty(spark, quarantine, rejected).drop("rejected_at")
+        fresh = rejected.join(known.distinct(), [rejected[c].eqNullSafe(known[c]) for c in known.columns], "left_anti")
+        TB.materialize(fresh).write.mode("append").parquet(quarantine)
     good = batch.filter(F.col("_reject").isNull()).drop("_reject")
     best = TB.latest_per_key(good, ORDER_KEY, [F.desc_nulls_last("updated"), F.desc_nulls_last("_ingested_at")])
     best = best.withColumn("created_month", F.trunc(F.to_date("created"), "month"))
     TB.upsert(best, target, ORDER_KEY, [F.desc_nulls_last("updated"), F.desc_nulls_last("_ingested_at")],
               ["created_month"])
+    merged = best.count()
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_row = [(0, started, finished, since, stats["mark"] or since, int(stats["read"]),
-                int(stats["read"] - stats["rejected"]), int(stats["rejected"]), "success")]
+                merged, int(stats["rejected"]), "success")]
     TB.append_run(spark.createDataFrame(run_row, LEDGER_SCHEMA).drop("run_id"), ledger)
     return spark.read.parquet(target)
 
@@ -143,7 +146,7 @@ def load_lead_times(batch: DataFrame, target: str, as_of: dt.date | str | None =
                     days: int = 120, keep_on_empty: bool = False) -> DataFrame:
     """Replace the last ``days`` days of lead times (by creation date) with one row per order."""
     in_window = D.lead_time_window(batch, as_of, days)
-    rows = D.dedupe_lead_times(batch).filter(in_window).withColumn(
+    rows = D.dedupe_lead_times(batch.filter(in_window)).withColumn(
         "created_month", F.trunc(F.to_date("created_at"), "month"))
     TB.replace_scope(rows, target, in_window, ["created_month"], keep_on_empty=keep_on_empty)
     return TB.read_or_empty(batch.sparkSession, target, rows)
