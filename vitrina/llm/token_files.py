@@ -35,7 +35,8 @@ BLOCKS = ("part int, block int, doc_ids array<long>, sizes array<int>, checkpoin
 #: stop after a Latin letter or digit.
 CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=[0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])(?=[,.])")
 #: What makes a comma, full stop, space or line end no such place.
-UNSURE = re.compile(r"\s[ \n]|[^0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F][,.]|^[ \n,.]|\0")
+UNSURE = re.compile(r"[ \n,.\0](?:(?<=\s[ \n])"
+                    r"|(?<![0-9A-Za-zÀ-ÖØ-öø-ɏ][,.])(?<=[,.\0]))")
 
 
 #: A piece that is a single pre-token for sure: Latin letters after at most one space.
@@ -70,9 +71,10 @@ class PieceTokenizer:
     def _learn(self, new: list[str]) -> None:
         """Encodes new pieces; single words go straight to the BPE model, which halves their cost."""
         model = self.tokenizer.model
+        space = chr(self.alphabet[0x20])
         for word in filter(WORD.fullmatch, new):
-            tokens = model.tokenize(word.encode().decode("latin-1").translate(self.alphabet))
-            self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+            written = word.replace(" ", space) if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet)
+            self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(written)])
         new = [piece for piece in new if piece not in self.known]
         for i in range(0, len(new), 4096):
             part = new[i:i + 4096]
