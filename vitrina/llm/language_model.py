@@ -21,9 +21,10 @@ from vitrina.llm import tallies
 from vitrina.llm.storage import each_batch, written
 from vitrina.llm.words import mix, word_keys
 
-KEY_BYTES = 6
+#: Bytes kept of the keys of words and of pairs; a pair count may be wrong once in millions.
+WORD_BYTES, PAIR_BYTES = 6, 5
 #: Larger shards repeat fewer word pairs between them, so less is exchanged.
-SHARD_BYTES = 14 << 20
+SHARD_BYTES = 10 << 20
 END = np.uint64(0xE17D)
 COUNTS = "doc_id long, held_out boolean, word_counts binary, pair_counts binary, vocabulary long"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -34,7 +35,7 @@ STEPS = 4
 
 
 def _token_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all tokens (odd), then of all token pairs (even); tokens per text; which count as training.
+    """Keys of all tokens (odd, in the upper half), then of all token pairs (even, in the lower half); tokens per text; which count as training.
 
     Each text ends with an end token, which is also the predecessor of its first token.
     """
@@ -46,16 +47,19 @@ def _token_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens[inner] = words
     before = np.concatenate(([END], tokens[:-1]))
     pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
-    odd = np.uint64(1)
+    odd, upper = np.uint64(1), np.uint64(1 << 63)
     training = np.repeat(~table["held_out"].to_numpy(zero_copy_only=False), sizes + 1)
-    return np.concatenate((mix(tokens) | odd, pairs & ~odd)), sizes + 1, np.concatenate((training, training))
+    return np.concatenate((mix(tokens) | odd | upper, pairs & ~(odd | upper))), sizes + 1, np.concatenate((training, training))
 
 
 def _packed(values: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """Each text's share of ``values`` as one binary value."""
-    data = values.astype("<i4")
-    return pa.Array.from_buffers(pa.large_binary(), len(stops), [
-        None, pa.py_buffer(np.concatenate(([0], stops * 4)).astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+    """Each text's share of ``values`` as one binary value: all low bytes first, then the next ones, which compresses well."""
+    data = values.astype("<i4").view(np.uint8).reshape(-1, 4)
+    return pa.array([data[a:b].T.tobytes() for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())], pa.binary())
+
+
+def _counts_in(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(b, dtype=np.uint8).reshape(4, -1).T.copy().view("<i4").ravel() for b in column.to_pylist()]
 
 
 def corpus_counts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -64,12 +68,13 @@ def corpus_counts(docs: DataFrame, held_out: Column) -> DataFrame:
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     shards = tallies.shard_count(docs, shard_bytes=SHARD_BYTES)
     buckets = 4 * shards
+    width = np.where(np.arange(buckets) < buckets // 2, PAIR_BYTES, WORD_BYTES)
     docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         keys, _, training = _token_keys(table)
         distinct, counts, _ = tallies.tally(keys, training)
-        return tallies.requests(key[0].as_py(), distinct, counts, buckets, KEY_BYTES)
+        return tallies.requests(key[0].as_py(), distinct, counts, buckets, width)
 
     def use(table: pa.Table, replies: pa.Table) -> pa.Table:
         keys, sizes, _ = _token_keys(table)
@@ -81,15 +86,15 @@ def corpus_counts(docs: DataFrame, held_out: Column) -> DataFrame:
                          "word_counts": _packed(totals[:half], stops), "pair_counts": _packed(totals[half:], stops),
                          "vocabulary": vocabulary})
 
-    replies = tallies.answered(docs.groupBy("shard").applyInArrow(ask, tallies.REQUEST), KEY_BYTES)
+    replies = tallies.answered(docs.groupBy("shard").applyInArrow(ask, tallies.REQUEST))
     return docs.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(use, COUNTS)
 
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Counts of tokens, of pairs and of predecessors in a batch, and where each text starts."""
-    blocks = [np.frombuffer(b, dtype="<i4") for b in batch.column("word_counts").to_pylist()]
+    blocks = _counts_in(batch.column("word_counts"))
     words = np.concatenate(blocks).astype(np.float64)
-    pairs = np.concatenate([np.frombuffer(b, dtype="<i4") for b in batch.column("pair_counts").to_pylist()]).astype(np.float64)
+    pairs = np.concatenate(_counts_in(batch.column("pair_counts"))).astype(np.float64)
     sizes = np.array([len(b) for b in blocks])
     starts = np.cumsum(sizes) - sizes
     contexts = np.empty_like(words)

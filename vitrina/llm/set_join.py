@@ -100,7 +100,7 @@ def shared_sets(docs: DataFrame) -> DataFrame:
                          "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
 
     asked = docs.groupBy("shard").cogroup(holders.groupBy("shard")).applyInArrow(ask, tallies.REQUEST)
-    replies = tallies.answered(asked, KEY_BYTES).select("shard", "bucket", "totals", F.lit(None).cast("long").alias("held"),
+    replies = tallies.answered(asked).select("shard", "bucket", "totals", F.lit(None).cast("long").alias("held"),
                                                         F.lit(None).cast("long").alias("doc_id"))
     told = replies.unionByName(holders.select("shard", F.lit(None).cast("long").alias("bucket"),
                                               F.lit(None).cast("binary").alias("totals"), "held", "doc_id"))

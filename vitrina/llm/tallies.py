@@ -13,8 +13,6 @@ count as one: with six bytes and a million keys in a bucket that meets one key i
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,38 +47,37 @@ def _cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.concatenate((np.searchsorted(keys, edges[:-1] << np.uint64(32)), [len(keys)]))
 
 
-def requests(shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int, width: int) -> pa.Table:
-    """One row per bucket that holds keys of this shard."""
+def requests(shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int, width: int | np.ndarray) -> pa.Table:
+    """One row per bucket that holds keys of this shard; ``width`` is the number of bytes kept of a key, or one per bucket."""
     cuts = _cuts(keys, buckets)
     used = np.flatnonzero(np.diff(cuts))
-    low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)
+    widths = np.broadcast_to(width, buckets)
     return pa.table({
         "shard": pa.array(np.full(len(used), shard), pa.int64()),
         "bucket": pa.array(used, pa.int64()),
-        "keys": pa.array([low[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary()),
+        "keys": pa.array([low[cuts[b]:cuts[b + 1], :widths[b]].tobytes() for b in used], pa.binary()),
         "counts": pa.array([counts[cuts[b]:cuts[b + 1]].astype("<i4").tobytes() for b in used], pa.binary())})
 
 
-def _answer(width: int) -> Callable[[pa.Table], pa.Table]:
-    def answer(table: pa.Table) -> pa.Table:
-        blocks = [np.frombuffer(k, dtype=np.uint8).reshape(-1, width) for k in table["keys"].to_pylist()]
-        sizes = [len(b) for b in blocks]
-        wide = np.zeros((sum(sizes), 8), dtype=np.uint8)
-        wide[:, :width] = np.concatenate(blocks)
-        counts = np.concatenate([np.frombuffer(c, dtype="<i4") for c in table["counts"].to_pylist()])
-        distinct, sums, place = tally(wide.view("<u8").ravel(), counts)
-        totals = np.split(sums[place].astype("<i4"), np.cumsum(sizes)[:-1])
-        seen = np.zeros(len(sizes), dtype=np.int64)
-        seen[0] = int(((sums > 0) & (distinct % np.uint64(2) == 1)).sum())
-        return pa.table({"shard": table["shard"], "bucket": table["bucket"],
-                         "totals": pa.array([t.tobytes() for t in totals], pa.binary()),
-                         "first_seen": pa.array(seen)})
-    return answer
-
-
-def answered(asked: DataFrame, width: int) -> DataFrame:
+def _answer(table: pa.Table) -> pa.Table:
+    """Adds up one bucket's blocks and answers each."""
+    counts = [np.frombuffer(c, dtype="<i4") for c in table["counts"].to_pylist()]
+    sizes = [len(c) for c in counts]
+    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype=np.uint8).reshape(sum(sizes), -1)
+    wide = np.zeros((len(keys), 8), dtype=np.uint8)
+    wide[:, :keys.shape[1]] = keys
+    distinct, sums, place = tally(wide.view("<u8").ravel(), np.concatenate(counts))
+    totals = np.split(sums[place].astype("<i4"), np.cumsum(sizes)[:-1])
+    seen = np.zeros(len(sizes), dtype=np.int64)
+    seen[0] = int(((sums > 0) & (distinct % np.uint64(2) == 1)).sum())
+    return pa.table({"shard": table["shard"], "bucket": table["bucket"],
+                     "totals": pa.array([t.tobytes() for t in totals], pa.binary()), "first_seen": pa.array(seen)})
+
+
+def answered(asked: DataFrame) -> DataFrame:
     """Replies to the requests: totals over all shards; ``first_seen`` adds up to the number of odd keys with a total above 0."""
-    return asked.groupBy("bucket").applyInArrow(_answer(width), REPLY)
+    return asked.groupBy("bucket").applyInArrow(_answer, REPLY)
 
 
 def totals_of(replies: pa.Table) -> np.ndarray:
