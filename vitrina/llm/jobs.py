@@ -32,7 +32,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and group of near copies."""
-    return set_join.near_duplicates(table(spark, folder, "documents"))
+    return set_join.near_duplicates(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

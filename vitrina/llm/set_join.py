@@ -20,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm import tallies
@@ -41,6 +41,11 @@ def _link_sizes(size: np.ndarray) -> np.ndarray:
     return (3 * size + 3) // 4
 
 
+def text_hash() -> Column:
+    """The hash that names a row's text; NULL counts as empty."""
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def text_classes(docs: DataFrame) -> DataFrame:
     """One row per different text: its class (a 64-bit hash) and one document that holds it."""
     return docs.groupBy("class").agg(F.max("class").alias("held"), F.min("doc_id").alias("doc_id")).drop("class")
@@ -221,7 +226,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups texts that are linked, directly or over others, by a shingle similarity of 3/4 or more.
 
     Returns one row per row of ``docs``: doc_id, n_shingles and component_id, the
-    smallest doc_id of the group (the document's own without links).  Words are
+    smallest doc_id of the group (the document's own without links), and two hashes
+    for callers that choose among rows: text_hash of the text, group_hash of the
+    group (NULL for a text without words).  Words are
     split at white space, A-Z lower-cased, five words to a shingle; a shorter text
     is one shingle.  NULL and empty texts have none and link with nothing.  Rows
     that repeat a doc_id are documents of their own; a NULL doc_id never names a
@@ -229,7 +236,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("class"))
+    docs = docs.select("doc_id", "text", text_hash().alias("class"))
     sets = written(shared_sets(docs), "shingle-sets")
     loose = sets.filter("keys IS NOT NULL")
     rare = loose.select("class", F.explode("prefix").alias("key"))
@@ -256,4 +263,5 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     real = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
     return named.join(first, "group", "left").select(
         real.alias("doc_id"), "n_shingles",
-        F.when(F.col("group").isNull(), real).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(F.col("group").isNull(), real).otherwise(F.col("component_id")).alias("component_id"),
+        F.col("class").alias("text_hash"), F.col("group").alias("group_hash"))

@@ -170,8 +170,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
     repeated rows score alike; of repeated labels the greatest counts; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    model = train(docs, labels, F.coalesce(held_out, F.lit(False)))
+    held_out = F.coalesce(held_out, F.lit(False))
+    return score_texts(train(docs, labels, held_out), docs.withColumn("held_out", held_out))
 
+
+def score_texts(model: Model, docs: DataFrame) -> DataFrame:
+    """Scores doc_id, text and held_out (passed on) with a fitted model; see ``score_toxicity``."""
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, runs = _runs(model, batch.column("text"))
         surprise = np.log1p([_surprise(model, n, own) for n, own in zip(counts.tolist(), runs)])
@@ -182,4 +186,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
             pa.array(passages, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])))],
             ["doc_id", "held_out", "score", "passages"])
 
-    return docs.withColumn("held_out", F.coalesce(held_out, F.lit(False))).mapInArrow(each_batch(score, "text"), SCORES)
+    return docs.select("doc_id", "text", "held_out").mapInArrow(each_batch(score, "text"), SCORES)
