@@ -12,8 +12,8 @@ from vitrina.operators import quality as Q
 from vitrina.operators import search as SE
 
 AUDIT_DDL = ("run_id int, property_name string, device string, reached_checkout boolean, guest_checkout boolean, "
-             "form_fields int, autocomplete_pct double, shipping_cost_shown boolean, shipping_eta_shown boolean, "
-             "free_ship_threshold boolean, console_errors int")
+             "form_fields int, autocomplete_pct double, shipping_cost_shown boolean, shipping_date_shown boolean, "
+             "free_shipping_notice boolean, console_errors int")
 
 
 def test_checkout_score_examples(spark):

@@ -270,25 +270,6 @@ def hashed_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     return df
 
 
-def trust_alerts(quality: DataFrame, traffic_by_site: DataFrame, min_sessions: float = 50000.0,
-                 direct_sessions: float = 0.40, direct_revenue: float = 0.35) -> DataFrame:
-    """Findings for well-trafficked sites whose Direct share suggests broken tracking.
-
-    ``quality`` is ``channel_quality`` output; ``traffic_by_site`` gives
-    (site, month, sessions).  Direct sessions over the limit are high; Direct
-    revenue over its limit is medium.
-    """
-    joined = quality.join(traffic_by_site, ["site", "month"]).filter(F.col("sessions") >= min_sessions)
-    hits = F.array_compact(F.array(
-        F.when(F.col("direct_session_share") >= direct_sessions,
-               F.struct(F.lit("direct_sessions").alias("rule_id"), F.lit("high").alias("severity"),
-                        F.col("direct_session_share").alias("value"))),
-        F.when(F.col("direct_revenue_share") >= direct_revenue,
-               F.struct(F.lit("direct_revenue").alias("rule_id"), F.lit("medium").alias("severity"),
-                        F.col("direct_revenue_share").alias("value")))))
-    return joined.select("site", "month", F.explode(hits).alias("f")).select("site", "month", "f.*")
-
-
 # Paid channel groups (trimmed, lower-cased) folded into three reporting buckets.
 PAID_BUCKETS = {
     "paid social": "paid social",

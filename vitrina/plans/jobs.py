@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import model_of, size_of
+from vitrina.functions.values import value_of
+from vitrina.operators import audits as A
 from vitrina.operators import certification as CE
 from vitrina.operators import delivery as D
+from vitrina.operators import devices as DV
 from vitrina.operators import merchandise as M
 from vitrina.operators import order_docs as OD
 from vitrina.operators import orders as O
 from vitrina.operators import sales as S
+from vitrina.operators import search as SR
 from vitrina.operators import sessions as SE
 from vitrina.operators import stock as ST
 from vitrina.operators import traffic as T
@@ -205,6 +209,59 @@ def top_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return T.top_campaigns(_traffic(spark, folder))
 
 
+# Devices, search and page behaviour -----------------------------------------
+
+def _devices(spark: SparkSession, folder: str) -> DataFrame:
+    return DV.latest_device_traffic(Tables(spark, folder).traffic_devices)
+
+
+def device_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return DV.device_mix(_devices(spark, folder))
+
+
+def checkout_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return DV.checkout_funnel(_devices(spark, folder))
+
+
+def top_search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return SR.top_search_terms(DV.searches(_devices(spark, folder)))
+
+
+def trust_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return DV.trust_alerts(Tables(spark, folder).traffic_devices, _traffic(spark, folder))
+
+
+def ux_page_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return DV.ux_page_traffic(_ux(spark, folder), _devices(spark, folder))
+
+
+def ux_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
+    return UX.ux_by_campaign(Tables(spark, folder).experience_reports)
+
+
+def page_speed_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    reports = Tables(spark, folder).experience_reports.filter("report_name = 'page_speed'")
+    return A.page_speed_metrics(reports.select("report_id", "report_date", F.col("property_name").alias("site"), "url", "device",
+                                               "response_json"), "response_json")
+
+
+def checkout_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return A.best_audit(A.score_checkouts(Tables(spark, folder).checkout_audits)).drop("errors")
+
+
+def top_organic_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return SR.top_organic_queries(SR.latest_search_rows(Tables(spark, folder).search_core))
+
+
+def organic_search_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return SR.organic_kpis(SR.search_rollup(SR.latest_search_rows(Tables(spark, folder).search_core)))
+
+
+def operations_trend(spark: SparkSession, folder: str) -> DataFrame:
+    last = value_of(Tables(spark, folder).order_rows.agg(F.max(F.to_date("created"))))
+    return OPS.operations_trend(_orders(spark, folder), _traffic(spark, folder), as_of=last)
+
+
 # Stock ----------------------------------------------------------------------
 
 def _stock(spark: SparkSession, folder: str) -> DataFrame:

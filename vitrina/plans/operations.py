@@ -79,10 +79,20 @@ def operations_funnel(daily: DataFrame, start: dt.date | str | None = None,
         pct(F.col("pos_net"), F.col("paid_sales").cast("double") / TAX_FACTOR).alias("invoiced_pct"))
 
 
-def operations_trend(daily: DataFrame, as_of: dt.date | str | None = None, days: int = 30) -> DataFrame:
-    """Paid orders and sessions per day over the last 30 days, all sites together."""
-    last = as_of_or_latest(daily, F.col("date"), as_of)
-    window = daily.filter((F.col("date") > F.date_sub(last, days)) & (F.col("date") <= last))
-    return window.groupBy("date").agg(
-        F.sum(F.coalesce(F.col("paid_orders"), F.lit(0))).alias("paid_orders"),
-        F.sum(F.coalesce(F.col("sessions"), F.lit(0.0))).alias("sessions"))
+def operations_trend(orders: DataFrame, current_traffic: DataFrame, as_of: dt.date | str | None = None,
+                     days: int = 30) -> DataFrame:
+    """Paid orders, their units and sessions per day from ``days`` days before ``as_of`` to it, all sites together.
+
+    A date without orders has NULL orders and units, one without traffic NULL sessions.
+    """
+    day = F.to_date("created")
+    last = as_of_or_latest(orders, day, as_of)
+
+    def recent(date):
+        return date.between(F.date_sub(last, days), last)
+
+    sold = orders.filter(recent(day)).groupBy(day.alias("date")).agg(
+        F.count(F.when(F.col("paid"), 1)).alias("paid_orders"),
+        F.sum(F.when(F.col("paid"), F.coalesce("units", F.lit(0))).otherwise(0)).cast("decimal(28,2)").alias("units"))
+    visits = current_traffic.filter(recent(F.col("date"))).groupBy("date").agg(F.sum("sessions").alias("sessions"))
+    return sold.join(visits, "date", "full")

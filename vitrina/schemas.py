@@ -114,6 +114,34 @@ props string
 
 PAGES = "page_id bigint, url string, html string"
 
+TRAFFIC_DEVICES = """
+property_id string, property_name string, date date, device_category string, landing_page string,
+sessions double, ecommerce_purchases double, purchase_revenue double, extracted_at timestamp_ntz,
+events array<struct<event_name:string, event_count:double>>,
+searches array<struct<search_term:string, event_count:double, sessions:double, total_users:double>>
+"""
+
+SEARCH_CORE = """
+property_name string, date date, device string, page string, clicks bigint, impressions bigint,
+position double, extracted_at timestamp_ntz,
+queries array<struct<query:string, clicks:bigint, impressions:bigint, position:double>>
+"""
+
+EXPERIENCE_REPORTS = """
+report_id bigint, report_name string, report_date date, property_name string, response_json string,
+url string, device string, num_of_days int, metric_name string, source string, medium string, campaign string
+"""
+
+CHECKOUT_AUDITS = """
+audit_id bigint, run_id bigint, property_name string, device string, audit_date date,
+reached_product boolean, reached_cart boolean, reached_checkout boolean, guest_checkout boolean,
+login_wall boolean, form_fields int, form_required int, autocomplete_pct double,
+shipping_cost_shown boolean, shipping_date_shown boolean, free_shipping_notice boolean,
+cost_after_address boolean, payment_methods int, console_errors int, status string,
+extracted_at timestamp_ntz,
+errors array<struct<err_type:string, err_text:string, err_location:string, stage:string>>
+"""
+
 TABLES = {
     "order_rows": ORDER_ROWS,
     "order_docs": ORDER_DOCS,
@@ -129,4 +157,8 @@ TABLES = {
     "ux_metrics": UX_METRICS,
     "events": EVENTS,
     "pages": PAGES,
+    "traffic_devices": TRAFFIC_DEVICES,
+    "search_core": SEARCH_CORE,
+    "experience_reports": EXPERIENCE_REPORTS,
+    "checkout_audits": CHECKOUT_AUDITS,
 }
