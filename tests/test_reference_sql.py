@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same, rows_of_duck, rows_of_spark
 from conftest import data_dir
-from vitrina.operators import certification_sql, orders_sql, sales_sql, traffic_sql, ux_sql
+from vitrina.operators import certification_sql, devices_sql, orders_sql, sales_sql, traffic_sql, ux_sql
 from vitrina.plans import findings_sql, jobs, operations_sql
 
 CASES = {
@@ -90,6 +90,9 @@ CASES = {
     "product_funnel": (jobs.product_funnel, traffic_sql.PRODUCT_FUNNEL_SQL),
     "segment_share": (jobs.segment_share, sales_sql.SEGMENT_SHARE_SQL),
     "sales_trend": (jobs.sales_trend, findings_sql.SALES_TREND_SQL),
+    "checkout_funnel": (jobs.checkout_funnel, devices_sql.CHECKOUT_FUNNEL_SQL),
+    "device_mix": (jobs.device_mix, devices_sql.DEVICE_MIX_SQL),
+    "top_organic_queries": (jobs.top_organic_queries, devices_sql.TOP_ORGANIC_QUERIES_SQL),
     "certify_traffic": (jobs.certify_traffic, certification_sql.CERTIFY_TRAFFIC_SQL),
 }
 

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.functions.text import clean
 from vitrina.operators.order_docs import parse_rule_ids
+from vitrina.operators.traffic import CHANNEL_OWNERS, NOT_SET
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -47,20 +49,24 @@ def enrich(fact: DataFrame, dim: DataFrame, on: list[str], on_duplicate: str = "
     return joined
 
 
-def unmapped_keys(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: str,
-                  measures: list[str] | None = None) -> DataFrame:
-    """Fact key values no lookup covers, with their row count and summed measures."""
-    keys = fact.select(fact_key.alias("key"), *(measures or []))
-    missing = keys.join(dim.select(F.col(dim_key).alias("key")).distinct(), "key", "left_anti")
-    return missing.groupBy("key").agg(F.count(F.lit(1)).alias("rows"),
-                                      *[F.sum(m).alias(m) for m in (measures or [])])
-
-
-def unmapped_rule_ids(docs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Promotion ids used by orders that the price-rule table does not define."""
-    ids = docs.select(F.explode(parse_rule_ids(F.col("applied_rule_ids"))).alias("rule_id"), "entity_id")
-    return (ids.join(rules.select("rule_id"), "rule_id", "left_anti")
-            .groupBy("rule_id").agg(F.countDistinct("entity_id").alias("orders")))
+def unmapped_keys(traffic: DataFrame, docs: DataFrame, rules: DataFrame, order_rows: DataFrame, locations: DataFrame,
+                  websites: int = 6) -> DataFrame:
+    """Channel groups, promotions, warehouses and websites in the data that no lookup covers, with how often each is used."""
+    def number(c: str) -> Column:
+        return F.regexp_replace(clean(c), "^0+([0-9]+)$", "$1")
+
+    def uses(kind: str, keys: DataFrame, count: Column) -> DataFrame:
+        return keys.filter("key IS NOT NULL").groupBy(F.lit(kind).alias("kind"), F.col("key").cast("string").alias("key")).agg(count.alias("uses"))
+
+    group = F.lower(F.coalesce(clean("session_default_channel_group"), F.lit(NOT_SET)))
+    channels = traffic.select(group.alias("key")).filter(~F.col("key").isin(*CHANNEL_OWNERS))
+    used = docs.select("entity_id", F.explode(parse_rule_ids(F.col("applied_rule_ids"))).alias("key"))
+    promotions = used.join(rules.select(F.col("rule_id").alias("key")), "key", "left_anti")
+    warehouses = order_rows.select("id", number("source_id").alias("key")).join(
+        locations.select(number("id_tienda").alias("key")), "key", "left_anti")
+    sites = rules.select("rule_id", F.explode("website_ids").alias("key")).filter(~F.col("key").between(1, websites))
+    return (uses("channel", channels, F.count("*")).unionByName(uses("promotion", promotions, F.countDistinct("entity_id")))
+            .unionByName(uses("warehouse", warehouses, F.countDistinct("id"))).unionByName(uses("website", sites, F.countDistinct("rule_id"))))
 
 
 def batch_completeness(results: DataFrame, targets: DataFrame, keys: list[str], ok: Column) -> DataFrame:

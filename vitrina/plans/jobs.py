@@ -20,6 +20,7 @@ from vitrina.operators import devices as DV
 from vitrina.operators import merchandise as M
 from vitrina.operators import order_docs as OD
 from vitrina.operators import orders as O
+from vitrina.operators import quality as Q
 from vitrina.operators import sales as S
 from vitrina.operators import search as SR
 from vitrina.operators import sessions as SE
@@ -262,6 +263,15 @@ def operations_trend(spark: SparkSession, folder: str) -> DataFrame:
     return OPS.operations_trend(_orders(spark, folder), _traffic(spark, folder), as_of=last)
 
 
+def shipping_allocation_check(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.shipping_allocation_check(Tables(spark, folder).order_docs)
+
+
+def unmapped_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return Q.unmapped_keys(t.traffic_daily, t.order_docs, t.promo_rules, t.order_rows, t.store_locations)
+
+
 # Stock ----------------------------------------------------------------------
 
 def _stock(spark: SparkSession, folder: str) -> DataFrame:
