@@ -36,10 +36,10 @@ def test_best_audit_prefers_reached_checkout(spark):
 def test_error_categories(spark):
     # Made-up console messages.
     texts = ["Refused to apply style from x.css", "Uncaught TypeError", "GET /api 500", "status 429",
-             "GET /x 404", "Failed to fetch", "GET /a.png", "bad stylesheet", "something"]
+             "GET /x 404", "Failed to fetch", "Loading the image a.png", "loading the stylesheet b", "something"]
     df = spark.createDataFrame([(t,) for t in texts], "err_text string")
     got = [r.category for r in A.classify_errors(df).collect()]
-    assert got == ["css_refused", "script_exception", "http_500", "http_429", "http_404", "fetch", "image",
+    assert got == ["style_refused", "script", "http_500", "http_429", "http_404", "fetch", "image",
                    "stylesheet", "other"]
 
 

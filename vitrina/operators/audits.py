@@ -10,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Console error categories; the first matching pattern wins.
-ERROR_CATEGORIES = [
-    ("css_refused", r"(?i)refused to apply style"),
-    ("script_exception", r"(?i)uncaught|exception"),
-    ("http_500", r"\b500\b"),
-    ("http_429", r"\b429\b"),
-    ("http_404", r"\b404\b"),
-    ("fetch", r"(?i)fetch"),
-    ("image", r"(?i)\.(png|jpe?g|gif|webp|svg)\b"),
-    ("stylesheet", r"(?i)\.css\b|stylesheet"),
-]
+from vitrina.functions.values import value_of
+
+# Browser error categories and the words that mark them, case ignored; the first category that matches wins.
+ERROR_CATEGORIES = {
+    "style_refused": ["Refused to apply style"],
+    "script": ["is not defined", "is not a function", "is not valid JSON", "Uncaught", "Unhandled Promise Rejection",
+               "[object Object]"],
+    "http_500": ["500"],
+    "http_429": ["429"],
+    "http_404": ["404"],
+    "fetch": ["Fetch API cannot load", "Connecting to", "Failed to fetch"],
+    "image": ["Loading the image"],
+    "stylesheet": ["Loading the stylesheet"],
+}
 
 # Lab audits read from a page-speed report (numeric value in milliseconds, or unitless).
 LAB_AUDITS = ["first-contentful-paint", "largest-contentful-paint", "total-blocking-time",
@@ -37,11 +40,17 @@ REPORT_SCHEMA = (
 
 
 def classify_errors(errors: DataFrame, text_col: str = "err_text") -> DataFrame:
-    """Adds ``category`` to each console error; the first matching pattern wins, else ``other``."""
-    cat = F.lit("other")
-    for name, pattern in reversed(ERROR_CATEGORIES):
-        cat = F.when(F.coalesce(F.col(text_col), F.lit("")).rlike(pattern), F.lit(name)).otherwise(cat)
-    return errors.withColumn("category", cat)
+    """Adds ``category`` to each browser error; the first category whose words it holds, else ``other``."""
+    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
+    category = F.lit("other")
+    for name, words in reversed(ERROR_CATEGORIES.items()):
+        category = F.when(F.exists(F.array(*[F.lit(w.lower()) for w in words]), lambda w: F.instr(text, w) > 0), name).otherwise(category)
+    return errors.withColumn("category", category)
+
+
+def last_runs(audits: DataFrame, runs: int = 3) -> DataFrame:
+    """Audits of the latest run and the ``runs - 1`` run numbers before it."""
+    return audits.filter(F.col("run_id") > value_of(audits.agg(F.max("run_id"))) - runs)
 
 
 def score_checkouts(audits: DataFrame) -> DataFrame:
@@ -75,20 +84,26 @@ def score_checkouts(audits: DataFrame) -> DataFrame:
 
 def best_audit(scored: DataFrame, runs: int = 3) -> DataFrame:
     """One audit per site from the last runs: reached checkout first, then score, then newest."""
-    last = scored.select("run_id").distinct().orderBy(F.desc("run_id")).limit(runs)
-    recent = scored.join(last, "run_id", "left_semi")
+    recent = last_runs(scored, runs)
     w = Window.partitionBy("property_name").orderBy(
         F.desc_nulls_last("reached_checkout"), F.desc_nulls_last("rubric_score"), F.desc("run_id"), F.asc("device"))
     return recent.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def error_summary(errors: DataFrame, runs: int = 3) -> DataFrame:
-    """Over the last runs: distinct (text, location, stage) errors per site and category, with one example."""
-    last = errors.select("run_id").distinct().orderBy(F.desc("run_id")).limit(runs)
-    recent = classify_errors(errors.join(last, "run_id", "left_semi"))
-    distinct = recent.select("property_name", "category", "err_text", "err_location", "stage").distinct()
-    return distinct.groupBy("property_name", "category").agg(
-        F.count(F.lit(1)).alias("distinct_errors"), F.max("err_text").alias("example"))
+def audit_report(audits: DataFrame, runs: int = 3) -> DataFrame:
+    """Each site's best audit of the last runs beside its distinct browser errors by category.
+
+    A site without errors has one row without a category.
+    """
+    errors = last_runs(audits, runs).select("property_name", F.inline("errors")).select(
+        "property_name", "err_text", "err_location", "stage").distinct()
+    per = classify_errors(errors).groupBy("property_name", "category").agg(
+        F.count(F.lit(1)).alias("errors"), F.max(F.coalesce("err_location", F.left("err_text", F.lit(60)))).alias("example"))
+    best = best_audit(score_checkouts(audits), runs).select("property_name", F.col("audit_id").alias("best_audit_id"),
+                                                            F.col("rubric_score").alias("score"))
+    return best.join(per, "property_name", "left").select(
+        F.col("property_name").alias("site"), "best_audit_id", "score", "category",
+        F.coalesce("errors", F.lit(0)).cast("long").alias("errors"), "example")
 
 
 def page_speed_metrics(reports: DataFrame, json_col: str = "report") -> DataFrame:

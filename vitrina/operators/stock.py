@@ -42,6 +42,8 @@ def latest_snapshot(parsed: DataFrame, on_or_before: Column | None = None) -> Da
     """All rows of the latest snapshot date (optionally on or before a date)."""
     dated = parsed if on_or_before is None else parsed.filter(F.col("snapshot_date") <= on_or_before)
     latest = value_of(dated.agg(F.max("snapshot_date")))
+    if "fecha" in dated.columns:  # the date as stored, so that the scan can skip other snapshots
+        dated = dated.filter(F.col("fecha") == F.date_format(latest, "dd-MM-yyyy"))
     return dated.filter(F.col("snapshot_date") == latest)
 
 

@@ -93,9 +93,9 @@ def site_month_summary(current: DataFrame) -> DataFrame:
         _zero_ratio(F.col("revenue"), month_total, 6).alias("share"))
 
 
-def channel_summary(current: DataFrame) -> DataFrame:
-    """Latest month by site and channel group, with rates and shares of the site's month."""
-    latest = value_of(current.agg(F.trunc(F.max("date"), "month")))
+def channel_summary(current: DataFrame, month: Column | None = None) -> DataFrame:
+    """One month (default: the latest) by site and channel group, with rates and shares of the site's month."""
+    latest = month if month is not None else value_of(current.agg(F.trunc(F.max("date"), "month")))
     agg = (current.filter(month_start("date") == latest)
            .groupBy(F.col("property_name").alias("site"), "channel_group").agg(
                F.sum("sessions").alias("sessions"),

@@ -8,7 +8,7 @@ session's shared checkpoint folder and return what they read back).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import model_of, size_of
@@ -52,6 +52,11 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
     return O.orders_from_rows(Tables(spark, folder).order_rows)
 
 
+def _last_order_day(spark: SparkSession, folder: str) -> Column:
+    """The latest day with an order, read from one column of the raw rows rather than from finished orders."""
+    return value_of(Tables(spark, folder).order_rows.agg(F.max(F.to_date("created"))))
+
+
 def _current_rows(spark: SparkSession, folder: str) -> DataFrame:
     return O.current_order_rows(Tables(spark, folder).order_rows)
 
@@ -77,7 +82,7 @@ def classify_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return O.site_kpis(_orders(spark, folder))
+    return O.site_kpis(_orders(spark, folder), _last_order_day(spark, folder))
 
 
 def shipping_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +106,11 @@ def repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    return O.payment_recovery(_orders(spark, folder))
+    return O.payment_recovery(_orders(spark, folder), _last_order_day(spark, folder))
 
 
 def financing_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    return O.financing_decisions(_orders(spark, folder))
+    return O.financing_decisions(_orders(spark, folder), _last_order_day(spark, folder))
 
 
 def top_districts(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +192,8 @@ def site_month_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return T.channel_summary(_traffic(spark, folder))
+    latest = value_of(Tables(spark, folder).traffic_daily.agg(F.trunc(F.max("date"), "month")))
+    return T.channel_summary(_traffic(spark, folder), latest)
 
 
 def channel_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,6 +256,10 @@ def checkout_scores(spark: SparkSession, folder: str) -> DataFrame:
     return A.best_audit(A.score_checkouts(Tables(spark, folder).checkout_audits)).drop("errors")
 
 
+def checkout_audit_report(spark: SparkSession, folder: str) -> DataFrame:
+    return A.audit_report(Tables(spark, folder).checkout_audits)
+
+
 def top_organic_queries(spark: SparkSession, folder: str) -> DataFrame:
     return SR.top_organic_queries(SR.latest_search_rows(Tables(spark, folder).search_core))
 
@@ -259,8 +269,7 @@ def organic_search_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operations_trend(spark: SparkSession, folder: str) -> DataFrame:
-    last = value_of(Tables(spark, folder).order_rows.agg(F.max(F.to_date("created"))))
-    return OPS.operations_trend(_orders(spark, folder), _traffic(spark, folder), as_of=last)
+    return OPS.operations_trend(_orders(spark, folder), _traffic(spark, folder), _last_order_day(spark, folder))
 
 
 def shipping_allocation_check(spark: SparkSession, folder: str) -> DataFrame:
