@@ -76,6 +76,26 @@ def test_bad_split_json_gives_one_row_with_full_quantity(spark):
     assert len(rows) == 1 and rows[0].qty == 2.0 and rows[0].shipping_share == D("5.00")
 
 
+def test_children_share_their_parents_discount_and_price(spark):
+    # Made-up order: one parent line of 3 with discount 10 and only a row total; D has a discount of its own.
+    parent = {**_item(1, None, "P", "bundle", "0", 3, "10"), "base_row_total": D("30")}
+    items = [parent, *[_item(i, 1, sku, "simple", "0", 1) for i, sku in ((2, "A"), (3, "B"), (4, "C"))],
+             _item(5, None, "Q", "bundle", "20", 1, "4"), _item(6, 5, "D", "simple", "20", 1, "1")]
+    rows = {r.sku: r for r in OD.explode_order_rows(_docs(spark, [_doc(10, "1.00", items, None)])).collect()}
+    assert [rows[sku].coupon for sku in "ABCD"] == [D("3.34"), D("3.33"), D("3.33"), D("1.00")]
+    assert {rows[sku].price for sku in "ABC"} == {D("10.00")} and rows["A"].row_total == D("10.00")
+    assert sum(r.shipping_share for r in rows.values()) == D("1.00")
+
+
+def test_shipping_goes_to_parent_lines_before_their_skus(spark):
+    # Made-up order: 2 cents over two parent lines of 2 and 1 pieces; sharing by sku would give A, B and none to C.
+    items = [_item(1, None, "P", "bundle", "5", 1), _item(2, 1, "A", "simple", "5", 1), _item(3, 1, "B", "simple", "5", 1),
+             _item(4, None, "Q", "bundle", "5", 1), _item(5, 4, "C", "simple", "5", 1)]
+    splits = json.dumps([{"source": "1", "items": [{"sku": sku, "qty": "1"} for sku in "ABC"]}])
+    rows = OD.warehouse_shipping_split(_docs(spark, [_doc(11, "0.02", items, splits)])).collect()
+    assert {r.sku: r.shipping_share for r in rows} == {"A": D("0.01"), "B": D("0.00"), "C": D("0.01")}
+
+
 def test_rule_ids_and_promotions(spark):
     docs = _docs(spark, [_doc(9, "0", [], None, rules="7, 0,3.0,x,7")])
     rules = spark.createDataFrame([(7, "Seven", "s"), (3, " ", "three")], "rule_id int, name string, description string")

@@ -9,7 +9,7 @@ its own source's total, because the two reports do not reconcile.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import ratio
@@ -19,13 +19,14 @@ from vitrina.operators import ux as UX
 DIRECT = "direct"
 
 
-def certify_traffic(ux_measures: DataFrame, current_traffic: DataFrame, months: int = 12) -> DataFrame:
+def certify_traffic(ux_measures: DataFrame, current_traffic: DataFrame, months: int = 12,
+                    last: Column | None = None) -> DataFrame:
     """Per site: page sessions with utility and size-chart shares, and Direct's session and revenue shares.
 
     Page sessions are the Traffic rows of the URL-by-device report (each
     telemetry row once, by its hash) extracted in the ``months`` months up to
     the latest extraction; channel shares cover the ``months`` months up to
-    the latest traffic date.  Shares are rounded to 3 decimals.
+    ``last``, by default the latest traffic date.  Shares are rounded to 3 decimals.
     """
     rows = ux_measures.filter((F.col("report_name") == "url_device") & (F.col("metric_name") == "Traffic"))
     newest = value_of(rows.agg(F.max("extraction_date_utc")))
@@ -35,7 +36,7 @@ def certify_traffic(ux_measures: DataFrame, current_traffic: DataFrame, months:
         F.sum("sessions").alias("page_sessions"),
         F.sum(F.when(kind.isin(*UX.UTILITY_PAGE_TYPES), F.col("sessions")).otherwise(0.0)).alias("_util"),
         F.sum(F.when(kind == "size_chart", F.col("sessions")).otherwise(0.0)).alias("size_chart_sessions"))
-    last = value_of(current_traffic.agg(F.max("date")))
+    last = value_of(current_traffic.agg(F.max("date"))) if last is None else last
     recent = current_traffic.filter(F.col("date") > F.add_months(last, -months))
     direct = F.lower(F.trim("channel_group")) == DIRECT
     channel_side = recent.groupBy(F.col("property_name").alias("site")).agg(

@@ -16,6 +16,7 @@ from vitrina.functions.periods import month_start, traffic_light
 from vitrina.functions.ranking import top_k
 from vitrina.functions.text import clean, map_text
 from vitrina.functions.values import value_of
+from vitrina.sinks.tables import materialize
 
 NOT_SET = "(not set)"
 DIMENSIONS = {
@@ -181,13 +182,16 @@ def compare_periods(current: DataFrame) -> DataFrame:
 
 def top_campaigns(current: DataFrame, k: int = 15,
                   placeholders: tuple = CAMPAIGN_PLACEHOLDERS) -> DataFrame:
-    """Top named campaigns by sessions with conversion and share of all traffic, plus named totals."""
+    """Top named campaigns by sessions with conversion and share of all traffic, plus named totals.
+
+    The ranking, the totals and the shares all read one stored row per campaign.
+    """
     name = F.col("campaign")
     named = ~F.lower(F.trim(name)).isin(*placeholders)
-    per = current.groupBy("campaign").agg(
+    per = materialize(current.groupBy("campaign").agg(
         F.sum("sessions").alias("sessions"), F.sum("ecommerce_purchases").alias("purchases"),
-        F.sum("purchase_revenue").alias("revenue"))
-    all_sessions = value_of(current.agg(F.sum("sessions")))
+        F.sum("purchase_revenue").alias("revenue")))
+    all_sessions = value_of(per.agg(F.sum("sessions")))
     named_rows = per.filter(named)
     ranked = top_k(named_rows, [F.desc("sessions"), F.asc("campaign")], k)
     total = named_rows.agg(F.lit(0).alias("rank"), F.lit("NAMED_TOTAL").alias("campaign"),

@@ -364,7 +364,7 @@ def daily_digest(pos: DataFrame, orders: DataFrame, current_traffic: DataFrame,
     return out
 
 
-def refresh_windows(current_traffic: DataFrame, as_of: dt.date | str | None = None,
+def refresh_windows(current_traffic: DataFrame, as_of: dt.date | str | Column | None = None,
                     ranges: tuple = (365, 62), first_days: int = 7) -> DataFrame:
     """Traffic totals that are safe to refresh on ``as_of``.
 

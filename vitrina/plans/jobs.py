@@ -65,6 +65,10 @@ def _traffic(spark: SparkSession, folder: str) -> DataFrame:
     return T.current_traffic(Tables(spark, folder).traffic_daily)
 
 
+def _last_traffic_day(spark: SparkSession, folder: str) -> Column:
+    return value_of(Tables(spark, folder).traffic_daily.agg(F.max("date")))
+
+
 # Orders -------------------------------------------------------------------
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,7 +367,7 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return M.top_products(product_performance(spark, folder))
+    return M.top_products(TB.materialize(product_performance(spark, folder)))
 
 
 def promotion_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,7 +406,7 @@ def ux_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def certify_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    return CE.certify_traffic(_ux(spark, folder), _traffic(spark, folder))
+    return CE.certify_traffic(_ux(spark, folder), _traffic(spark, folder), last=_last_traffic_day(spark, folder))
 
 
 def tracking_defects(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,7 +541,7 @@ def order_docs_report_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_export_file(spark: SparkSession, folder: str) -> DataFrame:
-    rows = order_export(spark, folder)
+    rows = TB.materialize(order_export(spark, folder))
     TB.export_table(rows, work_path(spark, "order_export"), ["site", "local_date", "id", "sku", "source_id"])
     return rows
 
@@ -641,7 +645,7 @@ def daily_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return FD.refresh_windows(_traffic(spark, folder))
+    return FD.refresh_windows(_traffic(spark, folder), F.date_add(_last_traffic_day(spark, folder), 1))
 
 
 def traffic_report(spark: SparkSession, folder: str) -> DataFrame:
