@@ -20,8 +20,8 @@ from vitrina.llm.words import text_buffers
 SIZE = 1 << 12
 #: Centroids are fitted on at most so many texts of each language, chosen by a hash of their ids.
 SAMPLE_TEXTS = 1500
-#: The choice is first made within so many parts of each language, as one language may hold most texts.
-SAMPLE_PARTS = 1024
+#: The sample is chosen in so many equal parts of each language, as one language may hold most texts.
+SAMPLE_PARTS = 30
 CENTROIDS = 4
 UNDETERMINED = "und"
 GUESSES = "doc_id long, held_out boolean, lang_pred string, score double, rejected boolean"
@@ -110,11 +110,9 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
     known = docs.filter("NOT held_out AND lang IS NOT NULL AND text IS NOT NULL")
     rarity = _rarity(known)
     turn = F.xxhash64("doc_id", F.octet_length("text")).alias("turn")
-    chosen = known.select("lang", turn).withColumn("part", F.pmod("turn", F.lit(SAMPLE_PARTS)))
-    for group in (["lang", "part"], ["lang"]):
-        first = Window.partitionBy(*group).orderBy("turn")
-        chosen = chosen.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= SAMPLE_TEXTS)
-    chosen = chosen.select("lang", "turn").distinct()  # SAMPLE_TEXTS per language
+    part = Window.partitionBy("lang", F.pmod("turn", F.lit(SAMPLE_PARTS))).orderBy("turn")
+    chosen = (known.select("lang", turn).withColumn("place", F.row_number().over(part))
+              .filter(F.col("place") <= SAMPLE_TEXTS // SAMPLE_PARTS).select("lang", "turn").distinct())  # SAMPLE_TEXTS per language
     sample = (known.select("lang", turn, "text").join(F.broadcast(chosen), ["lang", "turn"])
               .groupBy("lang", "turn").agg(F.min("text").alias("text")))
     rows = sample.groupBy("lang").applyInArrow(_clusters(rarity), "lang string, centre binary, limit double").collect()
