@@ -186,6 +186,24 @@ def test_personal_data_positions_and_redaction(spark):
     assert clean[1] == "card <card>, not 4111 1111 1111 1112" and clean[7] is None
 
 
+def spans_and_redaction(spark, texts):
+    found = personal_data.find_personal_data(documents(spark, texts))
+    rows = found.select("doc_id", personal_data.joined(F.col("spans")).alias("spans"),
+                        personal_data.redacted(F.col("text"), F.col("spans")).alias("clean")).collect()
+    return [(r.spans, r.clean) for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_account_numbers_end_at_their_own_length(spark):
+    # Account numbers from public format examples, in sentences made up for this test.
+    number = "DE89370400440532013000"
+    spaced = "DE89 3704 0044 0532 0130 00"
+    found = spans_and_redaction(spark, [f"{number} Please pay", f"{spaced} BIC COBADEFF", f"{number} 12 euro", f"{number}1 Please pay",
+                                        f"VAT DE123456789 IBAN {spaced} NOW", f"{number} GB82 WEST 1234 5698 7654 32 X"])
+    assert [clean for _, clean in found] == ["<iban> Please pay", "<iban> BIC COBADEFF", "<iban> 12 euro", f"{number}1 Please pay",
+                                             "VAT DE123456789 IBAN <iban> NOW", "<iban> <iban> X"]
+    assert found[0][0] == "iban:0:22" and found[1][0] == "iban:0:27"
+
+
 def test_licence_places(spark):
     texts = ["Licensed under CC BY-NC 4.0. cc by, CC by", "GNU General Public License, version 3", "all rights, reserved: all rights", None, ""]
     found = {r.doc_id: r for r in licences.digest(licences.find_licences(documents(spark, texts))).collect()}

@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 
 CONTEXT_LENGTH = 40
 LEAST_SCORE = 0.5
+#: Characters of an IBAN, without spaces, and the countries that use so many.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
 
 
 def _digits(value: Column) -> Column:
@@ -59,12 +65,20 @@ def _mod_97(value: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, char: F.when(char == "", rest).otherwise(add(rest, char))) == 1
 
 
+def _iban(rest: Column) -> Column:
+    """The IBAN that ``rest`` starts with: as long as its country's are, or else up to the end of the run."""
+    own = "|".join(rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])" for length, codes in IBAN_LENGTHS.items())
+    return F.regexp_extract(rest, rf"^(?:{own}|[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+(?![A-Za-z0-9]))", 0)
+
+
 @dataclass(frozen=True)
 class Kind:
     """What a kind looks like, what confirms it, and the words that make it likelier.
 
     Quantifiers are possessive and patterns start only at the start of a run, so
     a very long run of digits or letters costs one pass and no recursion.
+    Where a pattern shows only the start, ``whole`` reads the value from the text
+    that begins there, or gives an empty text; so a false start hides no later one.
     """
 
     name: str
@@ -73,16 +87,19 @@ class Kind:
     score: float
     words: str
     always: bool = True
+    whole: Callable[[Column], Column] | None = None
 
 
+#: More characters than any value that ``whole`` reads.
+WHOLE_LENGTH = 80
 KINDS = [
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          lambda v: F.lit(True), 0.9, "mail|contact|write"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _octets, 0.6, "ip|address|host|server"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){12,}+", _luhn, 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, 0.6, "phone|call|tel|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _mod_97, 0.8,
-         "iban|account|bank", always=False),
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})", _mod_97, 0.8,
+         "iban|account|bank", always=False, whole=_iban),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.3,
          "ssn|social security", always=False),
 ]
@@ -97,18 +114,22 @@ def _spans(text: Column, kind: Kind) -> Column:
     def add(done: Column, pair: Column) -> Column:
         gap, found = pair["gap"], pair["found"]
         start = done["at"] + F.length(gap)
-        end = start + F.length(found)
+        value = kind.whole(F.substring(text, start + 1, F.lit(WHOLE_LENGTH))) if kind.whole else found
+        end = start + F.length(value)
         low = F.greatest(start - CONTEXT_LENGTH, F.lit(0))
         near = F.substring(text, low + 1, start - low).rlike(rf"(?i)\b(?:{kind.words})")
         score = F.lit(kind.score) + F.when(near, (1 - kind.score) / 2).otherwise(0.0)
-        keep = found.isNotNull() & kind.valid(found)
+        keep = found.isNotNull() & kind.valid(value)
+        if kind.whole:  # values may overlap; one inside an earlier one doesn't count
+            keep = keep & (value != "") & (end > done["until"])
         if not kind.always:
             keep = keep & (score >= LEAST_SCORE)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        return F.struct(F.coalesce(end, start).alias("at"),
+        return F.struct(F.coalesce(start + F.length(found), start).alias("at"),
+                        F.when(keep, end).otherwise(done["until"]).alias("until"),
                         F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda done: done["spans"])
+    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit(0).alias("until"), nothing.alias("spans")), add, lambda done: done["spans"])
     return F.when(text.rlike(kind.pattern), found).otherwise(nothing)
 
 
