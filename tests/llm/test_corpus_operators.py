@@ -204,6 +204,17 @@ def test_account_numbers_end_at_their_own_length(spark):
     assert found[0][0] == "iban:0:22" and found[1][0] == "iban:0:27"
 
 
+def test_card_numbers_inside_longer_runs_of_digits(spark):
+    # Card numbers for trial payments, in sentences made up for this test.
+    number = "4111 1111 1111 1111"
+    found = spans_and_redaction(spark, [f"card {number} 12/27", f"{number} 123 45", "no 12 5555555555554444 4111-1111-1111-1111",
+                                        f"card {number}", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16", "4" * 5000, f"10.0.0.255 {number} 12"])
+    assert found[0] == ("embedded_card:5:24", "card <embedded_card> 12/27")
+    assert found[1][1] == "<embedded_card> 123 45" and found[2][1] == "no 12 <embedded_card> <embedded_card>"
+    assert found[3] == ("card:5:24", "card <card>") and found[4][0] == found[5][0] == ""
+    assert "1111" not in found[6][1]
+
+
 def test_licence_places(spark):
     texts = ["Licensed under CC BY-NC 4.0. cc by, CC by", "GNU General Public License, version 3", "all rights, reserved: all rights", None, ""]
     found = {r.doc_id: r for r in licences.digest(licences.find_licences(documents(spark, texts))).collect()}

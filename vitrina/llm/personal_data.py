@@ -71,6 +71,13 @@ def _iban(rest: Column) -> Column:
     return F.regexp_extract(rest, rf"^(?:{own}|[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+(?![A-Za-z0-9]))", 0)
 
 
+def _embedded_card(rest: Column) -> Column:
+    """The longest card number made of the first digit groups of ``rest``; only the last group may have fewer than three digits."""
+    values = F.array(*[F.regexp_extract(rest, rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in range(19, 12, -1)])
+    fit = F.filter(values, lambda v: v.rlike(r"^[0-9]{3,}(?:[\x20-][0-9]{3,})*(?:[\x20-][0-9]{1,2})?$") & _luhn(v))
+    return F.coalesce(F.get(fit, F.lit(0)), F.lit(""))
+
+
 @dataclass(frozen=True)
 class Kind:
     """What a kind looks like, what confirms it, and the words that make it likelier.
@@ -102,6 +109,9 @@ KINDS = [
          "iban|account|bank", always=False, whole=_iban),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.3,
          "ssn|social security", always=False),
+    # Card numbers in longer runs of digits, such as before an expiry date; they start like those of a known issuer.
+    Kind("embedded_card", r"(?<![0-9])(?=[3-6]|2[2-7])[0-9](?=(?:[\x20-]?[0-9]){12})", lambda v: F.lit(True), 0.6,
+         "card|visa|credit|payment", always=False, whole=_embedded_card),
 ]
 BASE = [kind.name for kind in KINDS if kind.always]
 
@@ -139,7 +149,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A NULL or empty text has no spans; repeated rows have the same; other columns are kept.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.withColumn("spans", F.concat(*[_spans(text, kind) for kind in KINDS]))
+    return docs.withColumn("spans", F.concat(*[_spans(text, kind) for kind in KINDS])).withColumn("spans", _without_inner_cards(F.col("spans")))
+
+
+def _without_inner_cards(spans: Column) -> Column:
+    """``spans`` without the embedded cards that lie inside a span of another kind."""
+    def inside(card: Column) -> Column:
+        return F.exists(spans, lambda s: (s["kind"] != card["kind"]) & (s["start"] <= card["start"]) & (s["end"] >= card["end"]))
+
+    return F.filter(spans, lambda s: (s["kind"] != "embedded_card") | ~inside(s))
 
 
 def joined(spans: Column) -> Column:
@@ -148,13 +166,13 @@ def joined(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; of overlapping spans the first counts."""
+    """The text with each span replaced by its kind in angle brackets; overlapping spans are replaced together by the first one's kind."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
 
     def add(done: Column, span: Column) -> Column:
         more = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit("<"), span["kind"], F.lit(">"))
         fresh = span["start"] >= done["at"]
-        return F.struct(F.when(fresh, -span["end"]).otherwise(done["at"]).alias("at"), F.when(fresh, more).otherwise(done["out"]).alias("out"))
+        return F.struct(F.greatest(-span["end"], done["at"]).alias("at"), F.when(fresh, more).otherwise(done["out"]).alias("out"))
 
     return F.when(F.size(spans) > 0, F.aggregate(
         ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
