@@ -215,6 +215,18 @@ def test_card_numbers_inside_longer_runs_of_digits(spark):
     assert "1111" not in found[6][1]
 
 
+def test_context_on_both_sides_and_in_lists(spark):
+    # Social security numbers and sentences made up for this test.
+    numbers = [f"123-45-{n}" for n in range(6001, 6013)]
+    listed, tags = ", ".join(numbers), ", ".join(["<ssn>"] * 12)
+    far = " and so on" * 6
+    found = spans_and_redaction(spark, ["123-45-6789 is my social security number", f"social security numbers: {listed}",
+                                        f"{listed} (social security)", f"part {listed}", f"ssn {numbers[0]}{far} {numbers[1]}"])
+    assert [clean for _, clean in found] == ["<ssn> is my social security number", f"social security numbers: {tags}",
+                                             f"{tags} (social security)", f"part {listed}", f"ssn <ssn>{far} {numbers[1]}"]
+    assert found[0][0] == "ssn:0:11"
+
+
 def test_licence_places(spark):
     texts = ["Licensed under CC BY-NC 4.0. cc by, CC by", "GNU General Public License, version 3", "all rights, reserved: all rights", None, ""]
     found = {r.doc_id: r for r in licences.digest(licences.find_licences(documents(spark, texts))).collect()}

@@ -2,8 +2,9 @@
 
 Patterns propose spans; card numbers must pass the Luhn check, IBANs their
 remainder modulo 97, addresses and phone numbers their ranges.  Words shortly
-before a span raise its score.  Kinds whose pattern also fits harmless numbers
-(social security numbers) count only with such a word.
+before or after a span raise its score.  Kinds whose pattern also fits harmless
+numbers (social security numbers) count only with such a word, or close to
+another span of their kind that counts.
 
 Spans are found by splitting the text at its matches: the lengths of the parts
 give every position, so one pass of the pattern finds all.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 CONTEXT_LENGTH = 40
 LEAST_SCORE = 0.5
+SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 #: Characters of an IBAN, without spaces, and the countries that use so many.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
@@ -116,10 +118,27 @@ KINDS = [
 BASE = [kind.name for kind in KINDS if kind.always]
 
 
+def _supported(spans: Column, score: float) -> Column:
+    """The spans in reverse order; one that lies close to a likely span before it in ``spans`` gets this score at least."""
+    def add(done: Column, span: Column) -> Column:
+        close = F.greatest(span["start"] - done["end"], done["start"] - span["end"]) <= CONTEXT_LENGTH
+        better = F.when(close, F.greatest(span["score"], F.lit(score))).otherwise(span["score"])
+        likely = better >= LEAST_SCORE
+        raised = F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"), better.alias("score"))
+        return F.struct(F.when(likely, span["start"]).otherwise(done["start"]).alias("start"),
+                        F.when(likely, span["end"]).otherwise(done["end"]).alias("end"),
+                        F.concat(F.array(raised), done["spans"]).alias("spans"))
+
+    far = F.lit(-CONTEXT_LENGTH - 1)
+    first = F.struct(far.alias("start"), far.alias("end"), F.array().cast(SPANS).alias("spans"))
+    return F.aggregate(spans, first, add, lambda done: done["spans"])
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind: kind, start, end (code points, end exclusive) and score."""
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
-    nothing = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
+    nothing = F.array().cast(SPANS)
+    with_context = kind.score + (1 - kind.score) / 2
 
     def add(done: Column, pair: Column) -> Column:
         gap, found = pair["gap"], pair["found"]
@@ -127,19 +146,20 @@ def _spans(text: Column, kind: Kind) -> Column:
         value = kind.whole(F.substring(text, start + 1, F.lit(WHOLE_LENGTH))) if kind.whole else found
         end = start + F.length(value)
         low = F.greatest(start - CONTEXT_LENGTH, F.lit(0))
-        near = F.substring(text, low + 1, start - low).rlike(rf"(?i)\b(?:{kind.words})")
-        score = F.lit(kind.score) + F.when(near, (1 - kind.score) / 2).otherwise(0.0)
+        sides = F.concat_ws("\n", F.substring(text, low + 1, start - low), F.substring(text, end + 1, F.lit(CONTEXT_LENGTH)))
+        near = sides.rlike(rf"(?i)\b(?:{kind.words})")
+        score = F.when(near, with_context).otherwise(kind.score)
         keep = found.isNotNull() & kind.valid(value)
         if kind.whole:  # values may overlap; one inside an earlier one doesn't count
             keep = keep & (value != "") & (end > done["until"])
-        if not kind.always:
-            keep = keep & (score >= LEAST_SCORE)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
         return F.struct(F.coalesce(start + F.length(found), start).alias("at"),
                         F.when(keep, end).otherwise(done["until"]).alias("until"),
                         F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
     found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit(0).alias("until"), nothing.alias("spans")), add, lambda done: done["spans"])
+    if kind.score < LEAST_SCORE:
+        found = F.filter(_supported(_supported(found, with_context), with_context), lambda s: s["score"] >= LEAST_SCORE)
     return F.when(text.rlike(kind.pattern), found).otherwise(nothing)
 
 
