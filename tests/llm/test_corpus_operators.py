@@ -250,3 +250,15 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
         order = np.lexsort((np.arange(3000), ((data - data[q]) ** 2).sum(axis=1)))
         hits += len(set(order[order != q][:10]) & set(got[q].values()))
     assert len(got) == 30 and hits >= 0.9 * 300 and (got[0][1], got[0][2]) == (5, 7)
+
+
+def test_nearest_vectors_recall_with_few_lists(spark):
+    data = np.random.default_rng(0).standard_normal((4500, 64))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest.nearest_vectors(vectors, F.col("id") % 20 == 0, 10).collect()}
+    hits = 0
+    for q in range(0, 4500, 20):
+        order = np.argsort(((data - data[q]) ** 2).sum(axis=1))
+        hits += sum((q, int(i)) in found for i in order[order != q][:10])
+    assert hits >= 0.9 * 2250

@@ -21,7 +21,7 @@ SAMPLE_ROWS = 20_000
 ROWS_PER_LIST = 1000
 MOST_LISTS = 2048
 LIST_ROWS = 20_000
-#: Share of the lists that a query visits; vectors with little structure need most of them for a recall over 0.9.
+#: Share of the lists that a query visits, besides one more; vectors with little structure need most of them for a recall over 0.9.
 PROBED_SHARE = 0.75
 DIMENSIONS = 16
 #: How many standard errors a partial distance must lie beyond the bound.
@@ -124,7 +124,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int, id_column: str
                 continue
             order = np.argsort(_squares(_matrix(batch.column("vector")), centres), axis=1)
             held = np.cumsum(sizes[order], axis=1) - sizes[order]
-            query, place = np.nonzero((np.arange(len(centres)) < probes * len(centres)) | (held <= 5 * k))
+            query, place = np.nonzero((np.arange(len(centres)) < probes * len(centres) + 1) | (held <= 5 * k))
             lists = order[query, place]
             many = parts[lists]
             part = np.arange(int(many.sum())) - np.repeat(np.cumsum(many) - many, many)
