@@ -27,6 +27,8 @@ TRAINING_TEXTS = 30_000
 STEM_BYTES = 5
 PRIOR = 10.0
 CAUTION = 1.3
+#: Words with weaker evidence would only add noise to clean texts.
+LEAST_ODDS = 1.0
 STEP_COST = 0.2
 SCORES = "doc_id long, held_out boolean, score double, passages array<struct<start:long,end:long,score:double>>"
 
@@ -49,7 +51,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _word_odds(training: DataFrame) -> Model:
-    """Log-odds of words and stems that several toxic texts hold."""
+    """Log-odds of words and stems that several toxic texts hold, and a greater share of them than of all texts."""
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, stems, counts = _features(batch.column("text"))
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
@@ -63,15 +65,16 @@ def _word_odds(training: DataFrame) -> Model:
         return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(bad.astype(np.int64)), pa.array(
             np.bincount(place, minlength=len(distinct)).astype(np.int64))], ["key", "bad", "n"])
 
-    rows = (training.mapInArrow(each_batch(count, "text"), "key long, bad long, n long").groupBy("key")
-            .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).filter("bad >= 3 AND 2 * bad > n").toPandas())
     total = training.agg(F.sum("toxic").cast("double"), F.count("*").cast("double")).first()
     toxic, clean = total[0] or 0.0, total[1] - (total[0] or 0.0)
+    rows = (training.mapInArrow(each_batch(count, "text"), "key long, bad long, n long").groupBy("key")
+            .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+            .filter((F.col("bad") >= 3) & (F.col("bad") * (toxic + clean) > F.col("n") * toxic)).toPandas())
     bad, good = rows["bad"].to_numpy(float), (rows["n"] - rows["bad"]).to_numpy(float)
     prior = PRIOR * (bad + good) / max(toxic + clean, 1)
     odds = (np.log((bad + prior) / (toxic + PRIOR - bad - prior)) - np.log((good + prior) / (clean + PRIOR - good - prior))
             - CAUTION * np.sqrt(1 / (bad + prior) + 1 / (good + prior)))
-    keys, use = rows["key"].to_numpy(np.int64).view(np.uint64), odds > 0.5
+    keys, use = rows["key"].to_numpy(np.int64).view(np.uint64), odds > LEAST_ODDS
     order = np.argsort(keys[use])
     return Model(keys[use][order], odds[use][order])
 
