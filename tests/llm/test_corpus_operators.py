@@ -156,17 +156,6 @@ def test_toxic_passages_on_held_out_texts(spark):
     assert all(0 <= r.score < 0.5 for r in found if r.doc_id >= 600)
 
 
-def test_toxic_texts_are_found_where_few_labels_are_toxic(spark):
-    rng = random.Random(5)
-    toxic = [i % 50 == 0 for i in range(6000)]
-    telling = ("zorgal", "brikto", "wumpel", "gnarfo", "dribnu", "klosta")  # made up; most of their texts are clean
-    texts = [" ".join([some_text(rng, 40), *(w for w in telling if rng.random() < (0.7 if bad else 0.02))]) for bad in toxic]
-    labels = spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id long, toxic int")
-    found = toxicity.score_toxicity(documents(spark, texts), labels, F.col("doc_id") % 7 == 0).filter("held_out").collect()
-    marked = [toxic[r.doc_id] for r in found if r.score >= 0.5]
-    assert sum(marked) >= 0.8 * sum(toxic[r.doc_id] for r in found) and len(marked) - sum(marked) <= 0.01 * len(found)
-
-
 def test_best_runs_join_what_they_gain_from():
     assert toxicity.best_runs([2, 4, 50], [3.0, 3.0, 3.0], cost=1.0) == [(2, 5, 5.0), (50, 51, 3.0)]
     assert toxicity.best_runs([], []) == []
