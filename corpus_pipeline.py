@@ -60,8 +60,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of each document."""
-    return byte_pairs.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """The token ids of each document, and a digest of the bytes that they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks).select(
+        "doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def _row_key() -> Column:

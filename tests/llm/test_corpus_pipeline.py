@@ -1,5 +1,6 @@
 """The corpus pipeline decides row by row, on small documents made up here."""
 
+import hashlib
 import os
 import random
 
@@ -44,3 +45,10 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     assert kept == sorted([(1, a), (3, b), (4, c), (5, d), (None, None), (6, "")], key=str)
     assert docs.filter("doc_id >= 1000").count() == 200
     assert "TOKENIZER_DIR" in os.environ and pipeline.run(spark, folder).count() == 206
+
+
+def test_token_ids_decode_to_the_texts(spark):
+    texts = ["made up, für  den\nTest 日本", "", None, "a" * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.decoded_sha256 for r in pipeline.encode(spark, docs, "").collect()}
+    assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
