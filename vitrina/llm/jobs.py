@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm import (byte_pairs, contamination, language_id, language_model, licences, nearest, set_join,
-                         token_files, toxicity)
+                         signature_forest, token_alignment, token_files, toxicity, whitening)
 from vitrina.llm import personal_data as personal_data_spans
 from vitrina.llm.storage import each_batch
 from vitrina.session import work_path
@@ -88,3 +88,20 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest.nearest_vectors(table(spark, folder, "embeddings"), F.col("id") % 100 == 0, k=10)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 strongest principal components, scaled to variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stands for the group."""
+    return signature_forest.near_copies(table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = token_alignment.compare_tokenizers(table(spark, folder, "documents"), *files)
+    return found.withColumn("groups_sha256", F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
