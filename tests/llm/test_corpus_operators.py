@@ -144,6 +144,17 @@ def test_byte_pairs_of_cut_texts(spark, mixed, monkeypatch):
     assert {r.doc_id: bytes(r.decoded) for r in decoded} == {i: (t or "").encode() for i, t in enumerate(mixed)}
 
 
+def test_byte_pairs_with_white_space_at_every_place_around_a_border():
+    name = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
+    encoding, split = byte_pairs._encoding(open(name, "rb").read(), byte_pairs.PATTERN), byte_pairs.regex.compile(byte_pairs.PATTERN)
+    for space in ("\n\n", "  ", " \n", "\t", "\r\n\r\n", "\x1c ", "\u3000 ", " " * 40, "'s ", " 12 "):
+        for place in range(56, 84):
+            text = ("word, " * 30)[:place] + space + "next words. " * 12
+            cuts = byte_pairs.cut_points(text, split, chunk=64, overlap=16)
+            ids = [i for a, b in zip(cuts, [*cuts[1:], len(text)]) for i in encoding.encode_ordinary(text[a:b])]
+            assert ids == encoding.encode_ordinary(text)
+
+
 def test_toxic_passages_on_held_out_texts(spark):
     rng = random.Random(8)
     toxic = [i % 4 == 0 for i in range(600)]

@@ -4,7 +4,8 @@ A rank file and a split pattern define the encoding: each match of the pattern i
 encoded on its own.  Long texts are cut into overlapping chunks that are
 pre-tokenised independently of each other.  From the first place where two
 neighbours agree on a boundary, they agree on all that follow, so the text is cut
-there, and the pieces are encoded one by one.  No encoder call sees more than
+there, and the pieces are encoded one by one.  A cut never follows white space, whose
+match depends on the next character.  No encoder call sees more than
 about a chunk, unless a single match is longer.
 """
 
@@ -48,7 +49,7 @@ def cut_points(text: str, split: regex.Pattern, chunk: int = CHUNK, overlap: int
         # a neighbour that starts at the last sure boundary, and one that starts at the border
         mine = _boundaries(text, cuts[-1], border + overlap, split)
         theirs = set(_boundaries(text, border, border + overlap, split))
-        shared = next((place for place in mine if place in theirs), None)
+        shared = next((place for place in mine if place in theirs and not text[place - 1].isspace()), None)
         if shared is not None:
             cuts.append(shared)
     return cuts
