@@ -26,7 +26,8 @@ from vitrina.llm.storage import each_batch, written
 MAX_BITS = 16
 CHECKPOINT = 256
 BLOCK_IDS = 1 << 19
-CACHED_PIECES = 800_000
+#: A worker keeps the ids of so many pieces, about 50 MB.
+CACHED_PIECES = 200_000
 BLOCKS = ("part int, block int, doc_ids array<long>, sizes array<int>, checkpoints array<int>, "
           "n_tokens long, bits binary")
 
