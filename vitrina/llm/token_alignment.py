@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,15 +25,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.storage import each_batch, written
+from vitrina.llm.storage import written
 from vitrina.llm.token_files import PieceTokenizer, byte_alphabet
+from vitrina.llm.words import text_slices
 
 LANE_BYTES = 1024
+#: Batches are cut to so many bytes of text or ids, which bounds the arrays of a task.
+SLICE_BYTES = 1 << 20
 TOKENS = "doc_id long, a_ids binary, b_ids binary, a_cuts binary, b_cuts binary"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
+def _sliced(function: Callable[[pa.RecordBatch], pa.RecordBatch],
+            column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lifts a function of a small batch to ``mapInArrow``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(function, text_slices(batch, column, SLICE_BYTES))
+    return run
+
+
 class _Tokenizers:
     """Both tokenizers, and the bytes of each of their entries."""
 
@@ -120,7 +132,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
             _cut_marks(a_cuts, a_sizes), _cut_marks(b_cuts, b_sizes)], ["doc_id", "a_ids", "b_ids", "a_cuts", "b_cuts"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(each_batch(align, "text"), TOKENS)
+    return docs.mapInArrow(_sliced(align, "text"), TOKENS)
 
 
 class _Sequence:
@@ -146,8 +158,8 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """How many links of the corpus hold each pair of ids (the B id in the upper half of ``pair``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            new, own = np.unique(_read(batch)[2], return_counts=True)
+        for part in (part for batch in batches for part in text_slices(batch, "a_ids", SLICE_BYTES)):
+            new, own = np.unique(_read(part)[2], return_counts=True)
             pairs, place = np.unique(np.concatenate((pairs, new)), return_inverse=True)
             counts = np.bincount(place, np.concatenate((counts, own)), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
@@ -206,4 +218,4 @@ def compare_tokenizers(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
             batch.column("doc_id"), *map(pa.array, (a.sizes, b.sizes, groups, groups, per_text(best[place]), per_text(n[place]))),
             _group_texts(a, b)], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
-    return aligned.mapInArrow(each_batch(score, "a_ids"), ALIGNED)
+    return aligned.mapInArrow(_sliced(score, "a_ids"), ALIGNED)
