@@ -36,6 +36,8 @@ DEPTH = 2
 NEIGHBOURS = 32
 #: Of all 48 signature values, a linked pair agrees in fewer than this with a chance of 2 in a million.
 LEAST_EQUAL = 28
+#: Links are first joined up in tasks of about so many.
+TASK_LINKS = 1_000_000
 #: A family with more sets is compared part by part, every part with every other.
 PART_SETS = 4000
 SIGNATURE = [f"tree_{i}" for i in range(TREES)]
@@ -144,7 +146,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
     found = written(ordered.mapInArrow(compare, "a long, b long, border int, " + ORDERED), "signature-neighbours")
     across = (found.filter("border IS NOT NULL").select("border", *order, *SIGNATURE).groupBy("border")
               .applyInArrow(compare_border, "a long, b long"))
-    return found.filter("border IS NULL").select("a", "b").unionByName(across).distinct()
+    return found.filter("border IS NULL").select("a", "b").unionByName(written(across, "border-neighbours"))
 
 
 def _border_rows(rows: pa.Table, border: int, names: list[str]) -> pa.RecordBatch:
@@ -155,6 +157,29 @@ def _border_rows(rows: pa.Table, border: int, names: list[str]) -> pa.RecordBatc
                                        *(rows[name].combine_chunks() for name in names[3:])], names)
 
 
+def groups_of(links: DataFrame, name: str) -> DataFrame:
+    """``id`` and ``component``, the smallest id reachable, for all ids of the written links (a, b).
+
+    Each task joins up its own links first.  Only where ids still have several
+    smaller ones are the tasks' results joined step by step.
+    """
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [np.stack([batch.column(end).to_numpy() for end in "ab"]) for batch in batches]
+        ids, place = np.unique(np.concatenate(ends or [np.zeros((2, 0), np.int64)], axis=1), return_inverse=True)
+        one, other = place.reshape(2, -1)
+        label = first_of_component(len(ids), one, other)
+        moved = label != np.arange(len(ids))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[label[moved]])], ["a", "b"])
+
+    links = written(links.coalesce(links.count() // TASK_LINKS + 1).mapInArrow(contract, "a long, b long"), name)
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    if not ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1 AND up > 0").isEmpty():
+        return connected(links, name)
+    roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
+
+
 def linked_sets(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The position of the first set of each set's group, comparing whole sets (``keys`` holds them one after another)."""
     codes = np.unique(keys, return_inverse=True)[1]
@@ -209,7 +234,8 @@ def confirmed_links(docs: DataFrame, families: DataFrame) -> DataFrame:
     tasks = F.when(F.col("parts") == 1, F.array(F.pmod(F.xxhash64("family"), F.lit(small)))).otherwise(F.transform(
         F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0))),
         lambda other: F.xxhash64("family", F.least(part, other), F.greatest(part, other))))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id", "family", tasks.alias("tasks")), "id")
+    members = members.select("id", "family", tasks.alias("tasks")).hint("merge")  # they grow with the corpus: never broadcast
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members, "id")
     return (texts.select(F.explode("tasks").alias("task"), "family", "id", "text").groupBy("task")
             .applyInArrow(lambda table: _confirmed(table), "a long, b long"))
 
@@ -229,9 +255,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     sketches = written(docs.mapInArrow(each_batch(_sketch, "text"), SKETCH), "sketches")
     sets = sketches.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("id"), *[F.min(name).alias(name) for name in SIGNATURE]).filter("id IS NOT NULL")
-    families = written(connected(candidate_links(sets), "signature-families"), "signature-families")
+    families = written(groups_of(candidate_links(sets), "signature-families"), "signature-families")
     links = written(confirmed_links(docs, families), "confirmed-copies")
     found = sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(sets.select("set_a", "set_b", "id"), ["set_a", "set_b"], "left")
-    found = found.withColumn("id", F.expr("CASE WHEN n_shingles > 0 THEN id END")).join(connected(links, "copies"), "id", "left")
+    found = found.withColumn("id", F.expr("CASE WHEN n_shingles > 0 THEN id END")).join(groups_of(links, "copies"), "id", "left")
     found = found.withColumn("component_id", F.coalesce("component", "id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
