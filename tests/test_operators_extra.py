@@ -97,9 +97,8 @@ def test_business_dates(spark):
 def test_month_to_date_clamps_to_shorter_month(spark):
     days = [dt.date(2026, 2, d) for d in (1, 28)] + [dt.date(2026, 3, 1), dt.date(2026, 3, 31)]
     df = spark.createDataFrame([(d,) for d in days], "d date")
-    got = {r.d: r.period for r in Q.tag_periods(df, "d", "mtd_mom", "2026-03-31").collect()}
-    assert got == {dt.date(2026, 2, 1): "previous", dt.date(2026, 2, 28): "previous",
-                   dt.date(2026, 3, 1): "current", dt.date(2026, 3, 31): "current"}
+    got = {(r.d, r.is_current) for r in Q.tag_periods(df, "d", "2026-03-31").filter("period = 'month_to_date'").collect()}
+    assert got == {(dt.date(2026, 2, 1), False), (dt.date(2026, 2, 28), False), (dt.date(2026, 3, 1), True), (dt.date(2026, 3, 31), True)}
 
 
 def test_local_day_filter(spark):

@@ -93,6 +93,15 @@ CASES = {
     "checkout_funnel": (jobs.checkout_funnel, devices_sql.CHECKOUT_FUNNEL_SQL),
     "device_mix": (jobs.device_mix, devices_sql.DEVICE_MIX_SQL),
     "top_organic_queries": (jobs.top_organic_queries, devices_sql.TOP_ORGANIC_QUERIES_SQL),
+    "derive_lead_times": (jobs.derive_lead_times, ux_sql.DERIVE_LEAD_TIMES_SQL),
+    "ux_by_campaign": (jobs.ux_by_campaign, ux_sql.UX_BY_CAMPAIGN_SQL),
+    "page_speed_gaps": (jobs.page_speed_gaps, ux_sql.PAGE_SPEED_GAPS_SQL),
+    "checkout_error_log": (jobs.checkout_error_log, ux_sql.CHECKOUT_ERROR_LOG_SQL),
+    "checkout_obstacles": (jobs.checkout_obstacles, ux_sql.CHECKOUT_OBSTACLES_SQL),
+    "sales_base": (jobs.sales_base, sales_sql.SALES_BASE_SQL),
+    "stock_cover": (jobs.stock_cover, sales_sql.STOCK_COVER_SQL),
+    "bought_together": (jobs.bought_together, orders_sql.BOUGHT_TOGETHER_SQL),
+    "period_overview": (jobs.period_overview, operations_sql.PERIOD_OVERVIEW_SQL),
     "certify_traffic": (jobs.certify_traffic, certification_sql.CERTIFY_TRAFFIC_SQL),
 }
 

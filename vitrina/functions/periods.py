@@ -55,3 +55,18 @@ def on_days(ts_col: str, first: Column, last: Column) -> Column:
     return ((F.col(ts_col) >= first.cast("timestamp_ntz"))
             & (F.col(ts_col) < F.date_add(last, 1).cast("timestamp_ntz")))
 
+
+def usual_periods(as_of: Column) -> dict[str, tuple[Column, Column, Column, Column]]:
+    """First and last day of each usual reporting period up to ``as_of``, and of the period it is compared with."""
+    month, year = F.trunc(as_of, "month"), F.trunc(as_of, "year")
+
+    def back(day: Column, months: int) -> Column:
+        return F.add_months(day, -months)
+
+    return {
+        "last_7_days": (F.date_sub(as_of, 6), as_of, F.date_sub(as_of, 13), F.date_sub(as_of, 7)),
+        "last_month": (back(month, 1), F.date_sub(month, 1), back(month, 2), F.date_sub(back(month, 1), 1)),
+        "month_to_date": (month, as_of, back(month, 1), back(as_of, 1)),
+        "month_last_year": (month, as_of, back(month, 12), back(as_of, 12)),
+        "year_to_date": (year, as_of, back(year, 12), back(as_of, 12)),
+    }

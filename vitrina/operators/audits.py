@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.periods import month_start
 from vitrina.functions.values import value_of
 
 # Browser error categories and the words that mark them, case ignored; the first category that matches wins.
@@ -106,6 +107,41 @@ def audit_report(audits: DataFrame, runs: int = 3) -> DataFrame:
         F.coalesce("errors", F.lit(0)).cast("long").alias("errors"), "example")
 
 
+def error_log(audits: DataFrame) -> DataFrame:
+    """Browser errors numbered from 1 per run and site, by audit and then in the order in which they were seen.
+
+    Audits are numbered by the errors before them, so only audits are sorted, not errors.
+    """
+    seen = audits.select("run_id", F.col("property_name").alias("site"), "audit_id", "device",
+                         F.filter("errors", lambda e: e.isNotNull()).alias("errors")).filter(F.size("errors") > 0)
+    order = Window.partitionBy("run_id", "site").orderBy("audit_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.size("errors")).over(order), F.lit(0))
+    return seen.withColumn("before", before).select("*", F.posexplode("errors").alias("place", "e")).select(
+        "run_id", "site", (F.col("before") + F.col("place") + 1).cast("long").alias("error_no"), "audit_id", "device", "e.*")
+
+
+def checkout_obstacles(audits: DataFrame) -> DataFrame:
+    """How many of a site's audited checkouts have each obstacle, per device and month."""
+    def yes(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(False))
+
+    obstacles = {
+        "no_guest_checkout": ~yes("guest_checkout"),
+        "login_wall": yes("login_wall"),
+        "long_form": F.col("form_fields") > 14,
+        "poor_autocomplete": F.coalesce("autocomplete_pct", F.lit(0)) < 30,
+        "no_shipping_cost": ~yes("shipping_cost_shown"),
+        "cost_after_address": yes("cost_after_address"),
+        "no_delivery_date": ~yes("shipping_date_shown"),
+        "browser_errors": F.col("console_errors") > 0,
+    }
+    per = audits.filter("reached_checkout").groupBy(
+        F.col("property_name").alias("site"), F.lower(F.trim("device")).alias("device"), month_start("audit_date").alias("month")).agg(
+        F.count("*").alias("audits"), *[F.count_if(condition).alias(name) for name, condition in obstacles.items()])
+    return per.unpivot(["site", "device", "month", "audits"], list(obstacles), "obstacle", "affected").select(
+        "site", "device", "month", "obstacle", "audits", "affected", (F.col("affected") / F.col("audits")).alias("share"))
+
+
 def page_speed_metrics(reports: DataFrame, json_col: str = "report") -> DataFrame:
     """Lab metrics, category scores (x100) and field metrics per site, URL and device.
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.periods import as_of_or_latest
 from vitrina.functions.text import clean, unaccent
+from vitrina.functions.values import value_of
 
 NO_COURIER = "SIN COURIER"
 YES_WORDS = ("si", "yes", "true", "1")
@@ -34,9 +35,11 @@ def lead_time_window(lead_times: DataFrame, as_of: dt.date | str | None = None,
     return (day > F.date_sub(end, days)) & (day <= end)
 
 
-def recent_lead_times(lead_times: DataFrame, as_of: dt.date | str | None = None, days: int = 120) -> DataFrame:
-    deduped = dedupe_lead_times(lead_times)
-    return deduped.filter(lead_time_window(lead_times, as_of, days))
+def recent_lead_times(lead_times: DataFrame, as_of: dt.datetime | str | None = None, days: int = 90) -> DataFrame:
+    """One record per order created in the ``days`` times 24 hours up to ``as_of`` (default: the latest creation time)."""
+    end = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else value_of(lead_times.agg(F.max("created_at")))
+    start = end - F.make_dt_interval(F.lit(days))
+    return dedupe_lead_times(lead_times).filter((F.col("created_at") > start) & (F.col("created_at") <= end))
 
 
 def courier_lead_times(lead_times: DataFrame, as_of: dt.date | str | None = None, days: int = 90,
@@ -77,23 +80,29 @@ def courier_gaps(lead_times: DataFrame, as_of: dt.date | str | None = None, days
                        F.coalesce((gap >= min_gap_days) & (gap_pct >= min_gap_pct), F.lit(False)).alias("flagged"))
 
 
-def derive_lead_times(orders: DataFrame, tracking: DataFrame, max_days: int = 45) -> DataFrame:
-    """Lead time per order from a tracking-event table (order_id, status, event_at).
+def exact_time(text: Column) -> Column:
+    """A text ``yyyy-MM-dd HH:mm:ss`` as a time; anything else is NULL."""
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), text.try_cast("timestamp_ntz"))
 
-    First delivered event, whole days to it and to the last event; eligible
-    when delivered within 0..max_days days.
+
+def derive_lead_times(docs: DataFrame, max_days: int = 45) -> DataFrame:
+    """Lead time per order from the dated comments in its status history, over all its documents.
+
+    Delivery is the earliest comment that says so.  An order counts in averages if it
+    was delivered and its latest event came within 0..max_days days.
     """
-    delivered = F.lower(F.col("status")).contains("deliver") | F.lower(F.col("status")).contains("entreg")
-    ev = tracking.groupBy("order_id").agg(
-        F.min(F.when(delivered, F.col("event_at"))).alias("delivery_at"),
-        F.max("event_at").alias("last_event_at"))
-    joined = orders.join(ev, "order_id", "left")
-    days = F.datediff("delivery_at", "created_at")
-    return joined.select(
-        "order_id", "created_at", "delivery_at",
-        F.datediff("last_event_at", "created_at").alias("dias_lead"),
-        F.when(F.col("delivery_at").isNotNull(), days).alias("dias_lead_limpio"),
-        (F.col("delivery_at").isNotNull() & days.between(0, max_days)).alias("incluida_en_promedio"))
+    events = F.filter(F.transform("status_histories", lambda e: F.struct(
+        exact_time(e["created_at"]).alias("at"), F.lower(e["comment"]).rlike("entregado|delivered").alias("delivers"))),
+        lambda e: e["at"].isNotNull())
+    per = docs.select(F.trim("increment_id").alias("order_id"), exact_time(F.col("created_at")).alias("created_at"), events.alias("e")).select(
+        "order_id", "created_at", F.array_max(F.transform("e", lambda e: e["at"])).alias("last_at"),
+        F.array_min(F.transform(F.filter("e", lambda e: e["delivers"]), lambda e: e["at"])).alias("delivery_at"))
+    orders = per.groupBy("order_id").agg(F.min("created_at").alias("created_at"), F.min("delivery_at").alias("delivery_at"),
+                                         F.max("last_at").alias("last_at"))
+    days = F.datediff("last_at", "created_at")
+    return orders.select(
+        "order_id", "created_at", "delivery_at", days.alias("dias_lead"), F.datediff("delivery_at", "created_at").alias("dias_lead_limpio"),
+        (F.col("delivery_at").isNotNull() & F.coalesce(days.between(0, max_days), F.lit(False))).alias("incluida_en_promedio"))
 
 
 def clean_complaints(complaints: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from vitrina.functions.values import value_of
 from vitrina.operators import sales as S
 from vitrina.operators import stock as ST
 from vitrina.operators.orders import order_lines
+from vitrina.operators.sites import ECOMMERCE_LOCAL, MARKETPLACE_LOCALS
 
 NOT_SET_ITEM = "(NOT SET)"
 
@@ -301,3 +302,42 @@ def product_funnel(items: DataFrame, current_traffic: DataFrame) -> DataFrame:
         *[change(m, f"{m}_ly", 4).alias(f"{m}_change") for m in measures],
         (F.col("cart_rate") - CART_BENCHMARK).alias("cart_gap"),
         (F.col("purchase_rate") - PURCHASE_BENCHMARK).alias("purchase_gap"))
+
+
+def stock_cover(stock: DataFrame, pos: DataFrame, month: dt.date | str | None = None, overstock: float = 4, running_out: float = 1) -> DataFrame:
+    """How many months each model's web stock lasts at the month's online sales.
+
+    ``stock`` holds parsed snapshots; the latest one up to the month's end counts.
+    Both sides are reduced to models before they meet.
+    """
+    start = F.trunc(as_of_or_latest(pos, F.to_date("sale_time"), month), "month")
+    local = F.upper(F.trim("local"))
+    sold = pos.filter(on_days("sale_time", start, F.last_day(start)) & local.isin(ECOMMERCE_LOCAL, *MARKETPLACE_LOCALS)).groupBy(
+        upper_clean("codcolor").alias("model")).agg(F.sum("cantidad").alias("units"))
+    held = ST.latest_snapshot(stock, F.last_day(start)).filter(F.upper(F.trim("integrada")) == "SI").groupBy(
+        upper_clean("codcolor").alias("model")).agg(F.sum("stock").alias("web_stock"))
+    both = held.join(sold, "model", "full").select(
+        "model", F.coalesce("web_stock", F.lit(0.0)).alias("web_stock"), F.coalesce("units", F.lit(0)).cast("long").alias("units"))
+    months = F.when(F.col("units") > 0, F.col("web_stock") / F.col("units"))
+    return both.filter("units > 0 OR web_stock > 0").select("*", months.alias("months")).withColumn(
+        "state", F.when(F.col("months").isNull(), "no_sales").when(F.col("months") >= overstock, "overstock")
+        .when(F.col("months") < running_out, "running_out").otherwise("normal"))
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of models that share paid orders, with how much more often than by chance they do.
+
+    An order's models are one sorted set, and its pairs come from that set, so no join
+    multiplies orders; the number of pairs is bound by the models of one order.
+    """
+    model = clean(model_of(F.upper(F.trim("sku"))))
+    orders = lines.filter("paid").groupBy("id").agg(F.array_sort(F.collect_set(model)).alias("models"))
+    total = value_of(orders.agg(F.count("*")))
+    single = orders.select(F.explode("models").alias("model")).groupBy("model").agg(F.count("*").alias("n"))
+    pairs = orders.filter(F.size("models") > 1).select(F.explode(F.flatten(F.transform("models", lambda a, i: F.transform(
+        F.slice("models", i + 2, F.size("models")), lambda b: F.struct(a.alias("model_a"), b.alias("model_b")))))).alias("p")).groupBy(
+        "p.model_a", "p.model_b").agg(F.count("*").alias("orders"))
+    for side in "ab":
+        pairs = pairs.join(single.select(F.col("model").alias(f"model_{side}"), F.col("n").alias(f"orders_{side}")), f"model_{side}")
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("model_a", "model_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

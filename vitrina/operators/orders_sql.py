@@ -248,3 +248,12 @@ SELECT id, sku, source_id, updated, n FROM (
            count(*) OVER (PARTITION BY id, sku, source_id) AS n
     FROM order_rows) WHERE n > 1
 """
+
+BOUGHT_TOGETHER_SQL = "WITH lines AS (" + ORDER_LINES_SQL + """),
+m AS (SELECT DISTINCT id, nullif(trim(regexp_replace(upper(trim(sku)), '-[^-]*$', '')), '') AS model FROM lines WHERE paid),
+n AS (SELECT model, count(*) AS n FROM m GROUP BY 1),
+p AS (SELECT a.model AS model_a, b.model AS model_b, count(*) AS orders FROM m a JOIN m b ON a.id = b.id AND a.model < b.model GROUP BY ALL)
+SELECT model_a, model_b, orders, a.n AS orders_a, b.n AS orders_b,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT id) FROM m) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM p JOIN n a ON a.model = model_a JOIN n b ON b.model = model_b
+"""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.functions.periods import usual_periods
 from vitrina.functions.text import clean
 from vitrina.operators.order_docs import parse_rule_ids
 from vitrina.operators.traffic import CHANNEL_OWNERS, NOT_SET
@@ -88,34 +89,18 @@ def stack_sections(frames: dict[str, DataFrame], label: str = "section") -> Data
     return out
 
 
-def tag_periods(df: DataFrame, date_col: str, mode: str, as_of: dt.date | str | Column) -> DataFrame:
-    """Keep rows of the current or comparison period and label them ``current`` / ``previous``.
+def tag_periods(df: DataFrame, date_col: str, as_of: dt.date | str | Column) -> DataFrame:
+    """Each row once per usual period that it falls in, with ``period`` and ``is_current`` (false in the compared period).
 
-    Modes: ``7d`` (last 7 days against the 7 before), ``month`` (last closed
-    month against the one before), ``mtd_mom`` and ``mtd_yoy`` (month to date
-    against the same days of last month or last year, the end clamped to the
-    shorter month) and ``ytd`` (year to date against the same days last year).
+    Periods overlap, so one scan feeds them all; rows outside every period are dropped.
     """
     end = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
-    d = F.to_date(F.col(date_col))
-    if mode == "7d":
-        cur = d.between(F.date_sub(end, 6), end)
-        prev = d.between(F.date_sub(end, 13), F.date_sub(end, 7))
-    elif mode == "month":
-        first = F.add_months(F.trunc(end, "month"), -1)
-        cur = d.between(first, F.last_day(first))
-        prev = d.between(F.add_months(first, -1), F.date_sub(first, 1))
-    elif mode in ("mtd_mom", "mtd_yoy"):
-        back = -1 if mode == "mtd_mom" else -12
-        cur = d.between(F.trunc(end, "month"), end)
-        prev = d.between(F.add_months(F.trunc(end, "month"), back), F.add_months(end, back))
-    elif mode == "ytd":
-        cur = d.between(F.trunc(end, "year"), end)
-        prev = d.between(F.add_months(F.trunc(end, "year"), -12), F.add_months(end, -12))
-    else:
-        raise ValueError(f"unknown period mode {mode}")
-    period = F.when(cur, "current").when(prev, "previous")
-    return df.withColumn("period", period).filter(F.col("period").isNotNull())
+    day = F.to_date(F.col(date_col))
+    tags = []
+    for name, (first, last, base_first, base_last) in usual_periods(end).items():
+        current = day.between(first, last)
+        tags.append(F.when(current | day.between(base_first, base_last), F.struct(F.lit(name).alias("period"), current.alias("is_current"))))
+    return df.select("*", F.inline(F.array_compact(F.array(*tags))))
 
 
 def filter_local_days(df: DataFrame, ts_col: str, tz: str, start: dt.date | str, end: dt.date | str) -> DataFrame:

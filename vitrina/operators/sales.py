@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import change, ratio
 from vitrina.functions.periods import as_of_or_latest, month_start, on_days, with_year_before
-from vitrina.functions.text import clean, map_text, upper_clean
+from vitrina.functions.text import clean, fold_key, map_text, upper_clean
 from vitrina.functions.values import value_of
 from vitrina.operators.sites import (ECOMMERCE_LOCAL, MARKETPLACE_LOCALS, MARKETPLACE_SITE,
                                      ONLINE_LOCALS, SITE_BY_RECEIPT_PREFIX)
@@ -262,12 +262,32 @@ def resolve_site(pos: DataFrame, prefixes: dict | None = None,
                       F.coalesce(site, loc).alias("final_store"))
 
 
-def sales_base(pos: DataFrame, prefixes: dict | None = None) -> DataFrame:
-    """Till lines with brand, model, month, site and an e-commerce flag: the base every sales report reads."""
-    site = pos_site(prefixes)
-    return pos.select("*", upper_clean("marca").alias("brand"), F.trim("codcolor").alias("model"),
-                      month_start("sale_time").alias("month"), F.to_date("sale_time").alias("sale_date"),
-                      site.alias("site"), site.isNotNull().alias("is_ecommerce"))
+ONLINE_LOCATION_TYPES = ("ECOMMERCE", "MARKETPLACE")
+
+
+def sales_base(pos: DataFrame, locations: DataFrame, products: DataFrame) -> DataFrame:
+    """Every till line with its store and catalogue data: the table that sales reports build on.
+
+    Both lookups are reduced to one row per key before the join, so no line is
+    multiplied; lines without a match keep NULLs.
+    """
+    def known(column: str) -> Column:
+        return F.max(F.nullif(upper_clean(column), F.lit("-")))
+
+    stores = locations.groupBy(fold_key("local").alias("_store_key")).agg(
+        known("tienda").alias("store"), known("tipo").alias("location_type"))
+    latest = F.max_by(F.struct("linea", "genero"), F.struct("updated_at", "id"))
+    catalogue = products.groupBy(F.upper(F.trim("codigo_gp")).alias("_sku_key")).agg(latest.alias("_product"), F.lit(True).alias("in_catalogue"))
+    joined = (pos.withColumn("_store_key", fold_key("local")).withColumn("_sku_key", F.upper(F.trim("codigo_gp")))
+              .join(stores, "_store_key", "left").join(catalogue, "_sku_key", "left"))
+    return joined.select(
+        F.to_date("sale_time").alias("sale_date"), month_start("sale_time").alias("month"), clean("documento").alias("receipt"),
+        upper_clean("local").alias("location"), "store", "location_type",
+        F.coalesce(F.col("location_type").isin(*ONLINE_LOCATION_TYPES), F.lit(False)).alias("is_online"),
+        F.nullif(upper_clean("marca"), F.lit("UNICO")).alias("brand"), upper_clean("codcolor").alias("model"),
+        upper_clean("codigo_gp").alias("sku"), F.col("_product.linea").alias("line"), F.col("_product.genero").alias("gender"),
+        F.col("cantidad").alias("units"), F.col("total_neto").alias("net"), F.col("total_costo").alias("cost"),
+        F.col("contribucion").alias("contribution"), F.coalesce("in_catalogue", F.lit(False)).alias("in_catalogue"))
 
 
 # Product segments: name -> (till column, keywords searched in its trimmed upper-cased text).

@@ -313,3 +313,28 @@ UNION ALL
 SELECT site, month, 'platform', platform_net, platform_units,
        round(platform_net / nullif(site_net, 0), 4), round(platform_c / nullif(platform_net, 0), 4) FROM a
 """
+
+SALES_BASE_SQL = """
+WITH s AS (SELECT upper(strip_accents(trim(local))) AS k, max(nullif(nullif(upper(trim(tienda)), ''), '-')) AS store,
+                  max(nullif(nullif(upper(trim(tipo)), ''), '-')) AS location_type FROM store_locations GROUP BY 1),
+p AS (SELECT upper(trim(codigo_gp)) AS k, linea, genero FROM products
+      QUALIFY row_number() OVER (PARTITION BY upper(trim(codigo_gp)) ORDER BY updated_at DESC NULLS LAST, id DESC) = 1)
+SELECT CAST(sale_time AS DATE) AS sale_date, CAST(date_trunc('month', sale_time) AS DATE) AS month, nullif(trim(documento), '') AS receipt,
+       nullif(upper(trim(local)), '') AS location, store, location_type, coalesce(location_type IN ('ECOMMERCE', 'MARKETPLACE'), false) AS is_online,
+       nullif(nullif(upper(trim(marca)), ''), 'UNICO') AS brand, nullif(upper(trim(codcolor)), '') AS model, nullif(upper(trim(codigo_gp)), '') AS sku,
+       p.linea AS line, p.genero AS gender, cantidad AS units, total_neto AS net, total_costo AS cost, contribucion AS contribution
+FROM pos_lines l LEFT JOIN s ON s.k = upper(strip_accents(trim(l.local))) LEFT JOIN p ON p.k = upper(trim(l.codigo_gp))
+"""
+
+STOCK_COVER_SQL = """
+WITH m AS (SELECT date_trunc('month', max(sale_time)) AS start FROM pos_lines),
+s AS (SELECT upper(trim(codcolor)) AS model, sum(cantidad) AS units FROM pos_lines, m
+      WHERE sale_time >= start AND upper(trim(local)) IN ('ECOMMERCE', 'MARKETPLACE A', 'MARKETPLACE B') GROUP BY 1),
+d AS (SELECT *, strptime(fecha, '%d-%m-%Y') AS day FROM stock_snapshots),
+w AS (SELECT upper(trim(codcolor)) AS model, sum(stock) AS web_stock FROM d
+      WHERE upper(trim(integrada)) = 'SI' AND day = (SELECT max(day) FROM d, m WHERE day <= last_day(start)) GROUP BY 1),
+b AS (SELECT model, coalesce(web_stock, 0) AS web_stock, coalesce(units, 0) AS units FROM w FULL JOIN s USING (model))
+SELECT *, CASE WHEN units > 0 THEN web_stock / units END AS months,
+       CASE WHEN units <= 0 THEN 'no_sales' WHEN web_stock / units >= 4 THEN 'overstock' WHEN web_stock / units < 1 THEN 'running_out' ELSE 'normal' END AS state
+FROM b WHERE units > 0 OR web_stock > 0
+"""

@@ -9,9 +9,11 @@ is bounded by elapsed time rather than by event volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.values import value_of
+
 EVENT_KINDS = ["view", "click", "signup", "purchase", "error"]
 
 
@@ -66,3 +68,50 @@ def traffic_report(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     out = per_event.join(per_session, "date", "left")
     return out.withColumn("conversion", F.when(F.col("sessions") > 0,
                                                F.col("converting_sessions") / F.col("sessions")))
+
+
+#: Buckets of the distinct-user sketches as a power of two; the standard error is 0.8 %.
+SKETCH_BITS = 14
+
+
+def daily_users(events: DataFrame) -> DataFrame:
+    """Per day and event type: events, value of purchases and a sketch of the users, which later steps merge."""
+    return clean_events(events).groupBy(F.to_date("ts").alias("day"), "event_type").agg(
+        F.count("*").alias("events"), F.sum(F.when(F.col("event_type") == "purchase", F.col("value"))).alias("revenue"),
+        F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users"))
+
+
+def active_users(events: DataFrame) -> DataFrame:
+    """Distinct users of each day and of the 7 and 28 days up to it, per event type and for ``all`` types together.
+
+    Each day's sketch is merged into the 28 windows that hold it, so events are read once.
+    """
+    seen = events.filter("user_id IS NOT NULL AND ts IS NOT NULL").groupBy(F.to_date("ts").alias("seen"), "event_type").agg(
+        F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users"))
+    last = value_of(events.filter("user_id IS NOT NULL").agg(F.max(F.to_date("ts"))))
+    types = F.when(F.col("event_type").isNull(), F.array(F.lit("all"))).otherwise(F.array(F.col("event_type"), F.lit("all")))
+    windows = seen.select("seen", "users", F.explode(types).alias("event_type")).select(
+        "*", F.explode(F.sequence("seen", F.least(F.date_add("seen", 27), last))).alias("day"))
+
+    def users(days: int) -> Column:
+        inside = F.when(F.datediff("day", "seen") < days, F.col("users"))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(inside)), F.lit(0)).cast("long").alias(f"users_{days}")
+
+    return windows.groupBy("day", "event_type").agg(users(1), users(7), users(28))
+
+
+def traffic_shapes(events: DataFrame) -> DataFrame:
+    """The traffic report in all its shapes: per day, month or the whole time, each by event type and in total.
+
+    ``period`` names the shape, ``start`` its first day, and ``event_type`` is ``all`` in totals.
+    Events are read once; users of longer periods come from merged daily sketches.
+    """
+    daily = daily_users(events).withColumn("month", F.trunc("day", "month")).withColumn("kind", F.coalesce("event_type", F.lit("(none)")))
+    report = daily.groupingSets([["day", "kind"], ["day"], ["month", "kind"], ["month"], ["kind"], []], "day", "month", "kind").agg(
+        F.grouping("day").alias("no_day"), F.grouping("month").alias("no_month"), F.grouping("kind").alias("total"),
+        F.sum("events").alias("events"), F.sum("revenue").alias("revenue"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"))
+    period = F.when(F.col("no_day") == 0, "day").when(F.col("no_month") == 0, "month").otherwise("all")
+    return report.filter("events IS NOT NULL").select(
+        period.alias("period"), F.coalesce("day", "month").alias("start"), F.when(F.col("total") == 1, "all").otherwise(F.col("kind")).alias("event_type"),
+        "events", "users", "revenue")

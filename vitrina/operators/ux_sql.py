@@ -127,7 +127,7 @@ a AS (SELECT max(CAST(created_at AS DATE)) AS d FROM lead_times)
 """
 
 COURIER_LEAD_TIMES_SQL = LEAD_CTE + """,
-w AS (SELECT d.* FROM d, a WHERE CAST(created_at AS DATE) > a.d - 90 AND CAST(created_at AS DATE) <= a.d)
+w AS (SELECT * FROM d WHERE created_at > (SELECT max(created_at) FROM lead_times) - INTERVAL 90 DAY)
 SELECT coalesce(upper(nullif(trim(courier), '')), 'SIN COURIER') AS courier, count(*) AS orders,
        count(delivery_at) AS deliveries, count(*) FILTER (WHERE incluida_en_promedio) AS eligible,
        round(avg(dias_lead_limpio) FILTER (WHERE incluida_en_promedio), 2) AS mean_days
@@ -135,7 +135,7 @@ FROM w GROUP BY 1 HAVING count(delivery_at) >= 30
 """
 
 COURIER_GAPS_SQL = LEAD_CTE + """,
-w AS (SELECT d.* FROM d, a WHERE CAST(created_at AS DATE) > a.d - 90 AND CAST(created_at AS DATE) <= a.d
+w AS (SELECT * FROM d WHERE created_at > (SELECT max(created_at) FROM lead_times) - INTERVAL 90 DAY
       AND incluida_en_promedio),
 per AS (SELECT upper(trim(logistics_zone)) AS zone, coalesce(upper(nullif(trim(courier), '')), 'SIN COURIER') AS courier,
                avg(dias_lead_limpio) AS days FROM w GROUP BY 1, 2 HAVING count(*) >= 20),
@@ -317,3 +317,65 @@ SELECT upper(trim(local)) AS location, CAST(sale_time AS DATE) AS sale_date, cou
        sum(cantidad) AS units, sum(total_neto) AS net
 FROM pos_lines GROUP BY 1, 2
 """
+
+DERIVE_LEAD_TIMES_SQL = """
+WITH docs AS (SELECT trim(increment_id) AS order_id, CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                     THEN try_cast(created_at AS TIMESTAMP) END AS created_at, status_histories FROM order_docs),
+e AS (SELECT order_id, unnest(status_histories, recursive := true) FROM (SELECT order_id, status_histories FROM docs)),
+ev AS (SELECT order_id, comment, CASE WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_cast(created_at AS TIMESTAMP) END AS seen_at FROM e),
+o AS (SELECT order_id, min(created_at) AS created_at FROM docs GROUP BY 1),
+l AS (SELECT order_id, max(seen_at) AS last_at, min(seen_at) FILTER (WHERE lower(comment) LIKE '%entregado%' OR lower(comment) LIKE '%delivered%') AS delivery_at
+      FROM ev GROUP BY 1)
+SELECT order_id, created_at, delivery_at, date_diff('day', CAST(created_at AS DATE), CAST(last_at AS DATE)) AS dias_lead,
+       date_diff('day', CAST(created_at AS DATE), CAST(delivery_at AS DATE)) AS dias_lead_limpio,
+       delivery_at IS NOT NULL AND coalesce(date_diff('day', CAST(created_at AS DATE), CAST(last_at AS DATE)) BETWEEN 0 AND 45, false)
+           AS incluida_en_promedio
+FROM o LEFT JOIN l USING (order_id)
+"""
+
+UX_BY_CAMPAIGN_SQL = """
+WITH r AS (SELECT *, CASE WHEN json_valid(response_json) THEN response_json END AS j FROM experience_reports WHERE report_name = 'ux_campaign'),
+m AS (SELECT property_name AS site, report_date AS extraction_date, num_of_days, source, medium, campaign,
+    max(try_cast(j->>'totalSessionCount' AS DOUBLE)) FILTER (WHERE metric_name = 'Traffic') AS sessions,
+    max(try_cast(j->>'averageScrollDepth' AS DOUBLE)) FILTER (WHERE metric_name = 'ScrollDepth') AS scroll_depth,
+    max(try_cast(j->>'activeTime' AS DOUBLE)) FILTER (WHERE metric_name = 'EngagementTime') AS active_time,
+    max(try_cast(j->>'sessionsWithMetricPercentage' AS DOUBLE)) FILTER (WHERE metric_name = 'DeadClickCount') AS dead_pct,
+    max(try_cast(j->>'sessionsWithMetricPercentage' AS DOUBLE)) FILTER (WHERE metric_name = 'QuickbackClick') AS quickback_pct,
+    max(try_cast(j->>'sessionsWithMetricPercentage' AS DOUBLE)) FILTER (WHERE metric_name = 'ScriptErrorCount') AS script_pct
+    FROM r GROUP BY ALL)
+SELECT *, 3 * coalesce(script_pct, 0) + 2 * coalesce(dead_pct, 0) + coalesce(quickback_pct, 0) AS risk FROM m
+"""
+
+PAGE_SPEED_GAPS_SQL = """
+WITH r AS (SELECT trim(property_name) AS site, nullif(trim(url), '') AS url, lower(trim(device)) AS device, report_date AS run,
+                  CASE WHEN json_valid(response_json) THEN json_type(response_json, '$.lighthouseResult') END = 'OBJECT' AS ok
+           FROM experience_reports WHERE report_name = 'page_speed'),
+runs AS (SELECT run, row_number() OVER (ORDER BY run) AS n FROM (SELECT DISTINCT run FROM r WHERE run IS NOT NULL)),
+pages AS (SELECT site, url, min(run) AS first_run FROM r WHERE url IS NOT NULL GROUP BY ALL),
+due AS (SELECT site, url, d.device, run, n FROM pages, (VALUES ('mobile'), ('desktop')) d(device), runs WHERE run >= first_run),
+missing AS (SELECT *, n - row_number() OVER (PARTITION BY site, url, device ORDER BY n) AS island FROM due
+            WHERE NOT EXISTS (FROM r WHERE ok AND r.site = due.site AND r.url = due.url AND r.device = due.device AND r.run = due.run))
+SELECT site, url, device, min(run) AS gap_start, max(run) AS gap_end, count(*) AS missing_runs,
+       max(run) = (SELECT max(run) FROM runs) AS still_open
+FROM missing GROUP BY site, url, device, island
+"""
+
+CHECKOUT_ERROR_LOG_SQL = """
+WITH e AS (SELECT run_id, property_name AS site, audit_id, device, unnest(errors) AS e, generate_subscripts(errors, 1) AS place FROM checkout_audits)
+SELECT run_id, site, row_number() OVER (PARTITION BY run_id, site ORDER BY audit_id, place) AS error_no, audit_id, device,
+       e.err_type AS err_type, e.err_text AS err_text, e.err_location AS err_location, e.stage AS stage
+FROM e WHERE e IS NOT NULL
+"""
+
+CHECKOUT_OBSTACLES_SQL = """
+WITH a AS (SELECT property_name AS site, lower(trim(device)) AS device, CAST(date_trunc('month', audit_date) AS DATE) AS month, unnest([
+    {'o': 'no_guest_checkout', 'x': guest_checkout IS NOT TRUE}, {'o': 'login_wall', 'x': login_wall IS TRUE},
+    {'o': 'long_form', 'x': coalesce(form_fields > 14, false)}, {'o': 'poor_autocomplete', 'x': coalesce(autocomplete_pct, 0) < 30},
+    {'o': 'no_shipping_cost', 'x': shipping_cost_shown IS NOT TRUE}, {'o': 'cost_after_address', 'x': cost_after_address IS TRUE},
+    {'o': 'no_delivery_date', 'x': shipping_date_shown IS NOT TRUE}, {'o': 'browser_errors', 'x': coalesce(console_errors > 0, false)}]) AS o
+    FROM checkout_audits WHERE reached_checkout)
+SELECT site, device, month, o.o AS obstacle, count(*) AS audits, count(*) FILTER (WHERE o.x) AS affected,
+       count(*) FILTER (WHERE o.x) / count(*) AS share
+FROM a GROUP BY ALL
+"""

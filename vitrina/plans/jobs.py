@@ -8,6 +8,8 @@ session's shared checkpoint folder and return what they read back).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from vitrina.operators import audits as A
 from vitrina.operators import certification as CE
 from vitrina.operators import delivery as D
 from vitrina.operators import devices as DV
+from vitrina.operators import experience as EX
 from vitrina.operators import merchandise as M
 from vitrina.operators import order_docs as OD
 from vitrina.operators import orders as O
@@ -36,6 +39,8 @@ from vitrina.sinks import tables as TB
 from vitrina.sources.tables import Tables
 from vitrina.streaming import jobs as SJ
 
+log = logging.getLogger(__name__)
+
 
 def daily_operations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
@@ -650,3 +655,56 @@ def refresh_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_report(spark: SparkSession, folder: str) -> DataFrame:
     return SE.traffic_report(Tables(spark, folder).events)
+
+
+def traffic_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    return SE.traffic_shapes(Tables(spark, folder).events)
+
+
+def active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return SE.active_users(Tables(spark, folder).events)
+
+
+def experience_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of the stored answers; unreadable answers are set aside in a table of their own."""
+    reports = Tables(spark, folder).experience_reports
+    EX.unreadable_answers(reports).select("report_id", "response_json").write.parquet(work_path(spark, "unreadable_answers"))
+    return EX.experience_measures(reports)
+
+
+def page_speed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    reports = Tables(spark, folder).experience_reports
+    for row in EX.failed_runs(reports).orderBy("run").collect():  # one row per failed run date
+        log.warning("no page-speed measurement succeeded on %s", row.run)
+    return EX.page_speed_gaps(reports)
+
+
+def derive_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    return D.derive_lead_times(Tables(spark, folder).order_docs)
+
+
+def sales_base(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return L.load_sales_base(t.pos_lines, t.store_locations, t.products, work_path(spark, "sales_base"))
+
+
+def period_overview(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    as_of = value_of(t.order_rows.agg(F.to_date(F.max("created"))))
+    return OPS.period_overview(daily_operations(spark, folder), as_of)
+
+
+def checkout_error_log(spark: SparkSession, folder: str) -> DataFrame:
+    return L.load_error_log(Tables(spark, folder).checkout_audits, work_path(spark, "checkout_errors"))
+
+
+def checkout_obstacles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.checkout_obstacles(Tables(spark, folder).checkout_audits)
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    return M.stock_cover(_stock(spark, folder), Tables(spark, folder).pos_lines)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return M.bought_together(order_lines(spark, folder))

@@ -10,18 +10,23 @@ re-read next time (the upsert makes the re-read harmless).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import clean, warehouse_key
 from vitrina.functions.values import value_of
+from vitrina.operators import audits as A
 from vitrina.operators import delivery as D
 from vitrina.operators import order_docs as OD
+from vitrina.operators import sales as S
 from vitrina.operators import stock as ST
 from vitrina.operators import traffic as T
 from vitrina.sinks import tables as TB
 
+log = logging.getLogger(__name__)
+
 ORDER_KEY = ["id", "sku", "source_id"]
 LEDGER_SCHEMA = ("run_id int, started_at timestamp_ntz, finished_at timestamp_ntz, since timestamp_ntz, "
                  "watermark_after timestamp_ntz, rows_read long, rows_upserted long, rows_rejected long, "
@@ -198,3 +203,28 @@ def load_summary(traffic: DataFrame) -> DataFrame:
     return out.select("run_id", "started_at", "finished_at", "rows", "sites_loaded", "sites_expected",
                       failed.alias("sites_failed"),
                       F.when(failed == 0, "complete").otherwise("partial").alias("status"))
+
+
+def load_sales_base(pos: DataFrame, locations: DataFrame, products: DataFrame, target: str) -> DataFrame:
+    """Writes the sales table and returns it; lines without a store or a catalogue entry are logged.
+
+    The lines are counted while they pass, before and after the lookups, without a
+    scan of their own.  The load fails if the lookups lose or multiply lines.
+    """
+    before, after = Observation("lines read"), Observation("lines joined")
+    joined = S.sales_base(pos.observe(before, F.count(F.lit(1)).alias("lines")), locations, products).observe(
+        after, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("store").isNull()).alias("no_store"),
+        F.count_if(~F.col("in_catalogue")).alias("no_product"))
+    joined.drop("in_catalogue").write.mode("overwrite").parquet(target)
+    written = pos.sparkSession.read.parquet(target)
+    # a task that ran again may have counted twice, so a difference is checked on the tables themselves
+    if before.get["lines"] != after.get["lines"] and pos.count() != written.count():
+        raise ValueError(f"{before.get['lines']} till lines became {after.get['lines']} in the sales table")
+    log.info("%(lines)d till lines, %(no_store)d without a store, %(no_product)d without a catalogue entry", after.get)
+    return written
+
+
+def load_error_log(audits: DataFrame, target: str) -> DataFrame:
+    """Appends the numbered browser errors of audit runs that the log lacks, and returns the whole log."""
+    TB.insert_new(A.error_log(audits), target, ["run_id"])
+    return TB.read_or_empty(audits.sparkSession, target, A.error_log(audits))

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.functions.numbers import TAX_FACTOR, ratio
+from vitrina.functions.numbers import TAX_FACTOR, change, ratio
 from vitrina.functions.periods import as_of_or_latest
 from vitrina.functions.values import value_of
 from vitrina.operators import orders as O
 from vitrina.operators import sales as S
 from vitrina.operators import traffic as T
+from vitrina.operators.quality import tag_periods
 
 COUNTS = ["paid_orders", "cancelled_orders", "pending_orders"]
 
@@ -96,3 +97,16 @@ def operations_trend(orders: DataFrame, current_traffic: DataFrame, as_of: dt.da
         F.sum(F.when(F.col("paid"), F.coalesce("units", F.lit(0))).otherwise(0)).cast("decimal(28,2)").alias("units"))
     visits = current_traffic.filter(recent(F.col("date"))).groupBy("date").agg(F.sum("sessions").alias("sessions"))
     return sold.join(visits, "date", "full")
+
+
+def period_overview(daily: DataFrame, as_of: Column) -> DataFrame:
+    """Traffic, orders and sales of each site over the usual periods, beside the periods they are compared with."""
+    measures = {"sessions": ("sessions", "double"), "purchases": ("purchases", "double"), "orders": ("paid_orders", "long"),
+                "sales": ("paid_sales", "decimal(28,2)")}
+
+    def sums(prefix: str, kept: Column) -> list[Column]:
+        return [F.sum(F.when(kept, z(source)).otherwise(0)).cast(kind).alias(prefix + name) for name, (source, kind) in measures.items()]
+
+    current = F.col("is_current")
+    per = tag_periods(daily, "date", as_of).groupBy("period", "site").agg(*sums("", current), *sums("prev_", ~current))
+    return per.withColumn("conversion", ratio("purchases", "sessions")).withColumn("sales_change", change("sales", "prev_sales"))

@@ -83,3 +83,20 @@ SELECT site, sessions, purchases, paid_orders, paid_sales, cancelled_orders, pos
        round(100 * CAST(pos_net AS DOUBLE) / nullif(CAST(paid_sales AS DOUBLE) / 1.18, 0), 2) AS invoiced_pct
 FROM g
 """
+
+PERIOD_OVERVIEW_SQL = DAILY_OPERATIONS_CTE + """,
+a AS (SELECT max(CAST(created AS DATE)) AS d, CAST(date_trunc('month', d) AS DATE) AS m, CAST(date_trunc('year', d) AS DATE) AS y FROM order_rows),
+p AS (SELECT 'last_7_days' AS period, d - 6 AS lo, d AS hi, d - 13 AS blo, d - 7 AS bhi FROM a
+      UNION ALL SELECT 'last_month', m - INTERVAL 1 MONTH, m - 1, m - INTERVAL 2 MONTH, m - INTERVAL 1 MONTH - INTERVAL 1 DAY FROM a
+      UNION ALL SELECT 'month_to_date', m, d, m - INTERVAL 1 MONTH, d - INTERVAL 1 MONTH FROM a
+      UNION ALL SELECT 'month_last_year', m, d, m - INTERVAL 12 MONTH, d - INTERVAL 12 MONTH FROM a
+      UNION ALL SELECT 'year_to_date', y, d, y - INTERVAL 12 MONTH, d - INTERVAL 12 MONTH FROM a),
+t AS (SELECT p.period, daily.*, date BETWEEN lo AND hi AS cur FROM daily, p WHERE date BETWEEN lo AND hi OR date BETWEEN blo AND bhi),
+s AS (SELECT period, site,
+    coalesce(sum(sessions) FILTER (WHERE cur), 0) AS sessions, coalesce(sum(purchases) FILTER (WHERE cur), 0) AS purchases,
+    coalesce(sum(paid_orders) FILTER (WHERE cur), 0) AS orders, coalesce(sum(paid_sales) FILTER (WHERE cur), 0) AS sales,
+    coalesce(sum(sessions) FILTER (WHERE NOT cur), 0) AS prev_sessions, coalesce(sum(purchases) FILTER (WHERE NOT cur), 0) AS prev_purchases,
+    coalesce(sum(paid_orders) FILTER (WHERE NOT cur), 0) AS prev_orders, coalesce(sum(paid_sales) FILTER (WHERE NOT cur), 0) AS prev_sales
+    FROM t GROUP BY ALL)
+SELECT *, purchases / nullif(sessions, 0) AS conversion, CAST(sales AS DOUBLE) / nullif(CAST(prev_sales AS DOUBLE), 0) - 1 AS sales_change FROM s
+"""
