@@ -13,21 +13,22 @@ from vitrina.operators import search as SE
 
 AUDIT_DDL = ("run_id int, property_name string, device string, reached_checkout boolean, guest_checkout boolean, "
              "form_fields int, autocomplete_pct double, shipping_cost_shown boolean, shipping_date_shown boolean, "
-             "free_shipping_notice boolean, console_errors int")
+             "free_shipping_notice boolean, console_errors int, login_wall boolean, cost_after_address boolean")
 
 
 def test_checkout_score_examples(spark):
     # Made-up audit captures.
-    rows = [(1, "shop", "mobile", True, True, 12, 0.0, True, True, False, 3),
-            (1, "shop", "desktop", None, None, None, None, None, None, None, None)]
+    rows = [(1, "shop", "mobile", True, True, 12, 0.0, True, True, False, 3, True, True),
+            (1, "shop", "desktop", None, None, None, None, None, None, None, None, None, None)]
     scored = A.score_checkouts(spark.createDataFrame(rows, AUDIT_DDL)).orderBy("device").collect()
     assert [r.rubric_score for r in scored] == [18, 63]
+    assert scored[1].flags == ["login_wall", "little_autocomplete", "cost_after_address", "console_errors"]
 
 
 def test_best_audit_prefers_reached_checkout(spark):
-    rows = [(1, "shop", "mobile", False, True, 5, 80.0, True, True, True, 0),
-            (2, "shop", "mobile", True, False, 20, 0.0, False, False, False, 4),
-            (3, "other", "desktop", True, True, 5, 80.0, True, True, True, 0)]
+    rows = [(1, "shop", "mobile", False, True, 5, 80.0, True, True, True, 0, None, None),
+            (2, "shop", "mobile", True, False, 20, 0.0, False, False, False, 4, None, None),
+            (3, "other", "desktop", True, True, 5, 80.0, True, True, True, 0, None, None)]
     best = A.best_audit(A.score_checkouts(spark.createDataFrame(rows, AUDIT_DDL))).collect()
     got = {r.property_name: r.run_id for r in best}
     assert got == {"shop": 2, "other": 3}

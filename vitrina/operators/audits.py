@@ -75,9 +75,11 @@ def score_checkouts(audits: DataFrame) -> DataFrame:
         yes("shipping_date_shown", 10) + yes("free_shipping_notice", 5) + no_errors
     flags = F.array_compact(F.array(
         F.when(~F.coalesce(c("guest_checkout"), F.lit(False)), F.lit("no_guest_checkout")),
+        F.when(F.col("login_wall"), F.lit("login_wall")),
         F.when(fields > 14, F.lit("long_form")),
         F.when(F.coalesce(c("autocomplete_pct"), F.lit(0)) < 30, F.lit("little_autocomplete")),
         F.when(~F.coalesce(c("shipping_cost_shown"), F.lit(False)), F.lit("no_shipping_cost")),
+        F.when(F.col("cost_after_address"), F.lit("cost_after_address")),
         F.when(~F.coalesce(c("shipping_date_shown"), F.lit(False)), F.lit("no_delivery_date")),
         F.when(F.coalesce(c("console_errors"), F.lit(0)) > 0, F.lit("console_errors"))))
     return audits.withColumn("rubric_score", score.cast("int")).withColumn("flags", flags)

@@ -1,4 +1,4 @@
-"""Delivery zones: order regions resolved through aliases to zones, and sales per zone."""
+"""Delivery zones of orders, learned from delivery records, and sales per zone."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.numbers import DEFAULT_PROFIT_RATE, TAX_FACTOR, ratio
-from vitrina.functions.text import fold_key, map_text
+from vitrina.functions.text import fold_key, map_text, upper_clean
 from vitrina.operators import sales as S
+from vitrina.operators.delivery import dedupe_lead_times
 
 NO_DATA = "SIN DATO"
 OTHER = "OTROS"
@@ -17,26 +18,24 @@ REGION_ALIASES = {
     "PROV. CONST. DEL CALLAO": "CALLAO",
     "PROVINCIA CONSTITUCIONAL DEL CALLAO": "CALLAO",
 }
-# Peruvian departments grouped into delivery zones.
-REGION_ZONES = {
-    "LIMA": "LIMA METROPOLITANA", "CALLAO": "LIMA METROPOLITANA",
-    "TUMBES": "NORTE", "PIURA": "NORTE", "LAMBAYEQUE": "NORTE", "LA LIBERTAD": "NORTE",
-    "CAJAMARCA": "NORTE", "ANCASH": "NORTE",
-    "ICA": "SUR", "AREQUIPA": "SUR", "MOQUEGUA": "SUR", "TACNA": "SUR", "PUNO": "SUR", "CUSCO": "SUR",
-    "APURIMAC": "SUR", "AYACUCHO": "SUR",
-    "JUNIN": "CENTRO", "PASCO": "CENTRO", "HUANCAVELICA": "CENTRO", "HUANUCO": "CENTRO",
-    "LORETO": "ORIENTE", "UCAYALI": "ORIENTE", "SAN MARTIN": "ORIENTE", "AMAZONAS": "ORIENTE",
-    "MADRE DE DIOS": "ORIENTE",
-}
 
 
-def assign_zones(orders: DataFrame, aliases: dict | None = None, zones: dict | None = None) -> DataFrame:
-    """Adds ``region_key`` (folded, alias-resolved) and ``zone``: blank is no data, unmapped is other."""
+def assign_zones(orders: DataFrame, lead_times: DataFrame, aliases: dict | None = None) -> DataFrame:
+    """Adds ``region_key`` (folded, alias-resolved) and the delivery ``zone``.
+
+    The zone is the one on the order's own delivery record.  An order without one gets the
+    zone to which most orders of its region went (ties by name), so no table of regions
+    has to be kept; without a region it is no data, in a region never delivered to, other.
+    """
     folded = fold_key("region")
-    key = map_text(folded, aliases or REGION_ALIASES, folded)
-    zone = (F.when(F.coalesce(folded, F.lit("")) == "", F.lit(NO_DATA))
-            .otherwise(map_text(key, zones or REGION_ZONES, F.lit(OTHER))))
-    return orders.withColumn("region_key", F.when(folded != "", key)).withColumn("zone", zone)
+    key = F.when(folded != "", map_text(folded, aliases or REGION_ALIASES, folded))
+    zone = F.nullif(upper_clean("logistics_zone"), F.lit(NO_DATA))
+    delivered = dedupe_lead_times(lead_times).select(F.col("order_id").alias("id"), zone.alias("_own"))
+    orders = orders.withColumn("region_key", key).join(delivered, "id", "left")
+    usual = orders.filter("region_key IS NOT NULL AND _own IS NOT NULL").groupBy("region_key", "_own").agg(F.count("*").alias("_n")) \
+        .groupBy("region_key").agg(F.min_by("_own", F.struct(-F.col("_n"), "_own")).alias("_usual"))
+    return orders.join(usual, "region_key", "left").withColumn("zone", F.coalesce(
+        "_own", "_usual", F.when(F.col("region_key").isNull(), NO_DATA).otherwise(OTHER))).drop("_own", "_usual")
 
 
 def pos_month_margin(pos: DataFrame) -> DataFrame:
@@ -46,13 +45,13 @@ def pos_month_margin(pos: DataFrame) -> DataFrame:
         ratio(F.sum(F.coalesce("contribucion", F.lit(0))), F.sum("total_neto")).alias("margin"))
 
 
-def zone_sales(orders: DataFrame, pos: DataFrame, profit_rate: float = DEFAULT_PROFIT_RATE,
+def zone_sales(orders: DataFrame, lead_times: DataFrame, pos: DataFrame, profit_rate: float = DEFAULT_PROFIT_RATE,
                top_regions: int = 3) -> DataFrame:
     """Paid orders, units, UPT, net, shipping, share, top regions and estimated profit per zone.
 
     Profit uses the month's e-commerce till margin, else the default rate.
     """
-    paid = assign_zones(orders.filter("paid")).withColumn("month", F.trunc(F.to_date("created"), "month"))
+    paid = assign_zones(orders, lead_times).filter("paid").withColumn("month", F.trunc(F.to_date("created"), "month"))
     margins = pos_month_margin(pos)
     net = F.col("item_sales").cast("double") / TAX_FACTOR
     rows = paid.join(margins, "month", "left").select(

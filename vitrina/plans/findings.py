@@ -20,6 +20,7 @@ from vitrina.functions.ranking import keep_latest
 from vitrina.functions.text import clean, upper_clean
 from vitrina.functions.values import value_of
 from vitrina.operators import delivery as D
+from vitrina.operators import devices as DV
 from vitrina.operators import merchandise as M
 from vitrina.operators import orders as O
 from vitrina.operators import sales as S
@@ -27,6 +28,7 @@ from vitrina.operators import stock as ST
 from vitrina.operators import traffic as T
 from vitrina.operators import ux as UX
 from vitrina.operators import zones as Z
+from vitrina.operators.sites import MARKETPLACE_SITE
 from vitrina.session import shared_root, work_path
 
 SEVERITY_RANK = {"high": 1, "medium": 2, "info": 3}
@@ -53,7 +55,7 @@ SECTION_METRICS = {
     "orders": ["paid_orders", "weak_methods", "repeat_share", "known_orders", "capital_share"],
     "traffic": ["sessions", "bounce", "bounce_ly", "social_sessions", "social_cr", "search_cr"],
     "campaigns": ["named_share", "top_campaign_sessions", "top_campaign_cr"],
-    "products": ["top3_share", "view_rate", "view_rate_ly"],
+    "products": ["top3_share", "top_views", "view_rate", "view_rate_ly"],
     "stock": ["web_stock", "stock_cover"],
 }
 
@@ -79,25 +81,28 @@ def sales_metrics(pos: DataFrame) -> DataFrame:
 
 
 def product_metrics(pos: DataFrame, items: DataFrame) -> DataFrame:
-    """Top-3 share of the top-15 models' units, and the view-to-purchase rate against last year."""
+    """Top-3 share of the top-15 models' units, the views of those models, and the view-to-purchase rate against last year."""
     lines = S.online(pos).withColumn("site", _site_of_pos()).filter(F.col("site").isNotNull())
     per_model = lines.groupBy("site", month_start("sale_time").alias("month"), F.trim("codcolor").alias("m")) \
         .agg(F.sum("cantidad").alias("u")).filter(F.col("u") > 0)
     ranked = per_model.withColumn("_r", F.row_number().over(
         Window.partitionBy("site", "month").orderBy(F.desc("u"), F.asc("m")))).filter("_r <= 15")
-    conc = ranked.groupBy("site", "month").agg(
-        ratio(F.sum(F.when(F.col("_r") <= 3, F.col("u")).otherwise(0)), F.sum("u")).alias("top3_share"))
     tagged = items.withColumn("month", month_start("end_date"))
     latest = keep_latest(tagged, ["property_id", "month"], "end_date")
+    views = latest.groupBy(F.col("property_name").alias("site"), "month", F.upper(F.trim("item_id")).alias("m")).agg(
+        F.sum("items_viewed").alias("v"))
+    conc = ranked.withColumn("m", F.upper("m")).join(views, ["site", "month", "m"], "left").groupBy("site", "month").agg(
+        ratio(F.sum(F.when(F.col("_r") <= 3, F.col("u")).otherwise(0)), F.sum("u")).alias("top3_share"),
+        F.coalesce(F.sum("v"), F.lit(0.0)).alias("top_views"))
     rates = latest.groupBy(F.col("property_name").alias("site"), "month").agg(
         ratio(F.sum("items_purchased"), F.sum("items_viewed")).alias("view_rate"))
     rates = with_year_before(rates, ["site"], "month", {"view_rate": "view_rate_ly"})
     return conc.join(rates, ["site", "month"], "full")
 
 
-def order_metrics(orders: DataFrame, min_method_orders: int = 30, min_conversion: float = 0.60) -> DataFrame:
+def order_metrics(orders: DataFrame, lead_times: DataFrame, min_method_orders: int = 30, min_conversion: float = 0.60) -> DataFrame:
     """Paid orders, weak payment methods, repeat share and capital-zone share per site and month."""
-    o = Z.assign_zones(orders).withColumn("month", F.trunc(F.to_date("created"), "month"))
+    o = Z.assign_zones(orders, lead_times).withColumn("month", F.trunc(F.to_date("created"), "month"))
     base = o.groupBy("site", "month").agg(
         F.count(F.when(F.col("paid"), 1)).alias("paid_orders"),
         ratio(F.count(F.when(F.col("paid") & (F.col("zone") == CAPITAL_ZONE), 1)),
@@ -187,7 +192,7 @@ def sales_trend(pos: DataFrame, current_traffic: DataFrame, months: int = 3,
 
 
 def site_month_metrics(pos: DataFrame, orders: DataFrame, current_traffic: DataFrame, items: DataFrame,
-                       parsed_stock: DataFrame) -> DataFrame:
+                       parsed_stock: DataFrame, lead_times: DataFrame) -> DataFrame:
     """One wide row of metrics per site and month, from every source that has the site-month.
 
     The order table (one row per order, built by a full shuffle of the order
@@ -197,7 +202,7 @@ def site_month_metrics(pos: DataFrame, orders: DataFrame, current_traffic: DataF
     are not re-scanned for the stock section's months and sites.
     """
     sales = materialize(sales_metrics(pos), "scorecard_sales")
-    parts = [sales, order_metrics(materialize(orders, "scorecard_orders")), traffic_metrics(current_traffic), product_metrics(pos, items),
+    parts = [sales, order_metrics(materialize(orders, "scorecard_orders"), lead_times), traffic_metrics(current_traffic), product_metrics(pos, items),
              stock_metrics(parsed_stock, sales)]
     out = parts[0]
     for p in parts[1:]:
@@ -230,7 +235,7 @@ def _finding(area: str, rule: str, subject: Column | str, severity: Column | str
 
 RULES_IN_ORDER = ["net_sales_yoy", "margin", "promo_units", "top3_concentration", "payment_conversion",
                   "repeat_share", "capital_zone", "bounce_yoy", "paid_social", "view_rate_yoy",
-                  "named_campaigns", "weak_campaign", "stock_cover", "all_clear"]
+                  "named_campaigns", "weak_campaign", "product_views", "stock_cover", "all_clear"]
 
 
 def scorecard_findings(metrics: DataFrame) -> DataFrame:
@@ -258,6 +263,8 @@ def scorecard_findings(metrics: DataFrame) -> DataFrame:
         F.when((c("sessions") > 500) & (c("named_share") > 0) & (c("top_campaign_sessions") >= 300)
                & (c("top_campaign_cr") < 0.005),
                _finding("campaigns", "weak_campaign", "largest campaign", "medium", c("top_campaign_cr"), F.lit(0.005))),
+        F.when((c("top_views") == 0) & (c("site") != MARKETPLACE_SITE),
+               _finding("products", "product_views", "views of the top models", "info", c("top_views"))),
         F.when(c("stock_cover") >= 4, _finding("stock", "stock_cover", "web stock", "medium", c("stock_cover"), F.lit(4.0)))
         .when((c("stock_cover") > 0) & (c("stock_cover") < 1),
               _finding("stock", "stock_cover", "web stock", "high", c("stock_cover"), F.lit(1.0))),
@@ -327,7 +334,8 @@ DIGEST_SCHEMA = "area string, rule_id string, site string, subject string, sever
 
 
 def daily_digest(pos: DataFrame, orders: DataFrame, current_traffic: DataFrame, items: DataFrame,
-                 ux_measures: DataFrame, lead_times: DataFrame, parsed_stock: DataFrame) -> DataFrame:
+                 ux_measures: DataFrame, lead_times: DataFrame, parsed_stock: DataFrame,
+                 device_traffic: DataFrame) -> DataFrame:
     """One table of the day's alerts across sales, conversion, UX, tracking, payments, delivery and stock."""
     def shape(df: DataFrame, area: str, rule: str, site: Column, subject: Column, severity: Column,
               value: Column, detail: Column) -> DataFrame:
@@ -349,6 +357,8 @@ def daily_digest(pos: DataFrame, orders: DataFrame, current_traffic: DataFrame,
             c("month") == value_of(current_traffic.agg(F.trunc(F.max("date"), "month")))),
             "tracking", "channel_mix", c("site"), c("flag"), F.lit("medium"), c("direct_session_share"),
             c("month").cast("string")),
+        shape(DV.trust_alerts(device_traffic, current_traffic), "tracking", "untrusted_traffic", c("site"), c("alert"), c("severity"),
+              c("share"), F.lit(None)),
         shape(O.financing_decisions(orders).filter(c("decision") == "cut"), "payments", "cut_instalments",
               F.lit(None), c("method"), F.lit("medium"), c("conversion"), c("decision")),
         shape(D.courier_gaps(lead_times).filter("flagged"), "delivery", "slow_courier", F.lit(None), c("zone"),

@@ -596,11 +596,11 @@ def monthly_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return Z.assign_zones(_orders(spark, folder)).select("id", "site", "region", "region_key", "zone")
+    return Z.assign_zones(_orders(spark, folder), Tables(spark, folder).lead_times).select("id", "site", "region", "region_key", "zone")
 
 
 def zone_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return Z.zone_sales(_orders(spark, folder), Tables(spark, folder).pos_lines)
+    return Z.zone_sales(_orders(spark, folder), Tables(spark, folder).lead_times, Tables(spark, folder).pos_lines)
 
 
 # Findings, scorecards and digest --------------------------------------------
@@ -608,7 +608,7 @@ def zone_sales(spark: SparkSession, folder: str) -> DataFrame:
 def _metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return FD.site_month_metrics(t.pos_lines, _orders(spark, folder), _traffic(spark, folder), t.item_traffic,
-                                 _stock(spark, folder))
+                                 _stock(spark, folder), t.lead_times)
 
 
 def sales_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -646,7 +646,7 @@ def publish_sections(spark: SparkSession, folder: str) -> DataFrame:
 def daily_digest(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return FD.daily_digest(t.pos_lines, _orders(spark, folder), _traffic(spark, folder), t.item_traffic,
-                           _ux(spark, folder), t.lead_times, _stock(spark, folder))
+                           _ux(spark, folder), t.lead_times, _stock(spark, folder), t.traffic_devices)
 
 
 def refresh_windows(spark: SparkSession, folder: str) -> DataFrame:
