@@ -26,8 +26,8 @@ from vitrina.llm.storage import each_batch, written
 MAX_BITS = 16
 CHECKPOINT = 256
 BLOCK_IDS = 1 << 19
-#: A worker keeps the ids of so many pieces, about 50 MB.
-CACHED_PIECES = 200_000
+#: A worker keeps the ids of so many pieces, about 100 MB; of a full cache, those that have just returned stay.
+CACHED_PIECES = 400_000
 BLOCKS = ("part int, block int, doc_ids array<long>, sizes array<int>, checkpoints array<int>, "
           "n_tokens long, bits binary")
 
@@ -87,8 +87,7 @@ class PieceTokenizer:
         cut = [pieces(text or "") for text in texts]
         new = {piece for own in cut for piece in filterfalse(self.known.__contains__, own)}
         if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-            new = set().union(*cut)
+            self.known = {piece: self.known[piece] for piece in set().union(*cut) - new}
         self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, own)) for own in cut]
 
