@@ -30,6 +30,8 @@ from vitrina.llm.token_files import PieceTokenizer, byte_alphabet
 from vitrina.llm.words import text_slices
 
 LANE_BYTES = 1024
+#: A worker keeps the ids of so many pieces of text, as it holds a second tokenizer too.
+CACHED_PIECES = 200_000
 #: Batches are cut to so many bytes of text or ids, which bounds the arrays of a task.
 SLICE_BYTES = 1 << 20
 TOKENS = "doc_id long, a_ids binary, b_ids binary, a_cuts binary, b_cuts binary"
@@ -51,7 +53,7 @@ class _Tokenizers:
 
     def __init__(self, a_definition: str, b_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        self.a, self.b = PieceTokenizer(a_definition), SentencePieceProcessor(model_proto=b_model)
+        self.a, self.b = PieceTokenizer(a_definition, CACHED_PIECES), SentencePieceProcessor(model_proto=b_model)
         byte_of = {chr(code): byte for byte, code in {**{i: i for i in range(256)}, **byte_alphabet()}.items()}
         entries = self.a.tokenizer.get_vocab(with_added_tokens=True)
         self.a_bytes = [b""] * (max(entries.values()) + 1)

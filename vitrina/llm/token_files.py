@@ -61,12 +61,13 @@ def pieces(text: str) -> list[str]:
 class PieceTokenizer:
     """Encodes whole texts, remembering the ids of pieces that return."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most_pieces: int = CACHED_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.most_pieces = most_pieces
         self.alphabet = byte_alphabet()
 
     def _learn(self, new: list[str]) -> None:
@@ -86,7 +87,7 @@ class PieceTokenizer:
         """The ids of each text as little-endian 32-bit integers."""
         cut = [pieces(text or "") for text in texts]
         new = {piece for own in cut for piece in filterfalse(self.known.__contains__, own)}
-        if len(self.known) + len(new) > CACHED_PIECES:
+        if len(self.known) + len(new) > self.most_pieces:
             self.known = {piece: self.known[piece] for piece in set().union(*cut) - new}
         self._learn(list(new))
         return [b"".join(map(self.known.__getitem__, own)) for own in cut]
