@@ -26,7 +26,10 @@ from vitrina.llm.words import LETTERS_AND_DIGITS, word_keys
 TRAINING_TEXTS = 30_000
 STEM_BYTES = 5
 PRIOR = 10.0
-CAUTION = 1.3
+#: Standard errors taken off a word's log-odds, and what must remain.
+CAUTION, LEAST_ODDS = 1.3, 0.5
+#: The same for words that more clean than toxic texts hold: thousands are tried, and weak ones would add up in long texts.
+MIXED_CAUTION, MIXED_LEAST_ODDS = 4.0, 2.0
 STEP_COST = 0.2
 SCORES = "doc_id long, held_out boolean, score double, passages array<struct<start:long,end:long,score:double>>"
 
@@ -49,7 +52,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _word_odds(training: DataFrame) -> Model:
-    """Log-odds of words and stems that several toxic texts hold."""
+    """Log-odds of words and stems that several toxic texts hold, and a greater share of them than of all texts."""
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, stems, counts = _features(batch.column("text"))
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
@@ -63,15 +66,18 @@ def _word_odds(training: DataFrame) -> Model:
         return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(bad.astype(np.int64)), pa.array(
             np.bincount(place, minlength=len(distinct)).astype(np.int64))], ["key", "bad", "n"])
 
-    rows = (training.mapInArrow(each_batch(count, "text"), "key long, bad long, n long").groupBy("key")
-            .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).filter("bad >= 3 AND 2 * bad > n").toPandas())
     total = training.agg(F.sum("toxic").cast("double"), F.count("*").cast("double")).first()
     toxic, clean = total[0] or 0.0, total[1] - (total[0] or 0.0)
+    rows = (training.mapInArrow(each_batch(count, "text"), "key long, bad long, n long").groupBy("key")
+            .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+            .filter((F.col("bad") >= 3) & (F.col("bad") * (toxic + clean) > F.col("n") * toxic)).toPandas())
     bad, good = rows["bad"].to_numpy(float), (rows["n"] - rows["bad"]).to_numpy(float)
     prior = PRIOR * (bad + good) / max(toxic + clean, 1)
-    odds = (np.log((bad + prior) / (toxic + PRIOR - bad - prior)) - np.log((good + prior) / (clean + PRIOR - good - prior))
-            - CAUTION * np.sqrt(1 / (bad + prior) + 1 / (good + prior)))
-    keys, use = rows["key"].to_numpy(np.int64).view(np.uint64), odds > 0.5
+    caution = np.where(bad > good, CAUTION, MIXED_CAUTION)
+    held = np.stack([bad + prior, good + prior])  # texts with the word and without, toxic and clean
+    lacking = np.array([[toxic + PRIOR], [clean + PRIOR]]) - held
+    odds = np.log(held[0] / lacking[0]) - np.log(held[1] / lacking[1]) - caution * np.sqrt((1 / held + 1 / lacking).sum(axis=0))
+    keys, use = rows["key"].to_numpy(np.int64).view(np.uint64), odds > np.where(bad > good, LEAST_ODDS, MIXED_LEAST_ODDS)
     order = np.argsort(keys[use])
     return Model(keys[use][order], odds[use][order])
 
@@ -91,30 +97,30 @@ def _scored(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.n
 def best_runs(at: list[int], score: list[float], cost: float = STEP_COST) -> list[tuple[int, int, float]]:
     """All maximal-scoring runs (start, end, score) of a text whose words at ``at`` score and others cost ``cost``.
 
-    Each candidate keeps the running total before and after it; a new one either
-    stands alone or swallows earlier ones that it can only improve on.
+    Each run keeps the running total before and after it, and the nearest earlier
+    run with a lower total before; following these links takes linear time.  A
+    new run either stands alone or swallows earlier ones that it can only improve on.
     """
-    runs: list[tuple[int, int, float, float]] = []
+    runs: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, gain in zip(at, score):
-        before = total - cost * (place - last - 1)
-        total, last = before + gain, place
-        run = (place, place + 1, before, total)
-        while True:
-            j = len(runs) - 1
-            while j >= 0 and runs[j][2] >= run[2]:
-                j -= 1
-            if j < 0 or runs[j][3] >= run[3]:
-                break
-            run = (runs[j][0], run[1], runs[j][2], run[3])
-            del runs[j:]
-        runs.append(run)
-    return [(a, b, high - low) for a, b, low, high in runs]
-
-
-def _surprise(model: Model, words: int, runs: list[tuple[int, int, float]]) -> float:
-    """How far the runs exceed what clean text of this length reaches by chance, in natural-log units."""
-    return sum(max(0.0, model.decay * score - np.log1p(model.scale * words)) for _, _, score in runs)
+        begin, low = place, total - cost * (place - last - 1)
+        total, last = low + gain, place
+        lower = len(runs) - 1
+        while lower >= 0 and runs[lower][2] >= low:
+            lower = runs[lower][4]
+        while lower >= 0 and runs[lower][3] < total:
+            begin, _, low, _, further = runs[lower]
+            del runs[lower:]
+            lower = further
+        runs.append((begin, place + 1, low, total, lower))
+    return [(a, b, high - low) for a, b, low, high, _ in runs]
+
+
+def _surprise(model: Model, words: int, runs: list[tuple[int, int, float]]) -> list[float]:
+    """How far each run exceeds what clean text of this length reaches by chance, in natural-log units; 0 if it doesn't."""
+    chance = float(np.log1p(model.scale * words))
+    return [max(0.0, model.decay * score - chance) for _, _, score in runs]
 
 
 def _runs(model: Model, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, float]]]]:
@@ -139,7 +145,7 @@ def _calibrated(model: Model, texts: DataFrame) -> Model:
     if len(above) > 1:  # excesses over a low bar fall off exponentially; their mean gives the decay
         model.decay = float(np.clip(1 / max(above.mean(), 0.1), 0.05, 3.0))
     model.scale = float((len(above) + 0.5) / max(sum(r.words for r in clean), 1))
-    x = np.log1p([_surprise(model, r.words, [(0, 0, s) for s in r.runs]) for r in rows])
+    x = np.log1p([sum(_surprise(model, r.words, [(0, 0, s) for s in r.runs])) for r in rows])
     y = np.array([r.toxic for r in rows], dtype=float)
     weights = np.array([-3.0, 1.0])
     design = np.stack([np.ones_like(x), x], axis=1)
@@ -165,8 +171,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> Data
     """The probability that each text is labelled toxic, and its passages that raise it.
 
     ``labels`` holds doc_id and toxic (0 or 1); ``held_out``, an expression over
-    doc_id, keeps labels out of training.  Passages are runs of words, counted from
-    0, end exclusive.  NULL and empty texts score like texts without telling words;
+    doc_id, keeps labels out of training.  Passages are runs of words that score more
+    than chance explains, counted from 0, end exclusive.  NULL and empty texts score like texts without telling words;
     repeated rows score alike; of repeated labels the greatest counts; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -178,8 +184,10 @@ def score_texts(model: Model, docs: DataFrame) -> DataFrame:
     """Scores doc_id, text and held_out (passed on) with a fitted model; see ``score_toxicity``."""
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts, runs = _runs(model, batch.column("text"))
-        surprise = np.log1p([_surprise(model, n, own) for n, own in zip(counts.tolist(), runs)])
-        passages = [[{"start": a, "end": b, "score": s} for a, b, s in own] for own in runs]
+        excess = [_surprise(model, n, own) for n, own in zip(counts.tolist(), runs)]
+        surprise = np.log1p([sum(own) for own in excess])
+        passages = [[{"start": a, "end": b, "score": s} for (a, b, s), more in zip(own, beyond) if more > 0]
+                    for own, beyond in zip(runs, excess)]
         return pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("held_out"),
             pa.array(1 / (1 + np.exp(-model.bias - model.slope * surprise))),
