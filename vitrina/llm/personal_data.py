@@ -7,7 +7,8 @@ numbers (social security numbers) count only with such a word, or close to
 another span of their kind that counts.
 
 Spans are found by splitting the text at its matches: the lengths of the parts
-give every position, so one pass of the pattern finds all.
+give every position, so one pass of the pattern finds all.  Long texts are read in
+short pieces and long arrays built in parts, so that time grows with the number of matches.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 CONTEXT_LENGTH = 40
 LEAST_SCORE = 0.5
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
+#: Characters of a piece of text, and elements that are handled before their results join the others.
+PIECE, BLOCK = 256, 128
 #: Characters of an IBAN, without spaces, and the countries that use so many.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
@@ -118,20 +121,58 @@ KINDS = [
 BASE = [kind.name for kind in KINDS if kind.always]
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it stands in there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE}}}+"), F.lit(0))
+
+
+def _part(pieces: Column, start: Column, length: Column | int) -> Column:
+    """So many characters from ``start`` (from 0) on of the text in ``pieces``, without a walk from the text's beginning."""
+    length = F.lit(length) if isinstance(length, int) else length
+    first = F.floor(start / PIECE).cast("int")
+    count = (F.floor((start + length) / PIECE) - first + 1).cast("int")
+    return F.substring(F.array_join(F.slice(pieces, first + 1, count), ""), start - first * PIECE + 1, length)
+
+
+def _fold(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], output: str) -> Column:
+    """Runs ``step`` over the items in order: from the state and an item to the next state and an array of results.
+
+    Returns all results.  Appending to one array would copy it for every item,
+    so results gather in blocks.
+    """
+    def inner(done: Column, item: Column) -> Column:
+        following, results = step(done["state"], item)
+        return F.struct(following.alias("state"), F.concat(done["out"], results).alias("out"))
+
+    def over(values: Column) -> Column:
+        def outer(done: Column, first: Column) -> Column:
+            start = F.struct(done["state"].alias("state"), F.array().cast(output).alias("out"))
+            return _let(F.aggregate(F.slice(values, first, F.lit(BLOCK)), start, inner), lambda block: F.struct(
+                block["state"].alias("state"), F.concat(done["blocks"], F.array(block["out"])).alias("blocks")))
+
+        start = F.struct(state.alias("state"), F.array().cast(f"array<{output}>").alias("blocks"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+        return F.aggregate(firsts, start, outer, lambda done: F.flatten(done["blocks"]))
+
+    return _let(items, over)
+
+
 def _supported(spans: Column, score: float) -> Column:
     """The spans in reverse order; one that lies close to a likely span before it in ``spans`` gets this score at least."""
-    def add(done: Column, span: Column) -> Column:
-        close = F.greatest(span["start"] - done["end"], done["start"] - span["end"]) <= CONTEXT_LENGTH
+    def raised(last: Column, span: Column) -> tuple[Column, Column]:
+        close = F.greatest(span["start"] - last["end"], last["start"] - span["end"]) <= CONTEXT_LENGTH
         better = F.when(close, F.greatest(span["score"], F.lit(score))).otherwise(span["score"])
         likely = better >= LEAST_SCORE
-        raised = F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"), better.alias("score"))
-        return F.struct(F.when(likely, span["start"]).otherwise(done["start"]).alias("start"),
-                        F.when(likely, span["end"]).otherwise(done["end"]).alias("end"),
-                        F.concat(F.array(raised), done["spans"]).alias("spans"))
+        return (F.struct(F.when(likely, span["start"]).otherwise(last["start"]).alias("start"),
+                         F.when(likely, span["end"]).otherwise(last["end"]).alias("end")),
+                F.array(F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end"), better.alias("score"))))
 
     far = F.lit(-CONTEXT_LENGTH - 1)
-    first = F.struct(far.alias("start"), far.alias("end"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(spans, first, add, lambda done: done["spans"])
+    return F.reverse(_fold(spans, F.struct(far.alias("start"), far.alias("end")), raised, SPANS))
 
 
 def _spans(text: Column, kind: Kind) -> Column:
@@ -140,24 +181,27 @@ def _spans(text: Column, kind: Kind) -> Column:
     nothing = F.array().cast(SPANS)
     with_context = kind.score + (1 - kind.score) / 2
 
-    def add(done: Column, pair: Column) -> Column:
-        gap, found = pair["gap"], pair["found"]
-        start = done["at"] + F.length(gap)
-        value = kind.whole(F.substring(text, start + 1, F.lit(WHOLE_LENGTH))) if kind.whole else found
-        end = start + F.length(value)
-        low = F.greatest(start - CONTEXT_LENGTH, F.lit(0))
-        sides = F.concat_ws("\n", F.substring(text, low + 1, start - low), F.substring(text, end + 1, F.lit(CONTEXT_LENGTH)))
-        near = sides.rlike(rf"(?i)\b(?:{kind.words})")
-        score = F.when(near, with_context).otherwise(kind.score)
-        keep = found.isNotNull() & kind.valid(value)
-        if kind.whole:  # values may overlap; one inside an earlier one doesn't count
-            keep = keep & (value != "") & (end > done["until"])
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        return F.struct(F.coalesce(start + F.length(found), start).alias("at"),
-                        F.when(keep, end).otherwise(done["until"]).alias("until"),
-                        F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
-
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit(0).alias("until"), nothing.alias("spans")), add, lambda done: done["spans"])
+    def confirmed(given: Column) -> Column:
+        pieces = given["pieces"]
+
+        def read(done: Column, pair: Column) -> tuple[Column, Column]:
+            gap, found = pair["gap"], pair["found"]
+            start = done["at"] + F.length(gap)
+            value = kind.whole(_part(pieces, start, WHOLE_LENGTH)) if kind.whole else found
+            end = start + F.length(value)
+            low = F.greatest(start - CONTEXT_LENGTH, F.lit(0))
+            sides = F.concat_ws("\n", _part(pieces, low, start - low), _part(pieces, end, CONTEXT_LENGTH))
+            score = F.when(sides.rlike(rf"(?i)\b(?:{kind.words})"), with_context).otherwise(kind.score)
+            keep = found.isNotNull() & kind.valid(value)
+            if kind.whole:  # values may overlap; one inside an earlier one doesn't count
+                keep = keep & (value != "") & (end > done["until"])
+            span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+            return (F.struct(F.coalesce(start + F.length(found), start).alias("at"), F.when(keep, end).otherwise(done["until"]).alias("until")),
+                    F.when(keep, F.array(span)).otherwise(nothing))
+
+        return _fold(given["pairs"], F.struct(F.lit(0).alias("at"), F.lit(0).alias("until")), read, SPANS)
+
+    found = _let(F.struct(_pieces(text).alias("pieces"), pairs.alias("pairs")), confirmed)
     if kind.score < LEAST_SCORE:
         found = F.filter(_supported(_supported(found, with_context), with_context), lambda s: s["score"] >= LEAST_SCORE)
     return F.when(text.rlike(kind.pattern), found).otherwise(nothing)
@@ -174,10 +218,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def _without_inner_cards(spans: Column) -> Column:
     """``spans`` without the embedded cards that lie inside a span of another kind."""
-    def inside(card: Column) -> Column:
-        return F.exists(spans, lambda s: (s["kind"] != card["kind"]) & (s["start"] <= card["start"]) & (s["end"] >= card["end"]))
+    def outside(until: Column, span: Column) -> tuple[Column, Column]:
+        is_card, end = span["kind"] == "embedded_card", -span["before"]
+        kept = F.struct(span["kind"].alias("kind"), span["start"].alias("start"), end.alias("end"), span["score"].alias("score"))
+        return (F.when(is_card, until).otherwise(F.greatest(until, end)),
+                F.when(is_card & (end > until), F.array(kept)).otherwise(F.array().cast(SPANS)))
 
-    return F.filter(spans, lambda s: (s["kind"] != "embedded_card") | ~inside(s))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(  # of equal spans, cards come last
+        s["start"].alias("start"), (-s["end"]).alias("before"), (s["kind"] == "embedded_card").alias("card"),
+        s["kind"].alias("kind"), s["score"].alias("score"))))
+    cards = F.exists(spans, lambda s: s["kind"] == "embedded_card")
+    return F.when(cards, F.concat(F.filter(spans, lambda s: s["kind"] != "embedded_card"),
+                                  _fold(ordered, F.lit(0), outside, SPANS))).otherwise(spans)
 
 
 def joined(spans: Column) -> Column:
@@ -188,15 +240,17 @@ def joined(spans: Column) -> Column:
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans are replaced together by the first one's kind."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
+    rest = F.array(F.struct(F.length(text).alias("start"), F.lit(0).alias("end"), F.lit(None).cast("string").alias("kind")))
+
+    def replaced(given: Column) -> Column:
+        def add(at: Column, span: Column) -> tuple[Column, Column]:
+            between = _part(given["pieces"], at, span["start"] - at)
+            return F.greatest(-span["end"], at), F.when(span["start"] >= at, F.array(
+                between, F.coalesce(F.concat(F.lit("<"), span["kind"], F.lit(">")), F.lit("")))).otherwise(F.array().cast("array<string>"))
 
-    def add(done: Column, span: Column) -> Column:
-        more = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit("<"), span["kind"], F.lit(">"))
-        fresh = span["start"] >= done["at"]
-        return F.struct(F.greatest(-span["end"], done["at"]).alias("at"), F.when(fresh, more).otherwise(done["out"]).alias("out"))
+        return F.array_join(_fold(given["spans"], F.lit(0), add, "array<string>"), "")
 
-    return F.when(F.size(spans) > 0, F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
-        lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)
+    return F.when(F.size(spans) > 0, _let(F.struct(_pieces(text).alias("pieces"), F.concat(ordered, rest).alias("spans")), replaced)).otherwise(text)
 
 
 def digest(found: DataFrame) -> DataFrame:
