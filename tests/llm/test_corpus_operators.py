@@ -109,6 +109,12 @@ def test_passages_equal_brute_force(spark, mixed):
     assert contamination.find_passages(documents(spark, mixed), table.limit(0)).filter("size(hits) > 0").count() == 0
 
 
+def test_items_with_negative_or_missing_ids(spark):
+    items = spark.createDataFrame([(-1, "ra to li"), (0, "to li"), (None, "li mon")], "item_id long, text string")
+    found = contamination.find_passages(documents(spark, ["ra to li", "li mon"]), items).orderBy("doc_id").collect()
+    assert [(r["items"], len(r.hits)) for r in found] == [([-1, 0], 1), ([], 1)]
+
+
 def test_token_file_round_trip(spark, mixed):
     from tokenizers import Tokenizer
     name = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
@@ -167,6 +173,39 @@ def test_toxic_passages_on_held_out_texts(spark):
     assert all(0 <= r.score < 0.5 for r in found if r.doc_id >= 600)
 
 
+def test_toxic_texts_are_found_where_few_labels_are_toxic(spark):
+    rng = random.Random(5)
+    toxic = [i % 50 == 0 for i in range(6000)]
+    telling = ("zorgal", "brikto", "wumpel", "gnarfo", "dribnu", "klosta")  # made up; most of their texts are clean
+    texts = [" ".join([some_text(rng, 40), *(w for w in telling if rng.random() < (0.7 if bad else 0.02))]) for bad in toxic]
+    labels = spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(documents(spark, texts), labels, F.col("doc_id") % 7 == 0).filter("held_out").collect()
+    marked = {r.doc_id for r in found if r.score >= 0.5}
+    # With fewer than three of the words, a text is still likelier to be clean than toxic.
+    clear = {r.doc_id for r in found if toxic[r.doc_id] and sum(w in texts[r.doc_id] for w in telling) >= 3}
+    assert len(clear) > 10 and len(clear & marked) >= 0.95 * len(clear)
+    assert sum(not toxic[i] for i in marked) <= 0.01 * len(found)
+
+
+def maximal_runs(values, first=0):
+    """Brute force: the best run, then those of what is left on either side of it."""
+    sums = [(round(sum(values[a:b]), 6), a - b, -a) for a in range(len(values)) for b in range(a + 1, len(values) + 1)]
+    best, size, a = max(sums, default=(0, 0, 0))
+    if best <= 0:
+        return []
+    a, b = -a, -a - size
+    return [*maximal_runs(values[:a], first), (first + a, first + b, best), *maximal_runs(values[b:], first + b)]
+
+
+def test_best_runs_equal_brute_force():
+    rng = random.Random(6)
+    for _ in range(200):
+        values = [rng.choice([-1.0, -1.0, -1.0, 1.37, 2.71, 0.59]) for _ in range(rng.randint(0, 30))]
+        at = [i for i, v in enumerate(values) if v > 0]
+        found = toxicity.best_runs(at, [values[i] for i in at], cost=1.0)
+        assert [(a, b, round(score, 6)) for a, b, score in found] == maximal_runs(values)
+
+
 def test_best_runs_join_what_they_gain_from():
     assert toxicity.best_runs([2, 4, 50], [3.0, 3.0, 3.0], cost=1.0) == [(2, 5, 5.0), (50, 51, 3.0)]
     assert toxicity.best_runs([], []) == []
@@ -238,6 +277,21 @@ def test_context_on_both_sides_and_in_lists(spark):
     assert found[0][0] == "ssn:0:11"
 
 
+def test_personal_data_in_texts_with_thousands_of_matches(spark):
+    # Addresses and numbers made up for this test; the texts are longer than the pieces in which they are read.
+    parts = [("é", ""), ("mail a@b.example", "email"), ("ssn 123-45-6789", "ssn"), ("4111 1111 1111 1111 12", "embedded_card"), ("日本", "")]
+    words = [parts[i % 5] for i in range(3000)]
+    at, expected = 0, []
+    for text, kind in words:
+        start = at + {"email": 5, "ssn": 4}.get(kind, 0)
+        expected += [(kind, start, start + 19 if kind == "embedded_card" else at + len(text))] if kind else []
+        at += len(text) + 2
+    order = ["email", "ssn", "embedded_card"]
+    spans, clean = spans_and_redaction(spark, ["; ".join(text for text, _ in words)])[0]
+    assert spans == ",".join(f"{k}:{a}:{b}" for k, a, b in sorted(expected, key=lambda e: (order.index(e[0]), e[1])))
+    assert clean == "; ".join({"email": "mail <email>", "ssn": "ssn <ssn>", "embedded_card": "<embedded_card> 12"}.get(k, t) for t, k in words)
+
+
 def test_licence_places(spark):
     texts = ["Licensed under CC BY-NC 4.0. cc by, CC by", "GNU General Public License, version 3", "all rights, reserved: all rights", None, ""]
     found = {r.doc_id: r for r in licences.digest(licences.find_licences(documents(spark, texts))).collect()}

@@ -34,6 +34,7 @@ class Block:
     """Windows of some items: their words, and per shingle width the shingles to look up."""
 
     items: np.ndarray
+    named: np.ndarray  # false for items without an id
     sizes: np.ndarray
     words: np.ndarray  # one row per window, padded with 0
     shingles: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)  # key, window, offset
@@ -61,7 +62,7 @@ def _windows(ids: list, texts: list) -> Block:
     sizes = np.minimum(counts, WINDOW)[owner]
     place = first[:, None] + np.arange(WINDOW)
     words = np.where(np.arange(WINDOW) < sizes[:, None], np.append(keys, np.zeros(WINDOW, np.uint64))[place], np.uint64(0))
-    block = Block(np.array([-1 if i is None else i for i in ids], dtype=np.int64)[owner], sizes, words)
+    block = Block(np.array([i or 0 for i in ids], dtype=np.int64)[owner], np.array([i is not None for i in ids])[owner], sizes, words)
     for width in np.unique(np.minimum(sizes, SHINGLE)).tolist():
         rows = np.flatnonzero(np.minimum(sizes, SHINGLE) == width)
         found = [(run_keys(words[r, :sizes[r]], width), r) for r in rows]
@@ -156,7 +157,8 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
             start, window = _matches(words, begins, ends, owner, shared.value)
             np.add.at(cover, start, 1)
             np.add.at(cover, start + shared.value.sizes[window], -1)
-            for text, item in set(zip(owner[start].tolist(), shared.value.items[window].tolist())):
+            named = shared.value.named[window]
+            for text, item in set(zip(owner[start[named]].tolist(), shared.value.items[window[named]].tolist())):
                 found[text].add(item)
         inside = np.cumsum(cover[:-1]) > 0
         hits = [[] for _ in counts]
@@ -166,7 +168,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(counts.astype(np.int64)),
             pa.array(hits, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-            pa.array([sorted(x - {-1}) for x in found], pa.list_(pa.int64()))], ["doc_id", "n_words", "hits", "items"])
+            pa.array([sorted(x) for x in found], pa.list_(pa.int64()))], ["doc_id", "n_words", "hits", "items"])
 
     return docs.mapInArrow(each_batch(search, "text"), FOUND)
 
