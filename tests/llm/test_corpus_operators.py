@@ -115,6 +115,23 @@ def test_items_with_negative_or_missing_ids(spark):
     assert [(r["items"], len(r.hits)) for r in found] == [([-1, 0], 1), ([], 1)]
 
 
+def test_passages_of_repeated_rows_and_shared_windows(spark):
+    rng = random.Random(11)
+    words = [some_text(rng, 1) for _ in range(60)]
+    passage = " ".join(words[10:40])
+    items = spark.createDataFrame([(i, passage) for i in range(30)] + [(99, "Ke")], "item_id long, text string")
+    text = " ".join(["x", *words, "y", *words[10:20], *words[30:40], "ke"])
+    docs = documents(spark, [text, text, "none"]).withColumn("doc_id", F.lit(7))
+    found = contamination.find_passages(docs, items).orderBy("n_words").collect()
+    assert [r.n_words for r in found] == [1, 83, 83]
+    for row in found[1:]:
+        assert row["items"] == [*range(30), 99]
+        hit = {i for h in row.hits for i in range(h.start, h.end)}
+        single = {i for i, word in enumerate(text.split()) if word == "ke"}
+        assert hit == {*range(11, 41), *range(62, 82)} | single
+        assert all(a.end < b.start for a, b in zip(row.hits, row.hits[1:]))
+
+
 def test_token_file_round_trip(spark, mixed):
     from tokenizers import Tokenizer
     name = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
