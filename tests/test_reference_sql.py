@@ -102,6 +102,8 @@ CASES = {
     "stock_cover": (jobs.stock_cover, sales_sql.STOCK_COVER_SQL),
     "bought_together": (jobs.bought_together, orders_sql.BOUGHT_TOGETHER_SQL),
     "period_overview": (jobs.period_overview, operations_sql.PERIOD_OVERVIEW_SQL),
+    "recent_status_changes": (jobs.recent_status_changes, orders_sql.RECENT_STATUS_CHANGES_SQL),
+    "archived_order_days": (jobs.archived_order_days, orders_sql.ARCHIVED_ORDER_DAYS_SQL),
     "certify_traffic": (jobs.certify_traffic, certification_sql.CERTIFY_TRAFFIC_SQL),
 }
 

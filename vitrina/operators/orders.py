@@ -19,6 +19,8 @@ from vitrina.functions.numbers import DEFAULT_PROFIT_RATE, TAX_FACTOR, change, r
 from vitrina.functions.periods import as_of_or_latest, month_start
 from vitrina.functions.ranking import top_k
 from vitrina.functions.text import clean, is_blank, map_text, strip_leading_zeros, upper_clean
+from vitrina.functions.values import value_of
+from vitrina.operators.quality import filter_local_days
 from vitrina.operators.sites import SITE_BY_STORE_ID
 
 ROW_KEY = ["id", "sku", "source_id"]
@@ -386,6 +388,23 @@ def order_export(current: DataFrame, tz: str = "America/Lima",
                     "order_status", "qty_confirmed", "row_total"))
 
 
+def recent_status_changes(rows: DataFrame, tz: str = "America/Lima", days: int = 7) -> DataFrame:
+    """Each order created on the last local days: its versions, first and latest status, and the hours between them.
+
+    Every stored version counts.  The days become a UTC range on the stored column, so the scan skips older rows.
+    """
+    last = value_of(rows.agg(F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), F.max("created")))))
+    recent = filter_local_days(rows, "created", tz, F.date_sub(last, days - 1), last)
+    version = F.struct("updated", "_ingested_at", "order_status")
+    orders = recent.groupBy("id").agg(
+        F.min("created").alias("created"), F.countDistinct(version).alias("versions"),
+        F.min(version).alias("first"), F.max(version).alias("last"))
+    hours = F.timestamp_diff("SECOND", F.col("first.updated"), F.col("last.updated")) / 3600
+    return orders.select("id", F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), "created")).alias("local_date"), "versions",
+                         F.col("first.order_status").alias("first_status"), F.col("last.order_status").alias("last_status"),
+                         F.round(hours, 2).alias("hours"))
+
+
 def duplicate_order_keys(rows: DataFrame) -> DataFrame:
     """Every row whose (id, sku, source_id) occurs more than once, NULL equal to NULL.
 

@@ -257,3 +257,24 @@ SELECT model_a, model_b, orders, a.n AS orders_a, b.n AS orders_b,
        CAST(orders AS DOUBLE) * (SELECT count(DISTINCT id) FROM m) / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM p JOIN n a ON a.model = model_a JOIN n b ON b.model = model_b
 """
+
+RECENT_STATUS_CHANGES_SQL = """
+WITH r AS (SELECT *, CAST(timezone('America/Lima', timezone('UTC', created)) AS DATE) AS local_date FROM order_rows),
+v AS (
+    SELECT DISTINCT id, updated, _ingested_at, order_status FROM r WHERE local_date > (SELECT max(local_date) FROM r) - 7
+),
+n AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated NULLS FIRST, _ingested_at, order_status) AS place,
+           count(*) OVER (PARTITION BY id) AS versions FROM v
+)
+SELECT a.id, (SELECT min(local_date) FROM r WHERE r.id = a.id AND r.local_date > (SELECT max(local_date) FROM r) - 7) AS local_date,
+       a.versions, a.order_status AS first_status, b.order_status AS last_status,
+       round(date_diff('microsecond', a.updated, b.updated) // 1000000 / 3600, 2) AS hours
+FROM n a JOIN n b ON a.id = b.id AND a.place = 1 AND b.place = b.versions
+"""
+
+ARCHIVED_ORDER_DAYS_SQL = """
+WITH d AS (SELECT *, TRY_CAST(substr(created_at, 1, 10) AS DATE) AS day FROM order_docs)
+SELECT day, count(*) AS documents, count(DISTINCT entity_id) AS orders, sum(grand_total) AS value
+FROM d WHERE day >= date_trunc('month', (SELECT max(day) FROM d)) - INTERVAL 1 MONTH GROUP BY day
+"""

@@ -103,15 +103,14 @@ def tag_periods(df: DataFrame, date_col: str, as_of: dt.date | str | Column) ->
     return df.select("*", F.inline(F.array_compact(F.array(*tags))))
 
 
-def filter_local_days(df: DataFrame, ts_col: str, tz: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
+def filter_local_days(df: DataFrame, ts_col: str, tz: str, start: dt.date | str | Column, end: dt.date | str | Column) -> DataFrame:
     """Rows stamped in UTC whose local calendar day (in ``tz``) falls in [start, end].
 
     The bounds are converted to UTC once, so the filter stays a plain range
     on the stored column and can be pushed to the scan.
     """
-    lo = F.convert_timezone(F.lit(tz), F.lit("UTC"), F.lit(str(start)).cast("timestamp_ntz"))
-    hi = F.convert_timezone(F.lit(tz), F.lit("UTC"),
-                            F.date_add(F.lit(str(end)).cast("date"), 1).cast("timestamp_ntz"))
+    first, last = (day if isinstance(day, Column) else F.lit(str(day)).cast("date") for day in (start, end))
+    lo, hi = (F.convert_timezone(F.lit(tz), F.lit("UTC"), day.cast("timestamp_ntz")) for day in (first, F.date_add(last, 1)))
     return df.filter((F.col(ts_col) >= lo) & (F.col(ts_col) < hi))
 
 

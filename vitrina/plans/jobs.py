@@ -36,6 +36,7 @@ from vitrina.plans import loads as L
 from vitrina.plans import operations as OPS
 from vitrina.session import work_path
 from vitrina.sinks import tables as TB
+from vitrina.sources.files import archive, read_order_docs
 from vitrina.sources.tables import Tables
 from vitrina.streaming import jobs as SJ
 
@@ -708,3 +709,16 @@ def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
 
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return M.bought_together(order_lines(spark, folder))
+
+
+def recent_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return O.recent_status_changes(Tables(spark, folder).order_rows)
+
+
+def archived_order_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all order documents by month, then reports the latest two months without opening older files."""
+    docs, path = Tables(spark, folder).order_docs, work_path(spark, "order_archive")
+    month = F.trunc(F.try_to_date(F.substring("created_at", 1, 10), "yyyy-MM-dd"), "month")
+    archive(docs.withColumn("month", month), path, by=["month"])
+    latest = value_of(docs.agg(F.max(month)))
+    return OD.daily_documents(read_order_docs(spark, path, file_days=(F.add_months(latest, -1), latest)))

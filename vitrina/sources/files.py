@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrina import schemas
 
 
-def read_order_docs(spark: SparkSession, path: str, fmt: str = "json",
-                    start: str | None = None, end: str | None = None) -> DataFrame:
+#: The last date in a file's path, as in ``orders_20250131_0900.json.gz`` or ``month=2025-01-01/part-0.json.gz``.
+DATE_IN_PATH = r".*[=_](\d{4}-?\d{2}-?\d{2})[/_.]"
+
+
+def read_order_docs(spark: SparkSession, path: str, fmt: str = "json", start: str | None = None, end: str | None = None,
+                    file_days: tuple[Column | str, Column | str] | None = None) -> DataFrame:
     """Order documents from newline JSON (plain or gzipped; blank lines skipped) or Parquet.
 
     The declared schema is always applied.  With ``start``/``end`` (yyyy-MM-dd)
-    documents are kept when their creation date falls in [start, end].
+    documents are kept when their creation date falls in [start, end].  With
+    ``file_days``, files whose path names a day outside of them are not opened;
+    files without a date are read.
     """
     ddl = " ".join(schemas.ORDER_DOCS.split())
     if fmt == "json":
@@ -21,7 +28,12 @@ def read_order_docs(spark: SparkSession, path: str, fmt: str = "json",
         docs = docs.filter(F.col("entity_id").isNotNull() | F.col("increment_id").isNotNull())
     else:
         docs = spark.read.schema(ddl).parquet(path)
-    day = F.to_date(F.substring("created_at", 1, 10))
+    if file_days:
+        named = F.try_to_date(F.replace(F.regexp_extract("_metadata.file_path", DATE_IN_PATH, 1), F.lit("-")), "yyyyMMdd")
+        first, last = (day if isinstance(day, Column) else F.lit(day).cast("date") for day in file_days)
+        docs = docs.filter(F.coalesce(named.between(first, last), F.lit(True)))
+    docs = docs.select(*StructType.fromDDL(ddl).names)
+    day = F.try_to_date(F.substring("created_at", 1, 10), "yyyy-MM-dd")
     if start:
         docs = docs.filter(day >= F.lit(start).cast("date"))
     if end:
@@ -54,6 +66,8 @@ def read_export_pages(spark: SparkSession, path: str, field: str, schema: str) -
 def archive(df: DataFrame, path: str, fmt: str = "json", by: list[str] | None = None,
             compression: str = "gzip") -> None:
     """Raw copy of a batch as JSON lines or CSV, optionally partitioned (e.g. by site and report)."""
+    if by:
+        df = df.hint("rebalance", *by)  # few files per folder
     writer = df.write.mode("append").option("compression", compression)
     if by:
         writer = writer.partitionBy(*by)
