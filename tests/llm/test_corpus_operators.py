@@ -317,6 +317,28 @@ def test_licence_places(spark):
     assert (found[3].n_words, found[3].first_word, found[3].labels) == (0, None, "")
 
 
+def test_licence_places_equal_brute_force(spark):
+    rng = random.Random(4)
+    vocabulary = sorted({word for notice in licences.NOTICES for word in notice.text.split()})
+    texts = [*ODD]
+    for _ in range(60):
+        parts = [rng.choice(licences.NOTICES).text.split() for _ in range(4)] + [rng.choices(vocabulary, k=9) for _ in range(3)]
+        rng.shuffle(parts)
+        words = [word for part in parts for word in part[rng.randint(0, 2):]]
+        texts.append(", ".join(words).upper())
+    found = {r.doc_id: r.places for r in licences.find_licences(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words, expected = split_signs(text), []
+        for notice in licences.NOTICES:
+            key, own = notice.key.split(), notice.text.split()
+            offset = next(k for k in range(len(own)) if own[k:k + len(key)] == key)
+            for at in range(len(words) - len(key) + 1):
+                if words[at:at + len(key)] == key:
+                    around = [0 <= at - offset + k < len(words) and words[at - offset + k] == word for k, word in enumerate(own)]
+                    expected.append((at, round(sum(around) / len(own), 9), notice.label, notice.base))
+        assert sorted((p.start, round(p.share, 9), p.label, p.base) for p in found[i]) == sorted(expected)
+
+
 def test_nearest_vectors_recall_and_odd_rows(spark):
     rng = np.random.default_rng(2)
     data = rng.standard_normal((3000, 24))
