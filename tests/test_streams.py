@@ -1,7 +1,11 @@
 """Streams leave the same table however their files arrive: in parts, late, or again from the start."""
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from vitrina.plans import jobs as reports
 from vitrina.session import work_path
 from vitrina.sources import Tables
 from vitrina.streaming import jobs
@@ -61,3 +65,19 @@ def test_a_complaint_that_returns_in_a_later_batch_is_kept_once(spark):
         arrive(complaints, feed, F.lit(True))
         jobs.stream_new_complaints(jobs.file_stream(spark, feed, "complaints"), target, state)
     assert spark.read.parquet(target).count() == complaints.select("entity_id").distinct().count()
+
+
+def in_files(spark, table, rows, schema):
+    """A folder whose ``table`` is a folder of files, one per row."""
+    folder = work_path(spark, "tables")
+    for row in rows:
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_daily_sales_count_the_lines_of_every_file_of_the_table(spark):
+    noon, money = dt.datetime(2025, 3, 1, 12), Decimal("10.50")
+    folder = in_files(spark, "pos_lines", [(noon, " lima ", 2, money), (noon, "Lima", 1, money), (noon, "CUSCO", 1, money)],
+                      "sale_time timestamp_ntz, local string, cantidad int, total_neto decimal(18,2)")
+    assert sorted(map(tuple, reports.stream_daily_sales(spark, folder).collect())) == [
+        ("CUSCO", noon.date(), 1, 1, money), ("LIMA", noon.date(), 2, 3, 2 * money)]

@@ -35,6 +35,14 @@ def file_stream(spark: SparkSession, folder: str, table: str, file_glob: str | N
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Stream ``<folder>/<table>.parquet``, whether it is one file or a folder of files.
+
+    The braces make the path a pattern: a plain path of a stream must be a folder.
+    """
+    return file_stream(spark, f"{folder.rstrip('/')}/{{{table}.parquet}}", table, max_files=max_files)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
