@@ -81,3 +81,10 @@ def test_daily_sales_count_the_lines_of_every_file_of_the_table(spark):
                       "sale_time timestamp_ntz, local string, cantidad int, total_neto decimal(18,2)")
     assert sorted(map(tuple, reports.stream_daily_sales(spark, folder).collect())) == [
         ("CUSCO", noon.date(), 1, 1, money), ("LIMA", noon.date(), 2, 3, 2 * money)]
+
+
+def test_complaints_of_every_file_of_the_table_are_emitted_once(spark):
+    folder = in_files(spark, "complaints", [(7, "b", "2025-03-02"), (7, "a", "2025-03-01"), (8, "c", "2025-03-03"), (None, "d", "2025-03-01")],
+                      "entity_id long, id_complaintsbook string, created_at string")
+    assert sorted(map(tuple, reports.stream_new_complaints(spark, folder).collect())) == [
+        (7, "a", "2025-03-01"), (8, "c", "2025-03-03")]
