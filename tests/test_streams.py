@@ -88,3 +88,11 @@ def test_complaints_of_every_file_of_the_table_are_emitted_once(spark):
                       "entity_id long, id_complaintsbook string, created_at string")
     assert sorted(map(tuple, reports.stream_new_complaints(spark, folder).collect())) == [
         (7, "a", "2025-03-01"), (8, "c", "2025-03-03")]
+
+
+def test_current_order_rows_come_from_every_file_of_the_table(spark):
+    early, late = dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 2)
+    folder = in_files(spark, "order_rows", [("o", "s", "01", "complete", late), ("o", "s", "1", "pending", early), ("p", "s", None, "new", early)],
+                      "id string, sku string, source_id string, order_status string, updated timestamp_ntz")
+    found = reports.stream_order_upsert(spark, folder).select("id", "sku", "source_id", "order_status", "updated")
+    assert sorted(map(tuple, found.collect())) == [("o", "s", "1", "complete", late), ("p", "s", "0", "new", early)]
