@@ -5,6 +5,7 @@ import decimal
 import json
 import math
 
+import duckdb
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -15,6 +16,7 @@ from vitrina.operators.merchandise import item_funnel
 from vitrina.operators import orders as O
 from vitrina.operators import stock as ST
 from vitrina.operators import ux as UX
+from vitrina.operators.ux_sql import UX_BY_PAGE_SQL
 from vitrina.functions.periods import traffic_light
 from vitrina.plans import jobs
 from vitrina.sources.tables import Tables
@@ -153,6 +155,17 @@ def test_ux_page_merge_example(spark):
     assert (page[0].scroll, page[0].dead_pct, page[0].risk) == (24.0, 19.0, 48.0)
 
 
+def test_a_page_whose_traffic_reports_no_sessions_has_no_scroll_depth(spark):
+    rows = [("shop", "url_device", metric, "Url", "/p", "Device", "PC", measures) for metric, measures in [
+        ("Traffic", '{"sessionsCount": "0"}'), ("ScrollDepth", '{"averageScrollDepth": "60"}')]]
+    metrics = spark.createDataFrame(rows, "project_name string, report_name string, metric_name string, dimension1_name string, "
+                                          "dimension1_value string, dimension2_name string, dimension2_value string, measures_json string")
+    metrics = metrics.selectExpr("*", "DATE '2025-01-01' AS extraction_date_utc", "'h' AS row_hash")
+    page = UX.ux_by_page(UX.ux_measures(metrics)).select("sessions", "scroll", "risk").collect()
+    reference = duckdb.connect().register("ux_metrics", metrics.toPandas()).sql(UX_BY_PAGE_SQL)
+    assert [tuple(p) for p in page] == reference.select("sessions", "scroll", "risk").fetchall() == [(0.0, None, 10.0)]
+
+
 def test_as_of_snapshot_drops_vanished_skus(spark):
     rows = [("01-01-2025", "L", "T", "x", 1.0), ("02-01-2025", "L", "T", "x", 2.0), ("01-01-2025", "L", "T", "y", 5.0)]
     stock = spark.createDataFrame(rows, "fecha string, local string, tipo string, codigo_gp string, stock double")

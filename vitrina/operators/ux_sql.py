@@ -56,7 +56,7 @@ r AS (SELECT *, regexp_replace(url, '[?#].*$', '') AS page FROM u WHERE report_n
 p AS (SELECT project_name, page, device, {TRAFFIC_SESSIONS}, {PCTS} FROM r GROUP BY 1, 2, 3),
 tw AS (SELECT project_name, url, device, sum(sessions) AS w FROM r WHERE metric_name = 'Traffic' GROUP BY 1, 2, 3),
 sc AS (SELECT r.project_name, r.page, r.device,
-              sum(r.scroll_depth * coalesce(tw.w, 1)) / sum(coalesce(tw.w, 1)) AS scroll
+              sum(r.scroll_depth * coalesce(tw.w, 1)) / nullif(sum(coalesce(tw.w, 1)), 0) AS scroll
        FROM r LEFT JOIN tw ON tw.project_name = r.project_name AND tw.url = r.url
                           AND tw.device IS NOT DISTINCT FROM r.device
        WHERE r.metric_name = 'ScrollDepth' AND r.scroll_depth IS NOT NULL GROUP BY 1, 2, 3),
