@@ -148,6 +148,17 @@ def test_token_file_round_trip(spark, mixed):
         start += len(ids)
 
 
+@pytest.mark.parametrize("most_pieces", [3, 50, 400_000])
+def test_ids_stay_the_same_however_few_pieces_are_kept(most_pieces):
+    with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        kept = token_files.PieceTokenizer(file.read(), most_pieces)
+    parts = ["word", "Straße", " the", " ", "\n", "\nNew", ",", ".", "'s", "##", "[x]", "12", "\0", "\1", "\t", "é", "×", "中", "<|endoftext|>"]
+    texts = ["".join(parts[(i * k * k + k) % len(parts)] for k in range(i % 12)) for i in range(600)]
+    for i in range(0, len(texts), 100):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in kept.encode(texts[i:i + 100])]
+        assert found == [own.ids for own in kept.tokenizer.encode_batch(texts[i:i + 100], add_special_tokens=False)]
+
+
 def test_code_lengths_are_optimal_and_limited():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21, 0])
     assert token_files.code_lengths(counts, 16).tolist() == [7, 7, 6, 5, 4, 3, 2, 1, 0]

@@ -14,10 +14,10 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ from vitrina.llm.storage import each_batch, written
 MAX_BITS = 16
 CHECKPOINT = 256
 BLOCK_IDS = 1 << 19
-#: A worker keeps the ids of so many pieces, about 100 MB; of a full cache, those that have just returned stay.
+#: A worker keeps the ids of so many pieces, about 20 MB; of a full cache, those that have just returned stay.
 CACHED_PIECES = 400_000
 BLOCKS = ("part int, block int, doc_ids array<long>, sizes array<int>, checkpoints array<int>, "
           "n_tokens long, bits binary")
@@ -40,8 +40,12 @@ UNSURE = re.compile(r"[ \n,.\0](?:(?<=\s[ \n])"
                     r"|(?<![0-9A-Za-zÀ-ÖØ-öø-ɏ][,.])(?<=[,.\0]))")
 
 
-#: A piece that is a single pre-token for sure: Latin letters after at most one space.
-WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+LETTERS = "[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]"
+SIGNS = r"[!-&(-/:-@\[-`{-~]"
+#: Pieces whose pre-tokens are known: Latin letters after at most one space or line end, then ASCII signs but no apostrophe.
+WORD = re.compile(f"[ \n]?{LETTERS}+{SIGNS}*")
+#: Where the pre-tokens of such pieces meet.
+MEETING = re.compile(f"(?<=\n)|(?<={LETTERS})(?={SIGNS})")
 
 
 def byte_alphabet() -> dict[int, int]:
@@ -51,11 +55,16 @@ def byte_alphabet() -> dict[int, int]:
     return {byte: 256 + i for i, byte in enumerate(others)}
 
 
-def pieces(text: str) -> list[str]:
-    """Cuts a text where its ids can be cut; most texts need no search for the places."""
+#: Stands between pieces; no UTF-8 text holds this byte.
+BETWEEN = b"\xff"
+
+
+def pieces(text: str) -> bytes:
+    """The UTF-8 of a text, with BETWEEN where its ids can be cut; most texts need no search for the places."""
     if UNSURE.search(text):
-        return CUT.split(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").replace(",", "\0,").replace(".", "\0.").split("\0")
+        return BETWEEN.join([piece.encode() for piece in CUT.split(text)])
+    return (text.encode().replace(b" ", b"\xff ").replace(b"\n", b"\xff\n")
+            .replace(b",", b"\xff,").replace(b".", b"\xff."))
 
 
 class PieceTokenizer:
@@ -63,34 +72,65 @@ class PieceTokenizer:
 
     def __init__(self, definition: str, most_pieces: int = CACHED_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.pieces, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.large_binary())
         self.most_pieces = most_pieces
-        self.alphabet = byte_alphabet()
-
-    def _learn(self, new: list[str]) -> None:
-        """Encodes new pieces; single words go straight to the BPE model, which halves their cost."""
-        model = self.tokenizer.model
-        space = chr(self.alphabet[0x20])
-        for word in filter(WORD.fullmatch, new):
-            written = word.replace(" ", space) if word.isascii() else word.encode().decode("latin-1").translate(self.alphabet)
-            self.known[word] = b"".join([token.id.to_bytes(4, "little") for token in model.tokenize(written)])
-        new = [piece for piece in new if piece not in self.known]
-        for i in range(0, len(new), 4096):
-            part = new[i:i + 4096]
-            for piece, done in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(done.ids, dtype="<u4").tobytes()
+        #: The same model for pre-tokens that are written in its alphabet already, one a line.
+        self.lines = Tokenizer(self.tokenizer.model)
+        self.lines.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        self.alphabet = np.arange(256, dtype="<u4")
+        for byte, code in byte_alphabet().items():
+            self.alphabet[byte] = code
+        self.alphabet[:2] = ord("\n")  # bytes 0 and 1 stand between pieces and pre-tokens
+        entries = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(entries.values(), default=0) + 1, dtype=np.int64)
+        self.sizes[list(entries.values())] = [len(entry) for entry in entries]
+
+    def _word_ids(self, words: list[str]) -> pa.Array:
+        """Ids of pieces whose pre-tokens are known, encoded at once: the sizes of the ids' entries tell where each piece ends."""
+        raw = np.frombuffer(MEETING.sub("\1", "\0".join(words)).encode() + b"\0", dtype=np.uint8)
+        ends = np.cumsum(raw > 1)[raw == 0]
+        lines = self.alphabet[raw].tobytes().decode("utf-32-le")
+        ids = np.array(self.lines.encode_batch_fast([lines], add_special_tokens=False)[0].ids, dtype="<u4")
+        reached = np.cumsum(self.sizes[ids])
+        if reached[-1:] != ends[-1]:  # the vocabulary lacks a byte
+            return self._any_ids(words)
+        stops = np.append(0, 4 * np.searchsorted(reached, ends, side="right"))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(stops), pa.py_buffer(ids)])
+
+    def _any_ids(self, pieces: list[str]) -> pa.Array:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return pa.array([np.array(own.ids, dtype="<u4").tobytes() for own in found], pa.large_binary())
+
+    def _learn(self, new: pa.Array) -> None:
+        """Adds the ids of new pieces, in their order."""
+        texts = new.cast(pa.large_string()).to_pylist()
+        known = np.array([WORD.fullmatch(piece) is not None for piece in texts], dtype=bool)
+        order = np.argsort(~known, kind="stable")
+        texts, n = [texts[i] for i in order.tolist()], int(known.sum())
+        found = [self._word_ids(texts[i:min(i + 4096, n)]) for i in range(0, n, 4096)]
+        found += [self._any_ids(texts[i:i + 4096]) for i in range(n, len(texts), 4096)]
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self.ids = pa.concat_arrays([self.ids, pa.concat_arrays(found).take(pa.array(np.argsort(order)))])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        cut = [pieces(text or "") for text in texts]
-        new = {piece for own in cut for piece in filterfalse(self.known.__contains__, own)}
-        if len(self.known) + len(new) > self.most_pieces:
-            self.known = {piece: self.known[piece] for piece in set().union(*cut) - new}
-        self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, own)) for own in cut]
+        cut = pc.split_pattern(pa.array([pieces(text or "") for text in texts], pa.large_binary()), BETWEEN)
+        coded = cut.values.dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=self.pieces)
+        new = coded.dictionary.filter(place.is_null())
+        at = place.fill_null(-1).to_numpy().copy()
+        if len(self.pieces) + len(new) > self.most_pieces:
+            self.pieces, self.ids = coded.dictionary.filter(place.is_valid()), self.ids.take(place.drop_null())
+            at[at >= 0] = np.arange(len(self.pieces))
+        at[at < 0] = len(self.pieces) + np.arange(len(new))
+        if len(new):
+            self._learn(new)
+        _, places, packed = self.ids.take(pa.array(at[coded.indices.to_numpy()])).buffers()
+        bounds = np.frombuffer(places, dtype=np.int64)[cut.offsets.to_numpy()].tolist()
+        return [packed[a:b].to_pybytes() for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -192,12 +232,21 @@ class Codebook:
 def _id_counts(encoded: DataFrame) -> np.ndarray:
     """Counts of all ids; as many numbers as the vocabulary has entries."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, dtype=np.int64)
+        total, waiting, size = np.zeros(0, dtype=np.int64), [], 0
+
+        def added() -> np.ndarray:
+            own = np.bincount(np.concatenate(waiting), minlength=len(total))
+            own[:len(total)] += total
+            return own
+
         for batch in batches:
             for n, ids in zip(batch.column("n_tokens").to_pylist(), batch.column("ids").to_pylist()):
-                own = np.bincount(_grow(ids, n), minlength=len(total))
-                own[:len(total)] += total
-                total = own
+                waiting.append(_grow(ids, n))
+                size += n
+                if size >= BLOCK_IDS:
+                    total, waiting, size = added(), [], 0
+        if waiting:
+            total = added()
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
